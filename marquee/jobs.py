@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import cleaning as O
+from marquee.plans import analytics as A
 from marquee.plans import catalog as C
+from marquee.plans import quality as Q
 from marquee.plans import reports as R
-from marquee.sources import read_scrapes
+from marquee.sources import read_crawl_batches, read_scrapes
 
 # Names used by the person-centred reports over the bundled catalog.
 DEFAULT_DIRECTORS = ("Marisol Quenby", "Tavin Oakhurst")
@@ -115,3 +118,158 @@ def search_titles(spark: SparkSession, root: str) -> DataFrame:
 def filter_by_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose year text reads like a concluded span, e.g. '(2010-2015)'."""
     return R.filter_by_pattern(clean_titles(spark, root), "%(____-____)%")
+
+
+# --- row-level cleaning operators -------------------------------------------
+
+
+def split_credits(spark: SparkSession, root: str) -> DataFrame:
+    return O.split_credits(clean_titles(spark, root))
+
+
+def blank_mislabeled_roles(spark: SparkSession, root: str) -> DataFrame:
+    return O.blank_mislabeled_roles(split_credits(spark, root))
+
+
+def strip_role_labels(spark: SparkSession, root: str) -> DataFrame:
+    return O.strip_role_labels(blank_mislabeled_roles(spark, root))
+
+
+def strip_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    """The credits text with every Unicode whitespace character deleted."""
+    return O.strip_whitespace_column(clean_titles(spark, root), "stars", "all")
+
+
+def dedupe_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return O.dedupe_tokens(clean_titles(spark, root), "genre")
+
+
+def split_camel_case(spark: SparkSession, root: str) -> DataFrame:
+    return O.split_camel_case_names(read_scrapes(spark, root))
+
+
+def concat_distinct_credits(spark: SparkSession, root: str) -> DataFrame:
+    return O.concat_distinct_credits(read_scrapes(spark, root))
+
+
+def fold_title_keys(spark: SparkSession, root: str) -> DataFrame:
+    return O.fold_title_keys(C.clean_key(read_scrapes(spark, root).select(*C.KEY)))
+
+
+def dedupe_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    return O.dedupe_raw_rows(read_scrapes(spark, root))
+
+
+# --- analyses ----------------------------------------------------------------
+
+
+def genre_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    return A.genre_rating_stats(_profile(spark, root, ("ratings", "votes", "genres")))
+
+
+def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return A.genre_cooccurrence(title_genres(spark, root))
+
+
+def director_filmography(spark: SparkSession, root: str) -> DataFrame:
+    return A.director_filmography(_profile(spark, root, ("ratings", "votes", "directors")))
+
+
+def actor_filmography(spark: SparkSession, root: str) -> DataFrame:
+    return A.actor_filmography(_profile(spark, root, ("ratings", "votes", "actors")))
+
+
+def _credits(spark: SparkSession, root: str) -> DataFrame:
+    return C.key_state(read_scrapes(spark, root), ("actors", "directors"))
+
+
+def actor_director_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return A.actor_director_pairs(_credits(spark, root))
+
+
+def co_star_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return A.co_star_pairs(title_actors(spark, root))
+
+
+def releases_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.releases_by_year(airing_years(spark, root))
+
+
+def top_titles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_titles_per_genre(_profile(spark, root, ("ratings", "votes", "genres")))
+
+
+def top_voted_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_voted_per_year(_profile(spark, root, ("votes",)))
+
+
+def vote_weighted_rating(spark: SparkSession, root: str) -> DataFrame:
+    return A.vote_weighted_rating(read_scrapes(spark, root))
+
+
+def approx_distinct_people_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_people_per_genre(_profile(spark, root, ("actors", "directors", "genres")))
+
+
+def approx_rating_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_rating_quantiles_by_genre(_profile(spark, root, ("ratings", "genres")))
+
+
+def approx_top_people(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_top_people(_credits(spark, root))
+
+
+def sample_titles_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return A.sample_titles_by_status(airing_years(spark, root))
+
+
+def approx_distinct_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_keys_per_day(read_scrapes(spark, root))
+
+
+def gross_by_status(spark: SparkSession, root: str) -> DataFrame:
+    prof = _profile(spark, root, ("gross",))
+    return A.gross_by_status(_table(prof, "airing_years"), _table(prof, "title_gross"))
+
+
+def title_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return A.title_name_collisions(C.clean_key(read_scrapes(spark, root).select(*C.KEY)))
+
+
+def gross_unit_audit(spark: SparkSession, root: str) -> DataFrame:
+    return A.gross_unit_audit(clean_titles(spark, root))
+
+
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return A.rating_histogram(clean_titles(spark, root))
+
+
+def titles_by_person(spark: SparkSession, root: str) -> DataFrame:
+    return A.titles_by_person(_credits(spark, root), DEFAULT_PERSON)
+
+
+def duplicate_content_rows(spark: SparkSession, root: str) -> DataFrame:
+    return A.duplicate_content_rows(A.one_per_scrape(read_scrapes(spark, root)))
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def validate_scrapes(spark: SparkSession, root: str) -> DataFrame:
+    return Q.scrape_flags(A.one_per_scrape(read_scrapes(spark, root)))
+
+
+def scrape_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return Q.scrape_quality_profile(A.one_per_scrape(read_scrapes(spark, root)))
+
+
+def validate_crawl_batches(spark: SparkSession, root: str) -> DataFrame:
+    return Q.validate_crawl_batches(read_crawl_batches(spark, root), read_scrapes(spark, root))
+
+
+def batch_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Q.batch_ingest_summary(read_scrapes(spark, root))
+
+
+def late_scrape_rows(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_scrape_rows(A.one_per_scrape(read_scrapes(spark, root)))

@@ -383,20 +383,25 @@ TITLE_GROSS_SQL = _TABLE_SQL_PREFIX + "SELECT title, year_text, total_numeric_gr
 TITLE_GENRES_SQL = _TABLE_SQL_PREFIX + "SELECT title, year_text, genres FROM measures"
 
 # All seven tables side by side, one row per key: the catalog build's result.
-PROFILE_SQL = (
+PROFILE_CTE_SQL = (
     "WITH"
     + CLEAN_ROWS_SQL
     + ","
     + AIRING_SQL
     + ","
     + MEASURES_SQL
-    + """
-SELECT a.title, a.year_text, a.airing_status, a.year_released, a.year_ended,
-       m.max_rating, m.min_rating, m.avg_rating, m.actors, m.directors,
-       m.total_votes, m.total_numeric_gross, m.total_gross, m.genres
-FROM airing a JOIN measures m
-  ON a.title IS NOT DISTINCT FROM m.title AND a.year_text IS NOT DISTINCT FROM m.year_text"""
+    + """,
+prof AS (
+  SELECT a.title, a.year_text, a.airing_status, a.year_released, a.year_ended,
+         m.max_rating, m.min_rating, m.avg_rating, m.actors, m.directors,
+         m.total_votes, m.total_numeric_gross, m.total_gross, m.genres
+  FROM airing a JOIN measures m
+    ON a.title IS NOT DISTINCT FROM m.title AND a.year_text IS NOT DISTINCT FROM m.year_text
 )
+"""
+)
+
+PROFILE_SQL = PROFILE_CTE_SQL + "SELECT * FROM prof"
 
 RATINGS_DISPLAY_SQL = (
     _TABLE_SQL_PREFIX

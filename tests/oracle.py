@@ -25,9 +25,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return round(v, 6)
+        return float('%.9g' % v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float('%.9g' % float(v))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import cleaning as O
 from marquee.plans import analytics as A
 from marquee.plans import catalog as C
+from marquee.plans import edits as Ed
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
-from marquee.sources import read_crawl_batches, read_scrapes
+from marquee.sources import read_crawl_batches, read_scrapes, read_title_edits
 
 # Names used by the person-centred reports over the bundled catalog.
 DEFAULT_DIRECTORS = ("Marisol Quenby", "Tavin Oakhurst")
 DEFAULT_PERSON = "Ines de Valcourt"
 DEFAULT_SEARCH_TERM = "harbor"
+# Arrival-time window compared by the change report.
+DEFAULT_CHANGE_WINDOW = ("2026-03-01 00:00:00", "2026-04-01 00:00:00")
 
 
 def _profile(spark: SparkSession, root: str, parts=C.ALL_PARTS) -> DataFrame:
@@ -273,3 +276,19 @@ def batch_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def late_scrape_rows(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_scrape_rows(A.one_per_scrape(read_scrapes(spark, root)))
+
+
+# --- curation edits and change tracking -------------------------------------
+
+
+def apply_title_edits(spark: SparkSession, root: str) -> DataFrame:
+    return Ed.apply_title_edits(catalog_profile(spark, root), read_title_edits(spark, root))
+
+
+def title_edit_history(spark: SparkSession, root: str) -> DataFrame:
+    return Ed.title_edit_history(read_title_edits(spark, root))
+
+
+def catalog_changes_since(spark: SparkSession, root: str) -> DataFrame:
+    t1, t2 = DEFAULT_CHANGE_WINDOW
+    return Ed.catalog_changes_since(read_scrapes(spark, root), t1, t2)

@@ -333,7 +333,7 @@ airing AS (
 
 AIRING_YEARS_SQL = "WITH" + CLEAN_ROWS_SQL + "," + AIRING_SQL + "\nSELECT * FROM airing"
 
-_SQL_SPLIT = (
+SQL_SPLIT_LIST = (
     "list_filter(string_split_regex(regexp_replace({x}, '^WS+|WS+$', '', 'g'), 'WS*,WS*'), lambda s: s <> '')"
 ).replace("WS", SQL_WS)
 
@@ -348,13 +348,13 @@ parsed AS (
     COALESCE(TRY_CAST(NULLIF(regexp_extract(replace(replace(gross, '$', ''), ',', ''),
                                             '^[0-9]+(\\.[0-9]+)?'), '') AS DECIMAL(18,2)), 0) AS g,
     """
-    + _SQL_SPLIT.replace("{x}", "regexp_extract(stars, '(?i)Stars?:([^|]*)', 1)")
+    + SQL_SPLIT_LIST.replace("{x}", "regexp_extract(stars, '(?i)Stars?:([^|]*)', 1)")
     + """ AS a,
     """
-    + _SQL_SPLIT.replace("{x}", "regexp_extract(stars, '(?i)Directors?:([^|]*)', 1)")
+    + SQL_SPLIT_LIST.replace("{x}", "regexp_extract(stars, '(?i)Directors?:([^|]*)', 1)")
     + """ AS d,
     """
-    + _SQL_SPLIT.replace("{x}", "genre")
+    + SQL_SPLIT_LIST.replace("{x}", "genre")
     + """ AS gl
   FROM clean
 ),

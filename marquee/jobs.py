@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import cleaning as O
 from marquee.plans import analytics as A
+from marquee.plans import build as B
 from marquee.plans import catalog as C
 from marquee.plans import edits as Ed
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
+from marquee.session import store_dir
 from marquee.sources import read_crawl_batches, read_scrapes, read_title_edits
+from marquee.sources.store import TableStore
 
 # Names used by the person-centred reports over the bundled catalog.
 DEFAULT_DIRECTORS = ("Marisol Quenby", "Tavin Oakhurst")
@@ -292,3 +295,28 @@ def title_edit_history(spark: SparkSession, root: str) -> DataFrame:
 def catalog_changes_since(spark: SparkSession, root: str) -> DataFrame:
     t1, t2 = DEFAULT_CHANGE_WINDOW
     return Ed.catalog_changes_since(read_scrapes(spark, root), t1, t2)
+
+
+# --- the whole job and its sinks ---------------------------------------------
+
+
+def catalog_store(spark: SparkSession) -> TableStore:
+    """The shared store that holds the published catalog tables."""
+    return TableStore(spark, store_dir(spark, "catalog"))
+
+
+def build_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Build, store and publish the catalog; returns one profile row per key."""
+    return B.build_catalog(spark, read_scrapes(spark, root), catalog_store(spark), DEFAULT_DIRECTORS)
+
+
+def export_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Build the catalog, then export its thirteen results as Parquet folders."""
+    build_catalog(spark, root)
+    tables = B.stored_tables(catalog_store(spark))
+    return B.export_catalog(spark, tables, store_dir(spark, "export"), DEFAULT_DIRECTORS)
+
+
+def snapshot_scrapes(spark: SparkSession, root: str) -> DataFrame:
+    """A working copy of the scraped table that later steps may replace."""
+    return B.snapshot_table(spark, read_scrapes(spark, root), store_dir(spark, "working", "title_scrapes"))

@@ -19,7 +19,8 @@ from marquee.operators.grouping import array_pairs, cross_pairs, top_n_per_group
 from marquee.plans.catalog import CLEAN_ROWS_SQL, PROFILE_CTE_SQL, SQL_WS, clean_key
 from marquee.schema import KEY
 
-_KEY_ASC = [F.col("title").asc_nulls_first(), F.col("year_text").asc_nulls_first()]
+def _key_asc() -> list[Column]:
+    return [F.col("title").asc_nulls_first(), F.col("year_text").asc_nulls_first()]
 
 
 def _key_struct() -> Column:
@@ -106,7 +107,7 @@ def top_titles_per_genre(prof: DataFrame, n: int = 5) -> DataFrame:
     rows = prof.filter(F.col("avg_rating").isNotNull()).select(
         F.explode("genres").alias("genre"), *KEY, "avg_rating", "total_votes"
     )
-    order = [F.col("avg_rating").desc(), F.col("total_votes").desc_nulls_last(), *_KEY_ASC]
+    order = [F.col("avg_rating").desc(), F.col("total_votes").desc_nulls_last(), *_key_asc()]
     top = top_n_per_group(rows, ["genre"], order, n, salt_cols=KEY)
     return top.select("genre", "rank", *KEY, "avg_rating", "total_votes")
 
@@ -116,7 +117,7 @@ def top_voted_per_year(airing_votes: DataFrame, n: int = 3) -> DataFrame:
     rows = airing_votes.filter(
         F.col("year_released").isNotNull() & F.col("total_votes").isNotNull()
     ).select("year_released", *KEY, "total_votes")
-    order = [F.col("total_votes").desc(), *_KEY_ASC]
+    order = [F.col("total_votes").desc(), *_key_asc()]
     top = top_n_per_group(rows, ["year_released"], order, n, salt_cols=KEY)
     return top.select("year_released", "rank", *KEY, "total_votes")
 

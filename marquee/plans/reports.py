@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import render_list
@@ -21,7 +21,8 @@ from marquee.plans.catalog import (
 )
 from marquee.schema import KEY, ON_GOING, SERIES_CONCLUDED
 
-_KEY_ORDER = [F.col("title").asc_nulls_first(), F.col("year_text").asc_nulls_first()]
+def _key_order() -> list[Column]:
+    return [F.col("title").asc_nulls_first(), F.col("year_text").asc_nulls_first()]
 
 
 def _key_join(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
@@ -36,7 +37,7 @@ def longest_concluded(airing: DataFrame) -> DataFrame:
     return (
         airing.filter(F.col("airing_status") == SERIES_CONCLUDED)
         .withColumn("years_ran", F.col("year_ended") - F.col("year_released"))
-        .orderBy(F.col("years_ran").desc_nulls_last(), *_KEY_ORDER)
+        .orderBy(F.col("years_ran").desc_nulls_last(), *_key_order())
         .select("title", "years_ran")
     )
 
@@ -46,7 +47,7 @@ def top_grossing_after(airing: DataFrame, gross: DataFrame, year: int = 2012, k:
     candidates = airing.filter(F.col("year_released") > year)
     return (
         _key_join(candidates, gross)
-        .orderBy(F.col("total_numeric_gross").desc_nulls_last(), *_KEY_ORDER)
+        .orderBy(F.col("total_numeric_gross").desc_nulls_last(), *_key_order())
         .limit(k)
         .select("title", "year_released", "total_gross")
     )
@@ -73,7 +74,7 @@ def top_rated_in_genres(
         cond = cond & _has_item("genres", w)
     return (
         joined.filter(cond)
-        .orderBy(F.col("avg_rating").desc_nulls_last(), *_KEY_ORDER)
+        .orderBy(F.col("avg_rating").desc_nulls_last(), *_key_order())
         .select("title", "airing_status", "avg_rating", render_list(F.col("genres")).alias("genres"))
     )
 
@@ -92,7 +93,7 @@ def cast_heavy_titles(actors: DataFrame, directors: DataFrame, gap: int = 4) ->
             & (F.col("number_of_actors") >= F.col("number_of_directors") + gap)
         )
         .orderBy(
-            F.col("number_of_actors").desc(), F.col("number_of_directors").desc(), *_KEY_ORDER
+            F.col("number_of_actors").desc(), F.col("number_of_directors").desc(), *_key_order()
         )
         .select("title", "number_of_actors", "number_of_directors")
     )
@@ -120,7 +121,7 @@ def votes_by_directors(
     return (
         _key_join(votes, directors, "inner")
         .filter(cond)
-        .orderBy(F.col("total_votes").asc_nulls_first(), *_KEY_ORDER)
+        .orderBy(F.col("total_votes").asc_nulls_first(), *_key_order())
         .select("title", "total_votes", render_list(F.col("directors")).alias("directors"))
     )
 

@@ -98,36 +98,26 @@ def key_state(scrapes: DataFrame, parts: Iterable[str] = ALL_PARTS) -> DataFrame
     lists = [p for p in LIST_PARTS if p in parts]
 
     rows = clean_key(scrapes)
-    scalar_cols = {
-        "kind": _lit_null("string"),
-        "item": _lit_null("string"),
+    # One scan emits, per raw row, one scalar entry plus one entry per credited
+    # name or genre, so the raw table is read once for every measure.
+    scalar = F.struct(
+        _lit_null("string").alias("kind"),
+        _lit_null("string").alias("item"),
         # Without scalar measures a key only needs to be present, so the scrape
         # id is dropped and map-side aggregation collapses its rows early.
-        "sid": F.col("scrape_id") if scalars else _lit_null("long"),
-        "r": rating_value(F.col("rating")) if "ratings" in parts else _lit_null("decimal(4,1)"),
-        "v": vote_count(F.col("votes")) if "votes" in parts else _lit_null("long"),
-        "g": gross_amount(F.col("gross")) if "gross" in parts else _lit_null("decimal(18,2)"),
-    }
-    stage = rows.select(*KEY, *[c.alias(n) for n, c in scalar_cols.items()])
-
-    if lists:
-        tagged = []
-        if "actors" in lists:
-            tagged.append(_tag("a", cast_names(F.col("stars"))))
-        if "directors" in lists:
-            tagged.append(_tag("d", director_names(F.col("stars"))))
-        if "genres" in lists:
-            tagged.append(_tag("g", split_items(F.col("genre"))))
-        items = rows.select(*KEY, F.inline(F.concat(*tagged) if len(tagged) > 1 else tagged[0])).select(
-            *KEY,
-            "kind",
-            "item",
-            _lit_null("long").alias("sid"),
-            _lit_null("decimal(4,1)").alias("r"),
-            _lit_null("long").alias("v"),
-            _lit_null("decimal(18,2)").alias("g"),
-        )
-        stage = stage.unionByName(items)
+        (F.col("scrape_id") if scalars else _lit_null("long")).alias("sid"),
+        (rating_value(F.col("rating")) if "ratings" in parts else _lit_null("decimal(4,1)")).alias("r"),
+        (vote_count(F.col("votes")) if "votes" in parts else _lit_null("long")).alias("v"),
+        (gross_amount(F.col("gross")) if "gross" in parts else _lit_null("decimal(18,2)")).alias("g"),
+    )
+    entries = [F.array(scalar)]
+    if "actors" in lists:
+        entries.append(_tag("a", cast_names(F.col("stars"))))
+    if "directors" in lists:
+        entries.append(_tag("d", director_names(F.col("stars"))))
+    if "genres" in lists:
+        entries.append(_tag("g", split_items(F.col("genre"))))
+    stage = rows.select(*KEY, F.inline(F.concat(*entries) if len(entries) > 1 else entries[0]))
 
     first = stage.groupBy(*KEY, "kind", "item", "sid").agg(
         F.max("r").alias("r"), F.max("v").alias("v"), F.max("g").alias("g")
@@ -157,7 +147,17 @@ def key_state(scrapes: DataFrame, parts: Iterable[str] = ALL_PARTS) -> DataFrame
 
 
 def _tag(kind: str, names: Column) -> Column:
-    return F.transform(names, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("item")))
+    return F.transform(
+        names,
+        lambda x: F.struct(
+            F.lit(kind).alias("kind"),
+            x.alias("item"),
+            _lit_null("long").alias("sid"),
+            _lit_null("decimal(4,1)").alias("r"),
+            _lit_null("long").alias("v"),
+            _lit_null("decimal(18,2)").alias("g"),
+        ),
+    )
 
 
 def merge_states(*states: DataFrame) -> DataFrame:

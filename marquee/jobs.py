@@ -18,7 +18,8 @@ from marquee.plans import edits as Ed
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
 from marquee.session import store_dir
-from marquee.sources import read_crawl_batches, read_scrapes, read_title_edits
+from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits
+from marquee.sources.crawl_csv import ingest_crawl_files as parse_crawl_files
 from marquee.sources.store import TableStore
 
 # Names used by the person-centred reports over the bundled catalog.
@@ -320,3 +321,22 @@ def export_catalog(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_scrapes(spark: SparkSession, root: str) -> DataFrame:
     """A working copy of the scraped table that later steps may replace."""
     return B.snapshot_table(spark, read_scrapes(spark, root), store_dir(spark, "working", "title_scrapes"))
+
+
+# --- ingest ----------------------------------------------------------------------
+
+
+def ingest_crawl_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parse delivered CSV files; store parsed rows and quarantined records; return the rows."""
+    rows, quarantine = parse_crawl_files(read_crawl_files(spark, root))
+    out = store_dir(spark, "ingest")
+    rows.write.mode("overwrite").parquet(f"{out}/crawl_rows")
+    quarantine.write.mode("overwrite").parquet(f"{out}/crawl_quarantine")
+    return spark.read.parquet(f"{out}/crawl_rows")
+
+
+def quarantine_scrapes(spark: SparkSession, root: str) -> DataFrame:
+    """Store the flagged scrape rows as a quarantine table and return it."""
+    out = store_dir(spark, "quarantine", "title_scrapes")
+    validate_scrapes(spark, root).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -17,7 +17,8 @@ from marquee.plans import catalog as C
 from marquee.plans import edits as Ed
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
-from marquee.session import store_dir
+from marquee.session import checkpoint_root, new_run_id, store_dir
+from marquee.streaming import scrapes as S
 from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits
 from marquee.sources.crawl_csv import ingest_crawl_files as parse_crawl_files
 from marquee.sources.store import TableStore
@@ -340,3 +341,52 @@ def quarantine_scrapes(spark: SparkSession, root: str) -> DataFrame:
     out = store_dir(spark, "quarantine", "title_scrapes")
     validate_scrapes(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# --- streaming ------------------------------------------------------------------
+#
+# Each call starts a fresh query over the scrape table with its own checkpoint
+# and sink, runs until the available rows are processed, and returns the sink.
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = new_run_id()
+    return store_dir(spark, "streams", name, run), f"{checkpoint_root(spark).rstrip('/')}/marquee/{name}/{run}"
+
+
+def _scrape_feed(spark: SparkSession, root: str) -> DataFrame:
+    return S.scrape_stream(spark, root, file_glob="title_scrapes.parquet")
+
+
+def stream_dedupe_scrapes(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "dedupe")
+    S.dedupe_scrapes(_scrape_feed(spark, root), out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_running_votes(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "running_votes")
+    store = TableStore(spark, out)
+    S.running_votes(_scrape_feed(spark, root), store, ckpt)
+    return store.read("title_votes")
+
+
+def stream_catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "catalog")
+    store = TableStore(spark, out)
+    S.catalog_ingest(_scrape_feed(spark, root), store, ckpt)
+    return S.stored_catalog_profile(store)
+
+
+def stream_scrape_volume(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "volume")
+    store = TableStore(spark, out)
+    S.scrape_volume(_scrape_feed(spark, root), store, out + "/late_rows", ckpt)
+    return store.read("scrape_volume")
+
+
+def stream_hot_titles_daily(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_paths(spark, "hot_titles")
+    store = TableStore(spark, out)
+    S.hot_titles_daily(_scrape_feed(spark, root), store, ckpt)
+    return S.top_daily(store.read("daily_key_scrapes"))

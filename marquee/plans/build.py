@@ -59,16 +59,30 @@ def publish_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def write_catalog(store: TableStore, run_id: str, state: DataFrame) -> dict[str, str]:
+    """Write a key state and the seven tables derived from its stored copy."""
+    written = {STATE_TABLE: store.write(run_id, STATE_TABLE, state)}
+    prof = finalize(store.spark.read.parquet(written[STATE_TABLE]))
+    for name, cols in TABLE_COLUMNS.items():
+        written[name] = store.write(run_id, name, prof.select(*cols))
+    return written
+
+
+def fold_into_state(old_state: DataFrame, delta: DataFrame) -> DataFrame:
+    """The stored state with a delta merged in; keys the delta does not touch are kept as stored."""
+    keys = delta.select(F.col("title").alias("_t"), F.col("year_text").alias("_y"))
+    match = old_state["title"].eqNullSafe(keys["_t"]) & old_state["year_text"].eqNullSafe(keys["_y"])
+    touched_old = old_state.join(keys, match, "left_semi")
+    untouched = old_state.join(keys, match, "left_anti")
+    return untouched.unionByName(merge_states(touched_old, delta))
+
+
 def _write_state(store: TableStore, run_id: str, state: DataFrame, seen: DataFrame, batches: DataFrame) -> dict[str, str]:
     written = {
-        STATE_TABLE: store.write(run_id, STATE_TABLE, state),
         SEEN_TABLE: store.write(run_id, SEEN_TABLE, seen),
         BATCHES_TABLE: store.write(run_id, BATCHES_TABLE, batches),
     }
-    stored_state = store.spark.read.parquet(written[STATE_TABLE])
-    prof = finalize(stored_state)
-    for name, cols in TABLE_COLUMNS.items():
-        written[name] = store.write(run_id, name, prof.select(*cols))
+    written.update(write_catalog(store, run_id, state))
     return written
 
 
@@ -137,13 +151,7 @@ def refresh_catalog(spark: SparkSession, scrapes: DataFrame, store: TableStore,
     if store.has(STATE_TABLE):
         seen = store.read(SEEN_TABLE)
         rows = rows.join(seen, "scrape_id", "left_anti")
-        old_state = store.read(STATE_TABLE)
-        delta = key_state(rows, ALL_PARTS)
-        keys = delta.select(F.col("title").alias("_t"), F.col("year_text").alias("_y"))
-        match = old_state["title"].eqNullSafe(keys["_t"]) & old_state["year_text"].eqNullSafe(keys["_y"])
-        touched_old = old_state.join(keys, match, "left_semi")
-        untouched = old_state.join(keys, match, "left_anti")
-        state = untouched.unionByName(merge_states(touched_old, delta))
+        state = fold_into_state(store.read(STATE_TABLE), key_state(rows, ALL_PARTS))
         new_seen = seen.unionByName(rows.select("scrape_id").distinct())
         new_batches = store.read(BATCHES_TABLE).unionByName(
             spark.createDataFrame([(b,) for b in new_ids], "batch_id bigint")

@@ -47,6 +47,36 @@ class TableStore:
         """Start a run; its writes stay invisible until :meth:`commit`."""
         return new_run_id()
 
+    @staticmethod
+    def epoch_run_id(epoch_id: int) -> str:
+        """Run id of a streaming micro-batch, so a replayed epoch writes to the same place."""
+        return f"{int(epoch_id):020d}"
+
+    def is_committed(self, run_id: str) -> bool:
+        return run_id in set(self.committed_runs())
+
+    def upsert(self, run_id: str, name: str, updates: DataFrame, keys: list[str]) -> None:
+        """Replace the rows of ``name`` whose keys appear in ``updates`` and commit the result.
+
+        Keys compare with NULL equal to NULL.  Skips runs already committed, so
+        a replayed micro-batch changes nothing.
+        """
+        if self.is_committed(run_id):
+            return
+        current = self.current()
+        if name in current:
+            old = self.read(name, current)
+            u = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
+            cond = None
+            for k in keys:
+                c = old[k].eqNullSafe(u["_u_" + k])
+                cond = c if cond is None else cond & c
+            merged = old.join(u, cond, "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        path = self.write(run_id, name, merged)
+        self.commit(run_id, {name: path})
+
     def write(self, run_id: str, name: str, df: DataFrame) -> str:
         """Write one table version for the run and return its path."""
         path = self._version_path(name, run_id)

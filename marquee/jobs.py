@@ -15,6 +15,7 @@ from marquee.plans import analytics as A
 from marquee.plans import build as B
 from marquee.plans import catalog as C
 from marquee.plans import edits as Ed
+from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
 from marquee.session import checkpoint_root, new_run_id, store_dir
@@ -26,6 +27,7 @@ from marquee.sources.store import TableStore
 # Names used by the person-centred reports over the bundled catalog.
 DEFAULT_DIRECTORS = ("Marisol Quenby", "Tavin Oakhurst")
 DEFAULT_PERSON = "Ines de Valcourt"
+DEFAULT_START = "Marisol Quenby"
 DEFAULT_SEARCH_TERM = "harbor"
 # Arrival-time window compared by the change report.
 DEFAULT_CHANGE_WINDOW = ("2026-03-01 00:00:00", "2026-04-01 00:00:00")
@@ -390,3 +392,18 @@ def stream_hot_titles_daily(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, out)
     S.hot_titles_daily(_scrape_feed(spark, root), store, ckpt)
     return S.top_daily(store.read("daily_key_scrapes"))
+
+
+# --- the co-credit graph ---------------------------------------------------------
+
+
+def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return P.collaboration_components(_credits(spark, root))
+
+
+def people_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return P.people_pagerank(_credits(spark, root))
+
+
+def degrees_from_person(spark: SparkSession, root: str) -> DataFrame:
+    return P.degrees_from_person(_credits(spark, root), DEFAULT_START)

@@ -73,7 +73,12 @@ def pagerank(
     dangling = ranks.filter(F.col("deg") == 0).count() / n
     for i in range(1, max_rounds + 1):
         contrib = (
-            edges.join(ranks.select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("c")), "src")
+            edges.join(
+                ranks.filter(F.col("deg") > 0).select(
+                    F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("c")
+                ),
+                "src",
+            )
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum("c").alias("inflow"))
         )

@@ -15,6 +15,7 @@ from marquee.plans import analytics as A
 from marquee.plans import build as B
 from marquee.plans import catalog as C
 from marquee.plans import edits as Ed
+from marquee.plans import models as M
 from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
@@ -407,3 +408,14 @@ def people_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def degrees_from_person(spark: SparkSession, root: str) -> DataFrame:
     return P.degrees_from_person(_credits(spark, root), DEFAULT_START)
+
+
+# --- models ----------------------------------------------------------------------
+
+
+def predict_rating(spark: SparkSession, root: str) -> DataFrame:
+    return M.predict_rating(catalog_profile(spark, root))
+
+
+def predict_genres_from_synopsis(spark: SparkSession, root: str) -> DataFrame:
+    return M.predict_genres_from_synopsis(read_scrapes(spark, root), title_genres(spark, root))

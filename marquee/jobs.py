@@ -19,6 +19,7 @@ from marquee.plans import models as M
 from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
+from marquee.plans import similarity as Sim
 from marquee.session import checkpoint_root, new_run_id, store_dir
 from marquee.streaming import scrapes as S
 from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits
@@ -419,3 +420,15 @@ def predict_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_genres_from_synopsis(spark: SparkSession, root: str) -> DataFrame:
     return M.predict_genres_from_synopsis(read_scrapes(spark, root), title_genres(spark, root))
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return Sim.near_duplicate_titles(title_actors(spark, root))
+
+
+def title_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return Sim.title_clusters(_profile(spark, root, ("ratings", "votes", "gross", "genres")))
+
+
+def synopsis_topics(spark: SparkSession, root: str) -> DataFrame:
+    return Sim.synopsis_topics(read_scrapes(spark, root))

@@ -12,7 +12,7 @@ def airing_status(year_text: Column) -> Column:
     A hyphen with at least four characters on each side is a concluded series;
     four characters, a hyphen and a space is an ongoing one; a double hyphen or
     any digit is a single season or a movie; anything else, NULL included, is
-    unknown.  The rules match any characters, as the original LIKE patterns do.
+    unknown.  The rules are LIKE patterns, so ``_`` matches any character, digit or not.
     """
     return (
         F.when(year_text.like("%____-____%"), F.lit(SERIES_CONCLUDED))

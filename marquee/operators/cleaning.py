@@ -1,7 +1,7 @@
 """Row-level cleaning steps, each usable on its own.
 
-The catalog tables find credits by label in one step; these operators keep
-the original multi-step cleaning available for inspection and reuse: the
+The catalog tables find credits by label in one step; these operators offer
+the classic multi-step list cleaning for inspection and reuse: the
 positional split of the credits text, blanking of mislabelled parts, label
 removal, whitespace deletion, list de-duplication and name repair.
 """

@@ -26,25 +26,26 @@ def _read(spark: SparkSession, root: str, name: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, by: str | None = None) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     A table stored as one large row group is read by a single task, which
     then parses every row alone.  When the scan has fewer partitions than the
     default parallelism, rows are dealt round-robin across the cores before
     parsing.  Large inputs already have many more splits than cores, so for
-    them this adds nothing.
+    them this adds nothing.  Hashing on ``by`` (an id column) spreads rows
+    deterministically without the sort that round-robin dealing needs.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, by) if by else df.repartition(cores)
     return df
 
 
 def read_scrapes(spark: SparkSession, root: str) -> DataFrame:
     """Scraped listing rows: ids, times and the nine raw text columns."""
-    return spread_small_scan(_read(spark, root, "title_scrapes", SCRAPES_SCHEMA))
+    return spread_small_scan(_read(spark, root, "title_scrapes", SCRAPES_SCHEMA), by="scrape_id")
 
 
 def read_crawl_batches(spark: SparkSession, root: str) -> DataFrame:

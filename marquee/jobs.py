@@ -432,3 +432,12 @@ def title_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def synopsis_topics(spark: SparkSession, root: str) -> DataFrame:
     return Sim.synopsis_topics(read_scrapes(spark, root))
+
+
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    scrapes = read_scrapes(spark, root)
+    return Sim.similar_titles(C.finalize(C.key_state(scrapes, ("actors", "directors", "genres"))), scrapes)
+
+
+def title_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return Sim.title_spelling_clusters(C.clean_key(read_scrapes(spark, root).select(*C.KEY)))

@@ -42,3 +42,101 @@ def test_clusters_and_topics_cover_keys(spark, sf001):
     rows = topics.collect()
     assert len({(r.title, r.year_text) for r in rows}) == len(rows)
     assert all(0 <= r.topic < 8 and 0.0 < r.topic_weight <= 1.0 and r.topic_terms for r in rows)
+
+
+def test_set_similarity_join_is_exact(spark):
+    import random
+
+    rng = random.Random(5)
+    universe = [f"n{i}" for i in range(30)]
+    sets = {f"k{i:03d}": sorted(set(rng.sample(universe, rng.randint(1, 8)))) for i in range(150)}
+    # Near copies so that high similarities occur.
+    for i in range(20):
+        base = sets[f"k{i:03d}"]
+        sets[f"c{i:03d}"] = sorted(set(base[:-1] + [rng.choice(universe)])) if len(base) > 1 else base
+    df = spark.createDataFrame([(k, v) for k, v in sets.items()], "k string, items array<string>")
+    for t in (0.5, 0.8):
+        got = {(r.ka, r.kb): r.similarity for r in Sim.set_similarity_join(df, t).collect()}
+        want = {}
+        for a, b in itertools.combinations(sorted(sets), 2):
+            sa, sb = set(sets[a]), set(sets[b])
+            j = len(sa & sb) / len(sa | sb)
+            if j >= t:
+                want[(a, b)] = j
+        assert set(got) == set(want)
+
+
+def _fold(text):
+    import unicodedata
+
+    d = unicodedata.normalize("NFD", text.casefold())
+    return "".join(c for c in d if not unicodedata.category(c).startswith("M"))
+
+
+def _lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_spelling_clusters_match_union_find(spark, sf001):
+    import re
+    from collections import defaultdict
+
+    from marquee.plans.catalog import clean_key
+    from marquee.sources import read_scrapes
+
+    clean = clean_key(read_scrapes(spark, sf001).select("title", "year_text"))
+    spellings = sorted({(r.title, r.year_text) for r in clean.collect() if r.title is not None}, key=repr)
+    form = {s: re.sub(r"[^\w]|_", "", _fold(s[0])) for s in spellings}
+    years = {s: re.sub(r"[^0-9]", "", s[1] or "") for s in spellings}
+    parent = {s: s for s in spellings}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    groups = defaultdict(list)
+    for s in spellings:
+        groups[years[s]].append(s)
+    for members in groups.values():
+        for a, b in itertools.combinations(members, 2):
+            if _lev(form[a], form[b]) <= 1:
+                parent[find(a)] = find(b)
+    clusters = defaultdict(list)
+    for s in spellings:
+        clusters[find(s)].append(s)
+    def key(s):
+        return (s[0], s[1] is not None, s[1] or "")
+
+    want = {}
+    for members in clusters.values():
+        head = min(members, key=key)
+        for s in members:
+            want[s] = (head, len(members))
+    got = {
+        (r.title, r.year_text): ((r.cluster_title, r.cluster_year_text), r.spellings)
+        for r in Sim.title_spelling_clusters(clean).collect()
+    }
+    assert got == want
+
+
+def test_similar_titles_shape(spark, sf001):
+    rows = jobs.similar_titles(spark, sf001).collect()
+    assert rows
+    by_key = {}
+    for r in rows:
+        assert (r.title, r.year_text) != (r.similar_title, r.similar_year_text)
+        assert 0.5 <= r.similarity <= 1.0
+        by_key.setdefault((r.title, r.year_text), []).append(r)
+    for items in by_key.values():
+        ranks = sorted(r["rank"] for r in items)
+        assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
+        sims = [r.similarity for r in sorted(items, key=lambda r: r["rank"])]
+        assert sims == sorted(sims, reverse=True)

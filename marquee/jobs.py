@@ -267,10 +267,20 @@ def duplicate_content_rows(spark: SparkSession, root: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 
-def validate_scrapes(spark: SparkSession, root: str) -> DataFrame:
+def scrape_flags(spark: SparkSession, root: str) -> DataFrame:
     return Q.scrape_flags(A.one_per_scrape(read_scrapes(spark, root)))
 
 
+def validate_scrapes(spark: SparkSession, root: str) -> DataFrame:
+    """Flag unreadable scrape rows and store them as the quarantine table; returns the flags.
+
+    Flagging only adds a table: the catalog jobs still read every scraped row.
+    """
+    out = store_dir(spark, "quarantine", "title_scrapes")
+    scrape_flags(spark, root).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def scrape_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return Q.scrape_quality_profile(A.one_per_scrape(read_scrapes(spark, root)))
 
@@ -291,7 +301,9 @@ def late_scrape_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_title_edits(spark: SparkSession, root: str) -> DataFrame:
-    return Ed.apply_title_edits(catalog_profile(spark, root), read_title_edits(spark, root))
+    """Build the catalog, then apply the edit feed to the stored tables; returns the edited profile."""
+    build_catalog(spark, root)
+    return B.apply_edits_to_store(spark, catalog_store(spark), read_title_edits(spark, root))
 
 
 def title_edit_history(spark: SparkSession, root: str) -> DataFrame:
@@ -340,13 +352,6 @@ def ingest_crawl_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/crawl_rows")
 
 
-def quarantine_scrapes(spark: SparkSession, root: str) -> DataFrame:
-    """Store the flagged scrape rows as a quarantine table and return it."""
-    out = store_dir(spark, "quarantine", "title_scrapes")
-    validate_scrapes(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 # --- streaming ------------------------------------------------------------------
 #
 # Each call starts a fresh query over the scrape table with its own checkpoint

@@ -27,6 +27,7 @@ from marquee.plans.catalog import (
 from marquee.sources.store import TableStore
 
 STATE_TABLE = "key_state"
+PROFILE_TABLE = "title_profile"
 SEEN_TABLE = "seen_scrapes"
 BATCHES_TABLE = "applied_batches"
 CATALOG_TABLES = list(TABLE_COLUMNS)
@@ -60,11 +61,19 @@ def publish_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
 
 
 def write_catalog(store: TableStore, run_id: str, state: DataFrame) -> dict[str, str]:
-    """Write a key state and the seven tables derived from its stored copy."""
+    """Write a key state, its profile, and the seven tables derived from the stored profile."""
     written = {STATE_TABLE: store.write(run_id, STATE_TABLE, state)}
     prof = finalize(store.spark.read.parquet(written[STATE_TABLE]))
+    written.update(write_tables(store, run_id, prof))
+    return written
+
+
+def write_tables(store: TableStore, run_id: str, prof: DataFrame) -> dict[str, str]:
+    """Write a profile and its seven per-title projections as new versions."""
+    written = {PROFILE_TABLE: store.write(run_id, PROFILE_TABLE, prof)}
+    stored = store.spark.read.parquet(written[PROFILE_TABLE])
     for name, cols in TABLE_COLUMNS.items():
-        written[name] = store.write(run_id, name, prof.select(*cols))
+        written[name] = store.write(run_id, name, stored.select(*cols))
     return written
 
 
@@ -125,7 +134,7 @@ def restart_catalog_build(spark: SparkSession, scrapes: DataFrame, store: TableS
     Leftover version folders of a stopped run are never named by a commit, so
     readers ignore them; the rerun writes complete new versions and commits.
     """
-    leftovers = store.uncommitted_versions(CATALOG_TABLES + [STATE_TABLE, SEEN_TABLE, BATCHES_TABLE])
+    leftovers = store.uncommitted_versions(CATALOG_TABLES + [STATE_TABLE, PROFILE_TABLE, SEEN_TABLE, BATCHES_TABLE])
     return build_catalog(spark, scrapes, store), leftovers
 
 
@@ -165,6 +174,24 @@ def refresh_catalog(spark: SparkSession, scrapes: DataFrame, store: TableStore,
     return finalize(spark.read.parquet(written[STATE_TABLE]))
 
 
+def apply_edits_to_store(spark: SparkSession, store: TableStore, edits: DataFrame) -> DataFrame:
+    """Apply curation edits to the committed catalog and publish the result in one commit.
+
+    Overridden keys get their new measures in all seven tables and deleted keys
+    leave all of them.  Overrides are absolute and deletes idempotent, so
+    reapplying the same edits leaves the same tables.  The key state used for
+    incremental refreshes keeps the scraped values; apply the edits again
+    after a refresh.
+    """
+    from marquee.plans.edits import apply_title_edits
+
+    edited = apply_title_edits(store.read(PROFILE_TABLE), edits)
+    run_id = store.begin()
+    written = write_tables(store, run_id, edited)
+    store.commit(run_id, written, keep=True)
+    return spark.read.parquet(written[PROFILE_TABLE])
+
+
 def export_catalog(
     spark: SparkSession,
     tables: dict[str, DataFrame],

@@ -83,3 +83,18 @@ def test_export_round_trip_keeps_every_value(spark, scrapes):
     # A second export replaces the first.
     again = {r.name: r.rows for r in B.export_catalog(spark, tables, out).collect()}
     assert again == report
+
+
+def test_edits_upsert_into_stored_tables(spark, scrapes):
+    from marquee.plans.edits import apply_title_edits
+    from marquee.sources import read_title_edits
+
+    edits = read_title_edits(spark, data_dir("odd"))
+    store = _store(spark, "edits")
+    B.build_catalog(spark, scrapes, store)
+    want = rows_of(apply_title_edits(C.profile(scrapes), edits))
+    once = rows_of(B.apply_edits_to_store(spark, store, edits))
+    twice = rows_of(B.apply_edits_to_store(spark, store, edits))
+    assert not diff(once, want) and not diff(twice, want)
+    votes = rows_of(store.read("title_votes"))
+    assert not diff(votes, [(r[0], r[1], r[10]) for r in want])

@@ -20,7 +20,7 @@ from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
 from marquee.plans import similarity as Sim
-from marquee.session import checkpoint_root, new_run_id, store_dir
+from marquee.session import checkpoint_root, materialize, new_run_id, store_dir
 from marquee.streaming import scrapes as S
 from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits
 from marquee.sources.crawl_csv import ingest_crawl_files as parse_crawl_files
@@ -39,6 +39,15 @@ def _profile(spark: SparkSession, root: str, parts=C.ALL_PARTS) -> DataFrame:
     return C.finalize(C.key_state(read_scrapes(spark, root), parts))
 
 
+def _shared_profile(spark: SparkSession, root: str, parts=C.ALL_PARTS) -> DataFrame:
+    """The profile computed once and written, for jobs that join several of its tables.
+
+    Each projection prunes different measures and receives different pushed
+    filters, so without this the raw table would be scanned once per table.
+    """
+    return materialize(_profile(spark, root, parts))
+
+
 def _table(prof: DataFrame, name: str) -> DataFrame:
     return prof.select(*C.TABLE_COLUMNS[name])
 
@@ -95,29 +104,29 @@ def longest_concluded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_grossing_after(spark: SparkSession, root: str) -> DataFrame:
-    prof = _profile(spark, root, ("gross",))
+    prof = _shared_profile(spark, root, ("gross",))
     return R.top_grossing_after(_table(prof, "airing_years"), _table(prof, "title_gross"))
 
 
 def top_rated_in_genres(spark: SparkSession, root: str) -> DataFrame:
-    prof = _profile(spark, root, ("ratings", "genres"))
+    prof = _shared_profile(spark, root, ("ratings", "genres"))
     return R.top_rated_in_genres(
         _table(prof, "airing_years"), _table(prof, "title_ratings"), _table(prof, "title_genres")
     )
 
 
 def cast_heavy_titles(spark: SparkSession, root: str) -> DataFrame:
-    prof = _profile(spark, root, ("actors", "directors"))
+    prof = _shared_profile(spark, root, ("actors", "directors"))
     return R.cast_heavy_titles(_table(prof, "title_actors"), _table(prof, "title_directors"))
 
 
 def notable_people(spark: SparkSession, root: str) -> DataFrame:
-    prof = _profile(spark, root, ("actors", "directors"))
+    prof = _shared_profile(spark, root, ("actors", "directors"))
     return R.notable_people(_table(prof, "title_actors"), _table(prof, "title_directors"))
 
 
 def votes_by_directors(spark: SparkSession, root: str) -> DataFrame:
-    prof = _profile(spark, root, ("votes", "directors"))
+    prof = _shared_profile(spark, root, ("votes", "directors"))
     return R.votes_by_directors(
         _table(prof, "title_votes"), _table(prof, "title_directors"), DEFAULT_DIRECTORS
     )
@@ -240,7 +249,7 @@ def approx_distinct_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gross_by_status(spark: SparkSession, root: str) -> DataFrame:
-    prof = _profile(spark, root, ("gross",))
+    prof = _shared_profile(spark, root, ("gross",))
     return A.gross_by_status(_table(prof, "airing_years"), _table(prof, "title_gross"))
 
 
@@ -405,15 +414,15 @@ def stream_hot_titles_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
-    return P.collaboration_components(_credits(spark, root))
+    return P.collaboration_components(materialize(_credits(spark, root)))
 
 
 def people_pagerank(spark: SparkSession, root: str) -> DataFrame:
-    return P.people_pagerank(_credits(spark, root))
+    return P.people_pagerank(materialize(_credits(spark, root)))
 
 
 def degrees_from_person(spark: SparkSession, root: str) -> DataFrame:
-    return P.degrees_from_person(_credits(spark, root), DEFAULT_START)
+    return P.degrees_from_person(materialize(_credits(spark, root)), DEFAULT_START)
 
 
 # --- models ----------------------------------------------------------------------

@@ -16,17 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import materialize
 
 CHECKPOINT_EVERY = 5
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _next(df: DataFrame, i: int) -> DataFrame:
     if i % CHECKPOINT_EVERY == 0:
         return materialize(df)

@@ -274,13 +274,12 @@ def rating_histogram(clean: DataFrame) -> DataFrame:
 def titles_by_person(credits: DataFrame, name: str) -> DataFrame:
     """Every (key, role) whose actors or directors list ``name``, ignoring case."""
     target = F.lower(F.lit(name))
-
-    def hits(col: str, role: str) -> DataFrame:
-        return credits.filter(F.exists(F.col(col), lambda x: F.lower(x) == target)).select(
-            *KEY, F.lit(role).alias("role")
-        )
-
-    return hits("actors", "actor").unionByName(hits("directors", "director"))
+    roles = F.array(
+        F.struct(F.lit("actor").alias("role"), F.col("actors").alias("names")),
+        F.struct(F.lit("director").alias("role"), F.col("directors").alias("names")),
+    )
+    rows = credits.select(*KEY, F.inline(roles))
+    return rows.filter(F.exists(F.col("names"), lambda x: F.lower(x) == target)).select(*KEY, "role")
 
 
 def duplicate_content_rows(clean_raw: DataFrame) -> DataFrame:

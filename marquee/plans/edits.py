@@ -31,6 +31,7 @@ from marquee.plans.catalog import (
     merge_states,
 )
 from marquee.schema import KEY, PROFILE_COLUMNS, TOTAL_MONEY_TYPE
+from marquee.session import materialize
 
 EDIT_FIELDS = ("genre", "rating", "stars", "votes", "gross")
 
@@ -163,7 +164,8 @@ def catalog_changes_since(scrapes: DataFrame, t1, t2) -> DataFrame:
         F.count_distinct("scrape_id").alias("rows_added")
     )
     t = touched.withColumnsRenamed({"title": "_et", "year_text": "_ey"})
-    old_touched = old_state.join(t.select("_et", "_ey"), _key_match(old_state, t), "left_semi")
+    delta = materialize(delta)
+    old_touched = materialize(old_state.join(t.select("_et", "_ey"), _key_match(old_state, t), "left_semi"))
     new_prof = finalize(merge_states(old_touched, delta))
     old_prof = finalize(old_touched)
     o = old_prof.select(*[F.col(c).alias("_o_" + c) for c in PROFILE_COLUMNS])

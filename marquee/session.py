@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "marquee.store.dir"
 
@@ -49,3 +49,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where several consumers share one expensive result: the result is
+    computed once, later plans start from files, and a lost executor
+    recomputes nothing before this point.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

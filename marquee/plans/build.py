@@ -24,6 +24,7 @@ from marquee.plans.catalog import (
     key_state,
     merge_states,
 )
+from marquee.session import materialize
 from marquee.sources.store import TableStore
 
 STATE_TABLE = "key_state"
@@ -60,21 +61,61 @@ def publish_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def write_catalog(store: TableStore, run_id: str, state: DataFrame) -> dict[str, str]:
-    """Write a key state, its profile, and the seven tables derived from the stored profile."""
-    written = {STATE_TABLE: store.write(run_id, STATE_TABLE, state)}
-    prof = finalize(store.spark.read.parquet(written[STATE_TABLE]))
-    written.update(write_tables(store, run_id, prof))
-    return written
+BUCKETS_CONF = "marquee.store.buckets"
 
 
-def write_tables(store: TableStore, run_id: str, prof: DataFrame) -> dict[str, str]:
-    """Write a profile and its seven per-title projections as new versions."""
-    written = {PROFILE_TABLE: store.write(run_id, PROFILE_TABLE, prof)}
-    stored = store.spark.read.parquet(written[PROFILE_TABLE])
+def bucket_count(spark: SparkSession) -> int:
+    """Hash buckets per stored table: ``marquee.store.buckets``, else the cluster's parallelism.
+
+    More buckets make each update rewrite less; the count must stay fixed for
+    the life of a store, so set it explicitly on a cluster whose size changes.
+    """
+    configured = spark.conf.get(BUCKETS_CONF, None)
+    return int(configured) if configured else max(8, spark.sparkContext.defaultParallelism)
+
+
+def key_bucket(n: int):
+    return F.pmod(F.xxhash64(F.col("title"), F.col("year_text")), F.lit(n)).cast("int")
+
+
+def id_bucket(n: int):
+    return F.pmod(F.xxhash64(F.col("scrape_id")), F.lit(n)).cast("int")
+
+
+def touched_buckets(df: DataFrame, bucket) -> list[int]:
+    """The buckets that rows of ``df`` fall in (at most the bucket count, collected)."""
+    return sorted(r[0] for r in df.select(bucket.alias("b")).distinct().collect())
+
+
+def _base(current: dict | None, name: str):
+    return current.get(name) if current else None
+
+
+def write_tables(
+    store: TableStore, run_id: str, prof: DataFrame, current: dict | None = None, touched: list[int] | None = None
+) -> dict:
+    """Write a profile and its seven per-title projections.
+
+    With ``touched``, ``prof`` holds every key of those buckets and only they
+    are rewritten; other buckets keep their committed folders.
+    """
+    b = key_bucket(bucket_count(store.spark))
+    entries = {PROFILE_TABLE: store.write_buckets(run_id, PROFILE_TABLE, prof, b, _base(current, PROFILE_TABLE), touched)}
+    stored = store.read(PROFILE_TABLE, entries, touched)
     for name, cols in TABLE_COLUMNS.items():
-        written[name] = store.write(run_id, name, stored.select(*cols))
-    return written
+        entries[name] = store.write_buckets(run_id, name, stored.select(*cols), b, _base(current, name), touched)
+    return entries
+
+
+def write_catalog(
+    store: TableStore, run_id: str, state: DataFrame, current: dict | None = None, touched: list[int] | None = None
+) -> dict:
+    """Write a key state, then the profile and seven tables derived from the stored state."""
+    b = key_bucket(bucket_count(store.spark))
+    entries = {STATE_TABLE: store.write_buckets(run_id, STATE_TABLE, state, b, _base(current, STATE_TABLE), touched)}
+    prof = finalize(store.read(STATE_TABLE, entries, touched))
+    entries.update(write_tables(store, run_id, prof, current, touched))
+    return entries
 
 
 def fold_into_state(old_state: DataFrame, delta: DataFrame) -> DataFrame:
@@ -86,13 +127,27 @@ def fold_into_state(old_state: DataFrame, delta: DataFrame) -> DataFrame:
     return untouched.unionByName(merge_states(touched_old, delta))
 
 
-def _write_state(store: TableStore, run_id: str, state: DataFrame, seen: DataFrame, batches: DataFrame) -> dict[str, str]:
-    written = {
-        SEEN_TABLE: store.write(run_id, SEEN_TABLE, seen),
-        BATCHES_TABLE: store.write(run_id, BATCHES_TABLE, batches),
-    }
-    written.update(write_catalog(store, run_id, state))
-    return written
+def fold_delta(store: TableStore, run_id: str, delta: DataFrame, current: dict) -> dict:
+    """Merge a delta state into the stored catalog, rewriting only the buckets it touches."""
+    if STATE_TABLE not in current:
+        return write_catalog(store, run_id, delta)
+    delta = materialize(delta)
+    touched = touched_buckets(delta, key_bucket(bucket_count(store.spark)))
+    old = store.read(STATE_TABLE, current, touched)
+    return write_catalog(store, run_id, fold_into_state(old, delta), current, touched)
+
+
+def fold_seen(store: TableStore, run_id: str, rows: DataFrame, current: dict) -> tuple[DataFrame, dict]:
+    """Rows whose scrape ids were never counted, and the seen-id table's new entry."""
+    b = id_bucket(bucket_count(store.spark))
+    ids = rows.select("scrape_id").distinct()
+    if SEEN_TABLE not in current:
+        return rows, store.write_buckets(run_id, SEEN_TABLE, ids, b)
+    touched = touched_buckets(ids, b)
+    old = store.read(SEEN_TABLE, current, touched)
+    fresh = rows.join(old, "scrape_id", "left_anti")
+    part = old.unionByName(ids.join(old, "scrape_id", "left_anti"))
+    return fresh, store.write_buckets(run_id, SEEN_TABLE, part, b, current[SEEN_TABLE], touched)
 
 
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
@@ -103,7 +158,7 @@ def stored_tables(store: TableStore) -> dict[str, DataFrame]:
 
 def stored_profile(store: TableStore) -> DataFrame:
     """The per-title profile of the committed catalog."""
-    return finalize(store.read(STATE_TABLE))
+    return store.read(PROFILE_TABLE)
 
 
 def build_catalog(
@@ -118,14 +173,15 @@ def build_catalog(
     versions with the same rows and commits them, replacing the old ones.
     """
     run_id = store.begin()
-    state = key_state(scrapes, ALL_PARTS)
-    seen = scrapes.select("scrape_id").distinct()
-    batches = scrapes.select("batch_id").distinct()
-    written = _write_state(store, run_id, state, seen, batches)
-    store.commit(run_id, written, keep=False)
-    tables = {name: spark.read.parquet(written[name]) for name in CATALOG_TABLES}
+    entries = write_catalog(store, run_id, key_state(scrapes, ALL_PARTS))
+    entries[SEEN_TABLE] = store.write_buckets(
+        run_id, SEEN_TABLE, scrapes.select("scrape_id").distinct(), id_bucket(bucket_count(spark))
+    )
+    entries[BATCHES_TABLE] = store.write(run_id, BATCHES_TABLE, scrapes.select("batch_id").distinct())
+    store.commit(run_id, entries, keep=False)
+    tables = {name: store.read(name, entries) for name in CATALOG_TABLES}
     publish_views(spark, {**tables, **reports(tables, director_names)})
-    return finalize(spark.read.parquet(written[STATE_TABLE]))
+    return store.read(PROFILE_TABLE, entries)
 
 
 def restart_catalog_build(spark: SparkSession, scrapes: DataFrame, store: TableStore) -> tuple[DataFrame, list[str]]:
@@ -142,54 +198,53 @@ def refresh_catalog(spark: SparkSession, scrapes: DataFrame, store: TableStore,
     """Fold the rows of further crawl batches into the stored catalog.
 
     Batches already applied are skipped, and scrape ids already counted are
-    removed with an anti-join, so reapplying a batch changes nothing.  Only keys
-    touched by new rows are re-aggregated; the others keep their stored state.
+    removed with an anti-join, so reapplying a batch changes nothing.  Only
+    the buckets holding touched keys are re-aggregated and rewritten; the
+    others keep their committed files.
     """
     wanted = sorted({int(b) for b in batch_ids})
-    if store.has(BATCHES_TABLE):
-        applied = store.read(BATCHES_TABLE)
+    current = store.current()
+    if BATCHES_TABLE in current:
+        applied = store.read(BATCHES_TABLE, current)
         applied_ids = {r["batch_id"] for r in applied.filter(F.col("batch_id").isin(wanted)).collect()}
     else:
         applied_ids = set()
     new_ids = [b for b in wanted if b not in applied_ids]
-    if not new_ids and store.has(STATE_TABLE):
+    if not new_ids and STATE_TABLE in current:
         return stored_profile(store)
 
-    rows = scrapes.filter(F.col("batch_id").isin(new_ids))
     run_id = store.begin()
-    if store.has(STATE_TABLE):
-        seen = store.read(SEEN_TABLE)
-        rows = rows.join(seen, "scrape_id", "left_anti")
-        state = fold_into_state(store.read(STATE_TABLE), key_state(rows, ALL_PARTS))
-        new_seen = seen.unionByName(rows.select("scrape_id").distinct())
-        new_batches = store.read(BATCHES_TABLE).unionByName(
-            spark.createDataFrame([(b,) for b in new_ids], "batch_id bigint")
-        )
-    else:
-        state = key_state(rows, ALL_PARTS)
-        new_seen = rows.select("scrape_id").distinct()
-        new_batches = spark.createDataFrame([(b,) for b in new_ids], "batch_id bigint")
-    written = _write_state(store, run_id, state, new_seen, new_batches)
-    store.commit(run_id, written, keep=False)
-    return finalize(spark.read.parquet(written[STATE_TABLE]))
+    rows = materialize(scrapes.filter(F.col("batch_id").isin(new_ids)))
+    fresh, seen_entry = fold_seen(store, run_id, rows, current)
+    entries = fold_delta(store, run_id, key_state(fresh, ALL_PARTS), current)
+    entries[SEEN_TABLE] = seen_entry
+    batches = spark.createDataFrame([(b,) for b in new_ids], "batch_id bigint")
+    if BATCHES_TABLE in current:
+        batches = store.read(BATCHES_TABLE, current).unionByName(batches)
+    entries[BATCHES_TABLE] = store.write(run_id, BATCHES_TABLE, batches)
+    store.commit(run_id, entries, keep=True)
+    return stored_profile(store)
 
 
 def apply_edits_to_store(spark: SparkSession, store: TableStore, edits: DataFrame) -> DataFrame:
     """Apply curation edits to the committed catalog and publish the result in one commit.
 
-    Overridden keys get their new measures in all seven tables and deleted keys
-    leave all of them.  Overrides are absolute and deletes idempotent, so
+    Only the buckets holding edited keys are read and rewritten.  Overridden
+    keys get their new measures in all seven tables and deleted keys leave
+    all of them.  Overrides are absolute and deletes idempotent, so
     reapplying the same edits leaves the same tables.  The key state used for
     incremental refreshes keeps the scraped values; apply the edits again
     after a refresh.
     """
-    from marquee.plans.edits import apply_title_edits
+    from marquee.plans.edits import apply_title_edits, normalized_edits
 
-    edited = apply_title_edits(store.read(PROFILE_TABLE), edits)
+    current = store.current()
+    touched = touched_buckets(normalized_edits(edits), key_bucket(bucket_count(spark)))
+    part = store.read(PROFILE_TABLE, current, touched)
     run_id = store.begin()
-    written = write_tables(store, run_id, edited)
-    store.commit(run_id, written, keep=True)
-    return spark.read.parquet(written[PROFILE_TABLE])
+    entries = write_tables(store, run_id, apply_title_edits(part, edits), current, touched)
+    store.commit(run_id, entries, keep=True)
+    return stored_profile(store)
 
 
 def export_catalog(

@@ -6,13 +6,19 @@ is written, listing the version of every table.  Readers resolve tables
 through the newest commit, so they never see a half-written table, and a run
 that stops before committing leaves only version folders that no commit names.
 Those are reported by :meth:`TableStore.uncommitted_versions` and ignored.
+
+Large tables can be stored in hash buckets (``<version>/_bucket=<b>``).  A
+commit then names one folder per bucket, and an update rewrites only the
+buckets its keys fall in; the other buckets keep their earlier folders.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +89,43 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def write_buckets(
+        self,
+        run_id: str,
+        name: str,
+        df: DataFrame,
+        bucket: Column,
+        base: dict | None = None,
+        replace: Iterable[int] | None = None,
+    ) -> dict:
+        """Write ``df`` split into hash buckets; return the table's commit entry.
+
+        The entry names a folder per bucket.  With ``base`` (the table's
+        current entry) and ``replace`` (the buckets ``df`` covers), those
+        buckets take their new folders, or leave the table if ``df`` has no
+        rows for them, and all other buckets keep their earlier folders.
+        """
+        path = self._version_path(name, run_id)
+        # One task per bucket writes it, so each bucket is a single file.
+        bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
+        bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        try:
+            present = [r[0] for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()]
+        except Exception as exc:  # nothing was written: the update emptied no bucket
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+                raise
+            present = []
+        buckets = dict(base["buckets"]) if base else {}
+        for b in replace or ():
+            buckets.pop(str(b), None)
+        buckets.update({str(b): f"{path}/_bucket={b}" for b in present})
+        return {"schema": df.schema.json(), "buckets": buckets}
+
+    def drop_buckets(self, entry: dict, emptied: Iterable[int]) -> dict:
+        """The entry without the given buckets (all their rows were removed)."""
+        gone = {str(b) for b in emptied}
+        return {"schema": entry["schema"], "buckets": {b: p for b, p in entry["buckets"].items() if b not in gone}}
+
     def commit(self, run_id: str, written: dict[str, str], keep: bool = True) -> None:
         """Publish the run: the written tables replace their earlier versions.
 
@@ -121,12 +164,23 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self.current()
 
-    def read(self, name: str, tables: dict[str, str] | None = None) -> DataFrame:
-        """The committed version of a table (``tables`` may pass an already resolved commit)."""
+    def read(self, name: str, tables: dict | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The committed version of a table (``tables`` may pass an already resolved commit).
+
+        For a bucketed table, ``buckets`` limits the read to those buckets.
+        """
         tables = self.current() if tables is None else tables
         if name not in tables:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(tables[name])
+        entry = tables[name]
+        if isinstance(entry, str):
+            return self.spark.read.parquet(entry)
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        wanted = None if buckets is None else {str(b) for b in buckets}
+        paths = [p for b, p in sorted(entry["buckets"].items()) if wanted is None or b in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def uncommitted_versions(self, names: list[str]) -> list[str]:
         """Version folders of the given tables that no commit names (left by a stopped run)."""
@@ -134,20 +188,31 @@ class TableStore:
         log = self._commit_log()
         if log is not None:
             for r in log.select("tables").collect():
-                committed.update(json.loads(r["tables"]).values())
+                for entry in json.loads(r["tables"]).values():
+                    if isinstance(entry, str):
+                        committed.add(entry)
+                    else:
+                        committed.update(p.rsplit("/_bucket=", 1)[0] for p in entry["buckets"].values())
         found = []
         for name in names:
             try:
                 listing = (
                     self.spark.read.format("binaryFile")
                     .option("pathGlobFilter", "*.parquet")
+                    .option("recursiveFileLookup", "true")
                     .load(f"{self.root}/{name}")
+                    .select("path")
                 )
             except Exception as exc:
                 if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                     continue
                 raise
-            versions = listing.select(F.col("v").cast("string").alias("v")).distinct().collect()
+            versions = (
+                listing.select(F.regexp_extract("path", r"/v=([^/]+)/", 1).alias("v"))
+                .filter(F.col("v") != "")
+                .distinct()
+                .collect()
+            )
             for row in versions:
                 path = self._version_path(name, row["v"])
                 if path not in committed:

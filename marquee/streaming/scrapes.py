@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions import is_decimal_text, vote_count
 from marquee.operators.grouping import top_n_per_group
-from marquee.plans.build import STATE_TABLE, fold_into_state, write_catalog
-from marquee.plans.catalog import ALL_PARTS, KEY, clean_key, finalize, key_state
+from marquee.plans.build import fold_delta, stored_profile
+from marquee.plans.catalog import ALL_PARTS, KEY, clean_key, key_state
 from marquee.schema import SCRAPES_SCHEMA
 from marquee.sources.store import TableStore
 
@@ -93,15 +93,14 @@ def catalog_ingest(stream: DataFrame, store: TableStore, checkpoint: str, availa
         run_id = store.epoch_run_id(epoch_id)
         if store.is_committed(run_id):
             return
-        delta = key_state(batch, ALL_PARTS)
-        state = fold_into_state(store.read(STATE_TABLE), delta) if store.has(STATE_TABLE) else delta
-        store.commit(run_id, write_catalog(store, run_id, state))
+        entries = fold_delta(store, run_id, key_state(batch, ALL_PARTS), store.current())
+        store.commit(run_id, entries, keep=True)
 
     return _run(fresh.writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
 def stored_catalog_profile(store: TableStore) -> DataFrame:
-    return finalize(store.read(STATE_TABLE))
+    return stored_profile(store)
 
 
 # --- hourly volume with a late side output -----------------------------------------

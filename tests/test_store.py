@@ -98,3 +98,26 @@ def test_edits_upsert_into_stored_tables(spark, scrapes):
     assert not diff(once, want) and not diff(twice, want)
     votes = rows_of(store.read("title_votes"))
     assert not diff(votes, [(r[0], r[1], r[10]) for r in want])
+
+
+def test_updates_rewrite_only_touched_buckets(spark, scrapes):
+    import datetime as dt
+
+    from marquee.schema import TITLE_EDITS_SCHEMA
+
+    store = _store(spark, "buckets")
+    B.build_catalog(spark, scrapes, store)
+    before = store.current()["title_votes"]["buckets"]
+    key = store.read("title_votes").filter(F.col("title").isNotNull() & F.col("year_text").isNotNull()).first()
+    # A made-up curation edit on one existing key.
+    t = dt.datetime(2026, 2, 1)
+    edit = spark.createDataFrame(
+        [(1, key.title, key.year_text, "set", "votes", "7", "editor-test", t, t)], TITLE_EDITS_SCHEMA
+    )
+    B.apply_edits_to_store(spark, store, edit)
+    after = store.current()["title_votes"]["buckets"]
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    votes = store.read("title_votes").filter((F.col("title") == key.title) & (F.col("year_text") == key.year_text))
+    assert [r.total_votes for r in votes.collect()] == [7]
+    assert store.read("title_votes").count() == len(rows_of(C.per_title_table(scrapes, "title_votes")))

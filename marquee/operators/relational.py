@@ -1,0 +1,115 @@
+"""Small relational building blocks used to assemble catalog reports.
+
+Each is one or two DataFrame calls, named for what reports need: a
+conditional update, presence and numeric filters, containment tests on
+arrays, joins on the full two-part key, top-k, a distinct union, and the
+display and counting helpers the reports share.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marquee.schema import KEY
+
+MISSING_SENTINELS = ("", " ", "N/A")
+
+
+def update_where(df: DataFrame, column: str, value: Column, cond: Column) -> DataFrame:
+    """Overwrite ``column`` with ``value`` where ``cond`` holds; false or NULL keeps the old value."""
+    return df.withColumn(column, F.when(cond, value).otherwise(F.col(column)))
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    return df.filter(F.col(column) == F.lit(value))
+
+
+def filter_present(df: DataFrame, column: str, sentinels: Sequence[str] = MISSING_SENTINELS) -> DataFrame:
+    """Rows whose value is not NULL and is none of the missing-value spellings."""
+    c = F.col(column)
+    return df.filter(c.isNotNull() & ~c.cast("string").isin(*sentinels))
+
+
+def filter_numeric_above(df: DataFrame, column: str, bound) -> DataFrame:
+    """Rows whose value, read as a number, is strictly above ``bound``; unreadable values drop out."""
+    return df.filter(F.col(column).cast("string").try_cast("double") > F.lit(bound))
+
+
+def _any_equal(arr: Column, term: str) -> Column:
+    return F.exists(arr, lambda x: F.lower(x) == F.lit(term.lower()))
+
+
+def filter_contains_all(df: DataFrame, column: str, terms: Iterable[str]) -> DataFrame:
+    """Rows whose array holds every term (case ignored), or whose text contains every term."""
+    terms = list(terms)
+    is_array = dict(df.dtypes)[column].startswith("array")
+    cond = F.lit(True)
+    for t in terms:
+        cond = cond & (_any_equal(F.col(column), t) if is_array else F.lower(F.col(column)).contains(t.lower()))
+    return df.filter(cond)
+
+
+def filter_contains_any(df: DataFrame, column: str, terms: Iterable[str]) -> DataFrame:
+    """Rows whose array holds at least one term (case ignored), or whose text contains one."""
+    terms = list(terms)
+    is_array = dict(df.dtypes)[column].startswith("array")
+    cond = F.lit(False)
+    for t in terms:
+        cond = cond | (_any_equal(F.col(column), t) if is_array else F.lower(F.col(column)).contains(t.lower()))
+    return df.filter(cond)
+
+
+def filter_derived(df: DataFrame, exprs: dict[str, Column], cond: Column) -> DataFrame:
+    """Compute columns, then keep rows where a condition on them holds."""
+    return df.withColumns(exprs).filter(cond)
+
+
+def enrich(left: DataFrame, right: DataFrame, keys: Sequence[str] = KEY, how: str = "left") -> DataFrame:
+    """Join on the key columns with plain equality, so a NULL key part never matches."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (left[k] == renamed[f"_r_{k}"])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def enrich_many(left: DataFrame, rights: Iterable[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
+    """Chain left joins from one base table."""
+    out = left
+    for r in rights:
+        out = enrich(out, r, keys)
+    return out
+
+
+def enrich_matching(left: DataFrame, right: DataFrame, cond: Column, keys: Sequence[str] = KEY) -> DataFrame:
+    """Left join, then a condition on the right side; Catalyst plans it as an inner join."""
+    return enrich(left, right, keys).filter(cond)
+
+
+def top_k(df: DataFrame, by: Column, k: int, cols: Sequence[str], tie_break: Sequence[str] = KEY) -> DataFrame:
+    """The first ``k`` rows by ``by`` (descending, NULL last), ties broken on ``tie_break``."""
+    order = [by.desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break]]
+    return df.orderBy(*order).limit(k).select(*cols)
+
+
+def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Positional union with duplicate rows removed."""
+    return a.union(b).distinct()
+
+
+def label_missing(df: DataFrame, columns: Sequence[str], label: str = "N/A") -> DataFrame:
+    """Show each statistic as text, with ``label`` where it is missing."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(label)) for c in columns})
+
+
+def count_list_items(items: Column) -> Column:
+    """Number of items in an array; NULL counts as 0."""
+    return F.coalesce(F.size(items), F.lit(0))
+
+
+def span_length(start: Column, end: Column) -> Column:
+    """End year minus start year, NULL if either is unknown."""
+    return end - start

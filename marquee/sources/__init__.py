@@ -5,6 +5,7 @@ from marquee.sources.tables import (
     read_crawl_files,
     read_scrapes,
     read_title_edits,
+    read_titles_csv,
     table_path,
 )
 
@@ -13,5 +14,6 @@ __all__ = [
     "read_crawl_files",
     "read_scrapes",
     "read_title_edits",
+    "read_titles_csv",
     "table_path",
 ]

@@ -1,0 +1,71 @@
+"""Relational helpers on made-up rows, and the CSV reader on made-up files."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from marquee.operators import relational as Rel
+from marquee.sources import read_titles_csv
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_filters_and_updates(spark):
+    df = spark.createDataFrame(
+        [("a", "2013", ["Romance", "comedy"]), ("b", "", ["Drama"]), ("c", None, []), ("d", "N/A", ["Comedy"])],
+        "title string, y string, g array<string>",
+    )
+    assert [r.title for r in Rel.filter_present(df, "y").collect()] == ["a"]
+    assert [r.title for r in Rel.filter_numeric_above(df, "y", 2012).collect()] == ["a"]
+    assert [r.title for r in Rel.filter_contains_all(df, "g", ["romance", "Comedy"]).collect()] == ["a"]
+    assert sorted(r.title for r in Rel.filter_contains_any(df, "g", ["drama", "comedy"]).collect()) == ["a", "b", "d"]
+    up = Rel.update_where(df, "y", F.lit("x"), F.col("y") == "")
+    assert _rows(up.select("title", "y")) == [("a", "2013"), ("b", "x"), ("c", None), ("d", "N/A")]
+
+
+def test_key_joins_never_match_null(spark):
+    left = spark.createDataFrame([("a", "(1)"), ("b", None)], "title string, year_text string")
+    right = spark.createDataFrame([("a", "(1)", 5), ("b", None, 6)], "title string, year_text string, v int")
+    got = _rows(Rel.enrich(left, right))
+    assert got == [("a", "(1)", 5), ("b", None, None)]
+    inner = Rel.enrich_matching(left, right, F.col("v") > 0)
+    assert _rows(inner) == [("a", "(1)", 5)]
+    assert "Inner" in inner._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_top_k_union_and_labels(spark):
+    df = spark.createDataFrame(
+        [("a", "x", 3), ("b", "x", None), ("c", "x", 3), ("d", "x", 1)], "title string, year_text string, v int"
+    )
+    assert [r.title for r in Rel.top_k(df, F.col("v"), 3, ["title"]).collect()] == ["a", "c", "d"]
+    u = Rel.union_distinct(df.select("title"), df.select("title"))
+    assert u.count() == 4
+    lab = Rel.label_missing(df, ["v"]).select("v").collect()
+    assert sorted(r.v for r in lab) == ["1", "3", "3", "N/A"]
+    sizes = spark.createDataFrame([(["a", "b"],), (None,)], "a array<string>")
+    assert sorted(r.n for r in sizes.select(Rel.count_list_items(F.col("a")).alias("n")).collect()) == [0, 2]
+
+
+def test_csv_reader_keeps_values(spark):
+    folder = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp")
+    # Made-up file for the test: quoted commas, doubled quotes, a line break, empty fields.
+    body = (
+        "MOVIES,YEAR,GENRE,RATING,ONE-LINE,STARS,VOTES,RunTime,Gross\n"
+        '" Harbor, Lights ",(2010–2015),"\nDrama  ",8.0,"say ""hi""",,"1,200",90,\n'
+        'Paper Hearts,,Comedy,,"",Star: Ann Lee,,,$1.00\n'
+    )
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as f:
+        f.write(body)
+    rows = _rows(read_titles_csv(spark, folder))
+    assert rows == sorted(
+        [
+            (" Harbor, Lights ", "(2010–2015)", "\nDrama  ", "8.0", 'say "hi"', "", "1,200", "90", ""),
+            ("Paper Hearts", "", "Comedy", "", "", "Star: Ann Lee", "", "", "$1.00"),
+        ],
+        key=repr,
+    )

@@ -102,8 +102,12 @@ def write_tables(
     b = key_bucket(bucket_count(store.spark))
     entries = {PROFILE_TABLE: store.write_buckets(run_id, PROFILE_TABLE, prof, b, _base(current, PROFILE_TABLE), touched)}
     stored = store.read(PROFILE_TABLE, entries, touched)
+    # Every table holds the profile's keys, so it fills the same buckets.
+    present = store.buckets_of_run(entries[PROFILE_TABLE], run_id)
     for name, cols in TABLE_COLUMNS.items():
-        entries[name] = store.write_buckets(run_id, name, stored.select(*cols), b, _base(current, name), touched)
+        entries[name] = store.write_buckets(
+            run_id, name, stored.select(*cols), b, _base(current, name), touched, present
+        )
     return entries
 
 

@@ -97,6 +97,7 @@ class TableStore:
         bucket: Column,
         base: dict | None = None,
         replace: Iterable[int] | None = None,
+        present: Iterable[int] | None = None,
     ) -> dict:
         """Write ``df`` split into hash buckets; return the table's commit entry.
 
@@ -109,18 +110,28 @@ class TableStore:
         # One task per bucket writes it, so each bucket is a single file.
         bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
         bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-        try:
-            present = [r[0] for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()]
-        except Exception as exc:  # nothing was written: the update emptied no bucket
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-                raise
-            present = []
+        if present is None:
+            present = self.written_buckets(path)
         buckets = dict(base["buckets"]) if base else {}
         for b in replace or ():
             buckets.pop(str(b), None)
         buckets.update({str(b): f"{path}/_bucket={b}" for b in present})
         return {"schema": df.schema.json(), "buckets": buckets}
 
+    def written_buckets(self, path: str) -> list[int]:
+        """Buckets that a bucketed write at ``path`` produced (none if it wrote no rows)."""
+        try:
+            return [r[0] for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()]
+        except Exception as exc:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return []
+
+    @staticmethod
+    def buckets_of_run(entry: dict, run_id: str) -> list[int]:
+        """The buckets of an entry whose folders the given run wrote."""
+        return [int(b) for b, p in entry["buckets"].items() if f"/v={run_id}/" in p + "/"]
+
     def drop_buckets(self, entry: dict, emptied: Iterable[int]) -> dict:
         """The entry without the given buckets (all their rows were removed)."""
         gone = {str(b) for b in emptied}

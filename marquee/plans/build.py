@@ -92,7 +92,12 @@ def _base(current: dict | None, name: str):
 
 
 def write_tables(
-    store: TableStore, run_id: str, prof: DataFrame, current: dict | None = None, touched: list[int] | None = None
+    store: TableStore,
+    run_id: str,
+    prof: DataFrame,
+    current: dict | None = None,
+    touched: list[int] | None = None,
+    present: list[int] | None = None,
 ) -> dict:
     """Write a profile and its seven per-title projections.
 
@@ -100,7 +105,11 @@ def write_tables(
     are rewritten; other buckets keep their committed folders.
     """
     b = key_bucket(bucket_count(store.spark))
-    entries = {PROFILE_TABLE: store.write_buckets(run_id, PROFILE_TABLE, prof, b, _base(current, PROFILE_TABLE), touched)}
+    entries = {
+        PROFILE_TABLE: store.write_buckets(
+            run_id, PROFILE_TABLE, prof, b, _base(current, PROFILE_TABLE), touched, present
+        )
+    }
     stored = store.read(PROFILE_TABLE, entries, touched)
     # Every table holds the profile's keys, so it fills the same buckets.
     present = store.buckets_of_run(entries[PROFILE_TABLE], run_id)
@@ -118,7 +127,9 @@ def write_catalog(
     b = key_bucket(bucket_count(store.spark))
     entries = {STATE_TABLE: store.write_buckets(run_id, STATE_TABLE, state, b, _base(current, STATE_TABLE), touched)}
     prof = finalize(store.read(STATE_TABLE, entries, touched))
-    entries.update(write_tables(store, run_id, prof, current, touched))
+    # The profile has one row per state row, so it fills the state's buckets.
+    present = store.buckets_of_run(entries[STATE_TABLE], run_id)
+    entries.update(write_tables(store, run_id, prof, current, touched, present))
     return entries
 
 

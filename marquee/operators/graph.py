@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import materialize
+from marquee.session import Scratch, materialize
 
 CHECKPOINT_EVERY = 5
 
@@ -27,26 +27,47 @@ def _next(df: DataFrame, i: int) -> DataFrame:
     return df.cache()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 500) -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation).
+def _smallest(links: DataFrame) -> DataFrame:
+    """Per upper end of a link its smallest lower end, and how many it has."""
+    return links.groupBy(F.col("hi").alias("at")).agg(F.min("lo").alias("least"), F.count("lo").alias("n"))
 
-    Each round a node takes the smallest label among itself and its
-    neighbours; it stops when no label changes.  Returns ``(node, component)``.
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component.
+
+    Links point from their larger end to their smaller one.  Each round first
+    moves every lower end to that node's own smallest neighbour, then ties all
+    neighbours of a node to the smallest of them, until each node has one link
+    and it leads to a node without any.  Paths shorten by half or more in a
+    round, so long chains take few rounds; there is no limit on their number.
+    Edges may be given in one direction or both.  Returns ``(node, component)``.
     """
-    edges = materialize(edges)
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for i in range(1, max_rounds + 1):
-        offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+    scratch = Scratch(nodes.sparkSession)
+    links = scratch.table(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+    )
+    while True:
+        # Stored before the join, so that the join can split the many links of one node.
+        least = scratch.table(_smallest(links))
+        jumped = scratch.table(
+            links.join(least, F.col("lo") == F.col("at"), "left").select("hi", "lo", F.col("least").alias("next"))
         )
-        new = _next(labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")), i)
-        old = labels.withColumnRenamed("label", "_old")
-        changed = new.join(old, "node").filter(F.col("label") < F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+        if least.filter("n > 1").isEmpty() and jumped.filter("next is not null").isEmpty():
             break
-    return labels.withColumnRenamed("label", "component")
+        large = scratch.table(jumped.select("hi", F.coalesce("next", "lo").alias("lo")).distinct())
+        tied = large.join(scratch.table(_smallest(large)), F.col("hi") == F.col("at")).select(
+            F.explode(F.array("hi", "lo")).alias("hi"), F.col("least").alias("lo")
+        )
+        links = scratch.table(tied.filter(F.col("hi") != F.col("lo")).distinct())
+    labels = materialize(
+        nodes.join(links, F.col("node") == F.col("hi"), "left").select(
+            "node", F.coalesce("lo", "node").alias("component")
+        )
+    )
+    scratch.remove()
+    return labels
 
 
 def pagerank(

@@ -60,3 +60,28 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Intermediate tables of one job, in a new folder under the shared checkpoint folder.
+
+    A stored table cuts the lineage as a checkpoint does and, unlike one,
+    reports its true size to later plans.  ``remove`` deletes the folder, which
+    this object made itself, once no later step reads from it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = _join(checkpoint_root(spark), f"scratch-{new_run_id()}")
+        self._count = 0
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and continue from the written copy."""
+        self._count += 1
+        path = _join(self.path, f"t{self._count:04d}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

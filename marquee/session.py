@@ -51,28 +51,22 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    Used where several consumers share one expensive result: the result is
-    computed once, later plans start from files, and a lost executor
-    recomputes nothing before this point.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class Scratch:
     """Intermediate tables of one job, in a new folder under the shared checkpoint folder.
 
-    A stored table cuts the lineage as a checkpoint does and, unlike one,
-    reports its true size to later plans.  ``remove`` deletes the folder, which
-    this object made itself, once no later step reads from it.
+    A stored table cuts the lineage as ``DataFrame.checkpoint`` does, but its
+    rows are computed once instead of twice, and it tells later plans its true
+    size.  ``remove`` deletes the folder, which this object made itself, once
+    no later step reads from it; what is left goes when the session ends.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.path = _join(checkpoint_root(spark), f"scratch-{new_run_id()}")
+        self._folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files.mkdirs(self._folder)
+        self._files.deleteOnExit(self._folder)
         self._count = 0
 
     def table(self, df: DataFrame) -> DataFrame:
@@ -83,5 +77,14 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        self._files.delete(self._folder, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where several consumers share one expensive result: the result is
+    computed once, later plans start from files, and a lost executor
+    recomputes nothing before this point.
+    """
+    return Scratch(df.sparkSession).table(df)

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.inner_product import top_products
+from marquee.llm.mixing import plan_mixture
+from marquee.llm.near_vectors import near_vectors
 from marquee.llm.packing import pack
+from marquee.llm.private_data import replace_private
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.tokens import tokenizer_path
+from marquee.llm.toxicity import score_toxicity, train
 from marquee.session import checkpoint_root, new_run_id
 from marquee.sources.tables import table_path
 
@@ -16,6 +21,15 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
+def read_labels(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "labels"))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key of surrogates, from ``marquee.surrogate.key``; without one, surrogates can be recomputed by anyone."""
+    return spark.conf.get("marquee.surrogate.key", "no key set").encode()
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens: a row per piece, its place and a checksum of its ids."""
     pieces = pack(read_documents(spark, root), tokenizer_path())
@@ -31,3 +45,34 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates: ``doc_id``, ``text``, ``n_replaced``."""
+    return replace_private(read_documents(spark, root).select("doc_id", "text"), surrogate_key(spark))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents for toxicity with a network that never saw the labels of the held-out fifth."""
+    docs = read_documents(spark, root).select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    scored = score_toxicity(docs, train(docs, read_labels(spark, root).filter(~held_out)))
+    predicted = (F.col("toxicity") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"), "toxic")
+
+
+def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding")
+    return top_products(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.9 or more, over all vectors."""
+    return near_vectors(spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mixture of all sources takes."""
+    plan = plan_mixture(read_documents(spark, root))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

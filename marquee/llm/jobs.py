@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.chunks import remove_repeated_passages
 from marquee.llm.inner_product import top_products
 from marquee.llm.mixing import plan_mixture
 from marquee.llm.near_vectors import near_vectors
 from marquee.llm.packing import pack
 from marquee.llm.private_data import replace_private
+from marquee.llm.repeated_strings import remove_repeated
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.tokens import tokenizer_path
 from marquee.llm.toxicity import score_toxicity, train
@@ -76,3 +78,21 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mixture of all sources takes."""
     plan = plan_mixture(read_documents(spark, root))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Remove all bytes in strings of 400 bytes that stand elsewhere too: counts and a digest for each document."""
+    cleaned = remove_repeated(read_documents(spark, root))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["last"] - run["first"] + 1)
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without passages that an earlier document holds."""
+    return remove_repeated_passages(read_documents(spark, root))

@@ -12,6 +12,7 @@ from marquee.llm.near_vectors import near_vectors
 from marquee.llm.packing import pack
 from marquee.llm.private_data import replace_private
 from marquee.llm.repeated_strings import remove_repeated
+from marquee.llm.shingle_join import near_documents
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.tokens import tokenizer_path
 from marquee.llm.toxicity import score_toxicity, train
@@ -96,3 +97,8 @@ def without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents without passages that an earlier document holds."""
     return remove_repeated_passages(read_documents(spark, root))
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return near_documents(read_documents(spark, root), words=4, percent=85)

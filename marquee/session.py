@@ -8,6 +8,7 @@ the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import gc
 import time
 import uuid
 
@@ -76,6 +77,11 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release(self) -> None:
+        """Free the disk that finished steps' shuffles hold; Spark deletes them once their plans are garbage."""
+        gc.collect()
+        self.spark._jvm.System.gc()
+
     def remove(self) -> None:
         self._files.delete(self._folder, True)
 

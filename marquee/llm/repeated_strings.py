@@ -159,6 +159,7 @@ def repeated_spans(docs: DataFrame, length: int, scratch: Scratch, most: int = M
     anchors = cuts.groupBy("anchor").agg(F.count("n").alias("total"), F.min("digest").alias("a"), F.max("digest").alias("b"))
     anchors = scratch.table(anchors.filter("total > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")))
     cuts = scratch.table(cuts.join(anchors, "anchor"))
+    scratch.release()
     place = F.min(F.struct("doc_id", "mark", "start")).alias("at")
     distinct = cuts.filter("differ").groupBy("anchor", "digest").agg(F.count("n").alias("weight"), F.max("n").alias("n"), place)
     wanted = distinct.groupBy(F.col("at.doc_id").alias("id"), F.col("at.mark").alias("its")).agg(
@@ -167,6 +168,7 @@ def repeated_spans(docs: DataFrame, length: int, scratch: Scratch, most: int = M
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("its"))
     data = docs.join(wanted, same).select("text", "wanted")
     data = scratch.table(data.mapInArrow(extract, "anchor long, digest long, weight long, n int, data binary"))
+    scratch.release()
     crowded = scratch.table(data.groupBy("anchor").count().filter(F.col("count") > most).select("anchor"))
     small = data.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     found = small.mapInArrow(index, f"anchor long, digest long, runs {RUNS}")
@@ -179,7 +181,9 @@ def repeated_spans(docs: DataFrame, length: int, scratch: Scratch, most: int = M
     partly = cuts.filter("differ").join(found, ["anchor", "digest"]).select("doc_id", "mark", "start", "runs")
     moved = F.transform("runs", lambda run: F.struct((run["first"] + F.col("start")).alias("first"), (run["last"] + F.col("start")).alias("last")))
     every = whole.unionByName(partly).select("doc_id", "mark", moved.alias("runs"))
-    return every.groupBy("doc_id", "mark").agg(F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"))
+    spans = scratch.table(every.groupBy("doc_id", "mark").agg(F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs")))
+    scratch.release()
+    return spans
 
 
 def remove_repeated(docs: DataFrame, length: int = 400, most: int = MOST_TOGETHER) -> DataFrame:

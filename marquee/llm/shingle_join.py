@@ -136,14 +136,20 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
                             break
             yield pa.RecordBatch.from_pylist(links, pa.schema([("src", pa.int64()), ("dst", pa.int64())]))
 
-    queries, members = scratch.table(queries), scratch.table(members)
+    own = Scratch(docs.sparkSession)
+    queries, members = own.table(queries), own.table(members)
     asked = queries.select(F.col("query").alias("id")).union(members.select("member")).distinct()
-    found = scratch.table(docs.join(asked, F.col("doc_id") == F.col("id")).select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary"))
+    found = own.table(docs.join(asked, F.col("doc_id") == F.col("id")).select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary"))
     parts = members.join(found, F.col("member") == F.col("doc_id")).groupBy("group", "part")
     parts = parts.agg(F.collect_list(F.struct("member", "shingles")).alias("own"))
     parts = parts.mapInArrow(unite, "group long, part int, own array<struct<member:long,shingles:binary>>, union binary")
     sent = queries.join(found, F.col("query") == F.col("doc_id")).select("query", "group", "shingles")
-    return scratch.table(sent.join(parts, "group").select("query", "shingles", "own", "union").mapInArrow(compare, "src long, dst long"))
+    own.release()
+    links = sent.join(parts, "group").select("query", "shingles", "own", "union")
+    links = scratch.table(links.mapInArrow(compare, "src long, dst long"))
+    own.remove()
+    own.release()
+    return links
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -186,8 +192,13 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = connected_components(kinds.select(F.col("id").alias("node")), links)
     sizes = scratch.table(groups.groupBy("component").agg(F.count("node").alias("size")))
     grouped = scratch.table(groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "size"))
-    rows = kinds.select("id", "n", "rare").join(grouped, "id").select("id", "n", "group", "size", F.explode("rare").alias("token"))
-    rows = scratch.table(rows)
+    # Most rare shingles stand in one group only and can't lead to another.
+    tokens = kinds.select("id", F.explode("rare").alias("token"))
+    apart = tokens.join(grouped, "id").groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b"))
+    apart = scratch.table(apart.filter("a != b").select("token"))
+    rows = scratch.table(tokens.join(apart, "token"))
+    scratch.release()
+    rows = scratch.table(rows.join(kinds.select("id", "n"), "id").join(grouped, "id"))
     matrix = rows.groupBy("token", "group", "size").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     matrix = matrix.select(F.col("token").alias("its"), F.col("group").alias("other"), F.col("size").alias("others"), "least", "most")
     # The smaller group asks the larger one.

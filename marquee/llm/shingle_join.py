@@ -40,6 +40,17 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def _shorten(own: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted hashes: enough to compare two sets, and a quarter less to send."""
+    return own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _restore(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many sets hold the shingles of each of ``CELLS`` cells, over all texts.
 
@@ -109,13 +120,13 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = [own.tobytes() for own in shingle_sets(batch.column("text"), words)]
+            found = [_shorten(own) for own in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unions = [
-                b"" if len(own) == 1 else np.unique(np.frombuffer(b"".join(one["shingles"] for one in own), np.uint64)).tobytes()
+                b"" if len(own) == 1 else _shorten(np.unique(_restore(b"".join(one["shingles"] for one in own))))
                 for own in batch.column("own").to_pylist()
             ]
             yield batch.append_column("union", pa.array(unions, pa.binary()))
@@ -124,11 +135,11 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
         for batch in batches:
             links = []
             for query, shingles, own, union in zip(*(batch.column(name).to_pylist() for name in ("query", "shingles", "own", "union"))):
-                asked = np.frombuffer(shingles, np.uint64)
-                if union and 100 * _common(asked, np.frombuffer(union, np.uint64)) < percent * len(asked):
+                asked = _restore(shingles)
+                if union and 100 * _common(asked, _restore(union)) < percent * len(asked):
                     continue
                 for one in own:
-                    other = np.frombuffer(one["shingles"], np.uint64)
+                    other = _restore(one["shingles"])
                     if 100 * min(len(asked), len(other)) >= percent * max(len(asked), len(other)):
                         common = _common(asked, other)
                         if 100 * common >= percent * (len(asked) + len(other) - common):
@@ -175,12 +186,14 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ``doc_id`` count as one document with all their links.  Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of its group).
     """
-    scratch = Scratch(docs.sparkSession)
+    scratch, early, rare = (Scratch(docs.sparkSession) for _ in range(3))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = scratch.table(describe(docs, words, percent))
+    described = early.table(describe(docs, words, percent))
     usable = described.filter("n > 0 and doc_id is not null")
     first = F.min_by(F.struct("keys", "rare"), "doc_id").alias("own")
-    kinds = scratch.table(usable.groupBy("digest", "n").agg(F.min("doc_id").alias("id"), first).select("digest", "n", "id", "own.*"))
+    full = rare.table(usable.groupBy("digest", "n").agg(F.min("doc_id").alias("id"), first).select("digest", "n", "id", "own.*"))
+    described, kinds = scratch.table(described.select("doc_id", "n", "digest")), scratch.table(full.drop("rare"))
+    early.remove()
 
     keyed = kinds.select("id", "n", F.posexplode("keys").alias("pass", "key"))
     leaders = scratch.table(keyed.groupBy("pass", "key").agg(F.min("id").alias("group"), F.count("id").alias("size")).filter("size > 1"))
@@ -193,10 +206,11 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sizes = scratch.table(groups.groupBy("component").agg(F.count("node").alias("size")))
     grouped = scratch.table(groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "size"))
     # Most rare shingles stand in one group only and can't lead to another.
-    tokens = kinds.select("id", F.explode("rare").alias("token"))
+    tokens = full.select("id", F.explode("rare").alias("token"))
     apart = tokens.join(grouped, "id").groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b"))
     apart = scratch.table(apart.filter("a != b").select("token"))
     rows = scratch.table(tokens.join(apart, "token"))
+    rare.remove()
     scratch.release()
     rows = scratch.table(rows.join(kinds.select("id", "n"), "id").join(grouped, "id"))
     matrix = rows.groupBy("token", "group", "size").agg(F.min("n").alias("least"), F.max("n").alias("most"))
@@ -206,6 +220,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     fits = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
     queries = rows.join(matrix, (F.col("token") == F.col("its")) & ahead & fits).select(F.col("id").alias("query"), F.col("other").alias("group"))
     queries = scratch.table(queries.distinct())
+    scratch.release()
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / MOST_MEMBERS)).cast("int").alias("part")
     members = grouped.join(queries.select("group").distinct(), "group").select("group", part, F.col("id").alias("member"))
     more = open_groups(docs, queries, members, words, percent, scratch)

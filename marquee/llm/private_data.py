@@ -30,7 +30,7 @@ PATTERNS = {
     "name": rf"(?<=\b(?:{'|'.join(TITLES)})\.? )(?:{NAME}|\p{{Lu}}\.)(?: (?:{NAME}|\p{{Lu}}\.))*",
 }
 # What every text with an entity holds.
-HINT = rf"[@\d]|(?:{'|'.join(TITLES)})\.? \p{{Lu}}|(?i:token|key|secret|password)"
+HINT = rf"[@\d]|[=:]\s*[\"']|(?=[{''.join(sorted({title[0] for title in TITLES}))}])(?:{'|'.join(TITLES)})\.? \p{{Lu}}"
 FOUND = "kind string, value string, gender string"
 
 

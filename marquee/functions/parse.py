@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.schema import MONEY_TYPE, RATING_TYPE
+from marquee.schema import MONEY_TYPE, SCRAPED_RATING_TYPE
 
 # A decimal number written plainly: digits, optionally a point and more digits.
-DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
 LEADING_NUMBER = r"^[0-9]+(\.[0-9]+)?"
 LEADING_DIGITS = r"^[0-9]+"
 
@@ -17,8 +17,8 @@ def is_decimal_text(c: Column) -> Column:
 
 
 def rating_value(c: Column) -> Column:
-    """The rating as decimal(4,1), or NULL when the text is blank, 'N/A' or not a number."""
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(RATING_TYPE))
+    """The rating with all its decimals, or NULL when the text is blank, 'N/A' or not a number."""
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(SCRAPED_RATING_TYPE))
 
 
 def vote_count(c: Column) -> Column:
@@ -43,3 +43,8 @@ def gross_amount(c: Column) -> Column:
 def format_money(c: Column) -> Column:
     """'$' followed by the amount with two decimals and no thousands separators."""
     return F.concat(F.lit("$"), c.cast("string"))
+
+
+def utc_day(c: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

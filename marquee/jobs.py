@@ -23,6 +23,7 @@ from marquee.plans import similarity as Sim
 from marquee.session import checkpoint_root, materialize, new_run_id, store_dir
 from marquee.streaming import scrapes as S
 from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits
+from marquee.sources.tables import table_path
 from marquee.sources.crawl_csv import ingest_crawl_files as parse_crawl_files
 from marquee.sources.store import TableStore
 
@@ -373,7 +374,13 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _scrape_feed(spark: SparkSession, root: str) -> DataFrame:
-    return S.scrape_stream(spark, root, file_glob="title_scrapes.parquet")
+    """The scrape table as a stream, be it one file or a folder of part files."""
+    path = table_path(root, "title_scrapes")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(target).isDirectory():
+        return S.scrape_stream(spark, path)
+    return S.scrape_stream(spark, root, file_glob=target.getName())
 
 
 def stream_dedupe_scrapes(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions import is_decimal_text, rating_value, vote_count
+from marquee.functions.parse import utc_day
 from marquee.operators.grouping import array_pairs, cross_pairs, top_n_per_group
 from marquee.plans.catalog import CLEAN_ROWS_SQL, PROFILE_CTE_SQL, SQL_WS, clean_key
 from marquee.schema import KEY
@@ -209,7 +210,7 @@ def sample_titles_by_status(airing: DataFrame, fraction: float = 0.01, seed: int
 def approx_distinct_keys_per_day(scrapes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day of scraping, estimated distinct keys and the exact distinct scrape ids."""
     rows = clean_key(scrapes).select(
-        F.to_date(F.col("scraped_at")).alias("day"), "scrape_id", _key_struct().alias("_k")
+        utc_day(F.col("scraped_at")).alias("day"), "scrape_id", _key_struct().alias("_k")
     )
     return rows.groupBy("day").agg(
         F.approx_count_distinct("_k", rsd).cast("long").alias("keys"),
@@ -240,8 +241,8 @@ def title_name_collisions(clean: DataFrame) -> DataFrame:
     return out.withColumn("works", F.size("year_texts")).filter(F.col("works") >= 2)
 
 
-_SUFFIXED = r"^[0-9]+(\.[0-9]+)?\p{L}+$"
-_PLAIN = r"^[0-9]+(\.[0-9]+)?$"
+_SUFFIXED = r"^[0-9]+(\.[0-9]+)?\p{L}+\z"
+_PLAIN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def gross_form(gross: Column) -> Column:

@@ -106,7 +106,7 @@ def key_state(scrapes: DataFrame, parts: Iterable[str] = ALL_PARTS) -> DataFrame
         # Without scalar measures a key only needs to be present, so the scrape
         # id is dropped and map-side aggregation collapses its rows early.
         (F.col("scrape_id") if scalars else _lit_null("long")).alias("sid"),
-        (rating_value(F.col("rating")) if "ratings" in parts else _lit_null("decimal(4,1)")).alias("r"),
+        (rating_value(F.col("rating")) if "ratings" in parts else _lit_null("decimal(18,6)")).alias("r"),
         (vote_count(F.col("votes")) if "votes" in parts else _lit_null("long")).alias("v"),
         (gross_amount(F.col("gross")) if "gross" in parts else _lit_null("decimal(18,2)")).alias("g"),
     )
@@ -153,7 +153,7 @@ def _tag(kind: str, names: Column) -> Column:
             F.lit(kind).alias("kind"),
             x.alias("item"),
             _lit_null("long").alias("sid"),
-            _lit_null("decimal(4,1)").alias("r"),
+            _lit_null("decimal(18,6)").alias("r"),
             _lit_null("long").alias("v"),
             _lit_null("decimal(18,2)").alias("g"),
         ),
@@ -189,7 +189,7 @@ def merge_states(*states: DataFrame) -> DataFrame:
 
 
 def _avg_rating(total: Column, n: Column) -> Column:
-    return F.when(n > 0, F.round(total / n, 1)).cast(RATING_TYPE)
+    return F.when(n > 0, F.round(total / n, 1)).try_cast(RATING_TYPE)
 
 
 def with_airing(df: DataFrame) -> DataFrame:
@@ -209,8 +209,8 @@ def finalize(state: DataFrame) -> DataFrame:
     out = with_airing(state)
     exprs = {}
     if "r_max" in cols:
-        exprs["max_rating"] = F.col("r_max").cast(RATING_TYPE)
-        exprs["min_rating"] = F.col("r_min").cast(RATING_TYPE)
+        exprs["max_rating"] = F.col("r_max").try_cast(RATING_TYPE)
+        exprs["min_rating"] = F.col("r_min").try_cast(RATING_TYPE)
         exprs["avg_rating"] = _avg_rating(F.col("r_sum"), F.col("r_n"))
     if "votes_sum" in cols:
         exprs["total_votes"] = F.col("votes_sum")

@@ -30,7 +30,7 @@ from marquee.plans.catalog import (
     key_state,
     merge_states,
 )
-from marquee.schema import KEY, PROFILE_COLUMNS, TOTAL_MONEY_TYPE
+from marquee.schema import KEY, PROFILE_COLUMNS, RATING_TYPE, TOTAL_MONEY_TYPE
 from marquee.session import materialize
 
 EDIT_FIELDS = ("genre", "rating", "stars", "votes", "gross")
@@ -97,7 +97,7 @@ def apply_title_edits(prof: DataFrame, edits: DataFrame) -> DataFrame:
     def sorted_set(c: Column) -> Column:
         return F.array_sort(F.array_distinct(c))
 
-    rating = rating_value(v("rating"))
+    rating = rating_value(v("rating")).try_cast(RATING_TYPE)
     gross = gross_amount(v("gross")).cast(TOTAL_MONEY_TYPE)
     replaced = {
         "genres": F.when(ov("genre"), sorted_set(split_items(v("genre")))).otherwise(F.col("genres")),

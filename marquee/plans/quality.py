@@ -23,7 +23,7 @@ def scrape_flags(scrapes_once: DataFrame) -> DataFrame:
     are removed.  ``value`` holds the offending raw text.
     """
     title, rating, votes, gross = (F.col(c) for c in ("title", "rating", "votes", "gross"))
-    rating_ok = rating.rlike(r"^[0-9]+(\.[0-9]+)?$") & (rating.try_cast("double") <= 10)
+    rating_ok = rating.rlike(r"^[0-9]+(\.[0-9]+)?\z") & (rating.try_cast("double") <= 10)
     checks = [
         ("missing_title", title.isNull() | title.rlike(_BLANK), title),
         ("bad_rating", _present(rating) & ~F.coalesce(rating_ok, F.lit(False)), rating),

@@ -72,6 +72,8 @@ SINGLE = "Single Series/Movie"
 UNKNOWN = "Unknown"
 
 RATING_TYPE = T.DecimalType(4, 1)
+# A single rating as scraped; statistics are rounded to RATING_TYPE only at the end.
+SCRAPED_RATING_TYPE = T.DecimalType(18, 6)
 MONEY_TYPE = T.DecimalType(18, 2)
 TOTAL_MONEY_TYPE = T.DecimalType(28, 2)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import is_decimal_text, vote_count
+from marquee.functions.parse import utc_day
 from marquee.operators.grouping import top_n_per_group
 from marquee.plans.build import fold_delta, stored_profile
 from marquee.plans.catalog import ALL_PARTS, KEY, clean_key, key_state
@@ -164,7 +165,7 @@ def hot_titles_daily(stream: DataFrame, store: TableStore, checkpoint: str, avai
         clean_key(on_time)
         .groupBy(F.window("scraped_at", "1 day"), *KEY)
         .agg(F.count(F.lit(1)).alias("scrapes"))
-        .select(F.to_date(F.col("window.start")).alias("day"), *KEY, "scrapes")
+        .select(utc_day(F.col("window.start")).alias("day"), *KEY, "scrapes")
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:

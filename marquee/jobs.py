@@ -3,7 +3,7 @@
 Every function takes ``(spark, root)``, where ``root`` is a folder holding the
 raw Parquet tables (``title_scrapes.parquet`` and friends).  Jobs that store
 results write them under the session's shared store folder (see
-``marquee.session``).  Nothing is collected to the driver.
+``marquee.session``).  Only small summaries are collected to the driver.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ DIMS, FILTERS, WIDTHS = 16, 16, (1, 2, 3)
 PAD = max(WIDTHS) - 1
 MOST_TRAINING = 5_000
 LEAST_TEXTS = 3
+# Words scored at a time, so that long texts need little memory.
+PIECE = 1 << 16
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,15 +125,21 @@ class TextNet:
 
     def _score(self, ids: np.ndarray, starts: np.ndarray, tables: dict) -> np.ndarray:
         ends = np.append(starts[1:], len(ids))
-        pads = (ends[:, None] - 1 - np.arange(PAD)).ravel()
-        hidden = []
-        for w in WIDTHS:
-            answers = tables[w, 0][ids]
-            for k in range(1, w):
-                answers[:-k] += tables[w, k][ids[k:]]
-            answers[pads] = 0
-            hidden.append(np.maximum.reduceat(answers, starts, axis=0) if len(starts) else answers)
-        total = np.maximum(np.hstack(hidden), 0) @ self.p["top"] + self.p["bias"][0]
+        padding = np.zeros(len(ids), bool)
+        padding[(ends[:, None] - 1 - np.arange(PAD)).ravel()] = True
+        hidden = np.zeros((len(starts), len(WIDTHS), FILTERS), np.float32)
+        for low in range(0, len(ids), PIECE):
+            high = min(low + PIECE, len(ids))
+            first, last = np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high)
+            cuts = np.maximum(starts[first:last] - low, 0)
+            for i, w in enumerate(WIDTHS):
+                answers = tables[w, 0][ids[low:high]]
+                for k in range(1, w):
+                    later = tables[w, k][ids[low + k : high + k]]
+                    answers[: len(later)] += later
+                answers[padding[low:high]] = 0
+                hidden[first:last, i] = np.maximum(hidden[first:last, i], np.maximum.reduceat(answers, cuts, axis=0))
+        total = hidden.reshape(len(starts), -1) @ self.p["top"] + self.p["bias"][0]
         return 1 / (1 + np.exp(-total.astype(np.float64)))
 
 

@@ -19,18 +19,19 @@ from marquee.plans.catalog import (
     ALL_PARTS,
     KEY,
     TABLE_COLUMNS,
-    clean_key,
     finalize,
     key_state,
     merge_states,
 )
+from marquee.plans.edits import apply_title_edits, normalized_edits
 from marquee.session import materialize
-from marquee.sources.store import TableStore
+from marquee.sources.store import TableStore, bucket_count, touched_buckets
 
 STATE_TABLE = "key_state"
 PROFILE_TABLE = "title_profile"
 SEEN_TABLE = "seen_scrapes"
 BATCHES_TABLE = "applied_batches"
+EDITS_TABLE = "applied_edits"
 CATALOG_TABLES = list(TABLE_COLUMNS)
 REPORT_NAMES = [
     "longest_concluded",
@@ -61,76 +62,46 @@ def publish_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-BUCKETS_CONF = "marquee.store.buckets"
-
-
-def bucket_count(spark: SparkSession) -> int:
-    """Hash buckets per stored table: ``marquee.store.buckets``, else the cluster's parallelism.
-
-    More buckets make each update rewrite less; the count must stay fixed for
-    the life of a store, so set it explicitly on a cluster whose size changes.
-    """
-    configured = spark.conf.get(BUCKETS_CONF, None)
-    return int(configured) if configured else max(8, spark.sparkContext.defaultParallelism)
-
-
-def key_bucket(n: int):
-    return F.pmod(F.xxhash64(F.col("title"), F.col("year_text")), F.lit(n)).cast("int")
-
-
-def id_bucket(n: int):
-    return F.pmod(F.xxhash64(F.col("scrape_id")), F.lit(n)).cast("int")
-
-
-def touched_buckets(df: DataFrame, bucket) -> list[int]:
-    """The buckets that rows of ``df`` fall in (at most the bucket count, collected)."""
-    return sorted(r[0] for r in df.select(bucket.alias("b")).distinct().collect())
-
-
-def _base(current: dict | None, name: str):
-    return current.get(name) if current else None
-
-
 def write_tables(
     store: TableStore,
     run_id: str,
-    prof: DataFrame,
+    state: DataFrame,
+    count: int,
+    edits: DataFrame | None = None,
     current: dict | None = None,
-    touched: list[int] | None = None,
-    present: list[int] | None = None,
+    touched: Iterable[int] = (),
 ) -> dict:
-    """Write a profile and its seven per-title projections.
+    """Write the profile of a stored key state, with curation edits applied, and its seven per-title projections.
 
-    With ``touched``, ``prof`` holds every key of those buckets and only they
+    With ``touched``, ``state`` holds every key of those buckets and only they
     are rewritten; other buckets keep their committed folders.
     """
-    b = key_bucket(bucket_count(store.spark))
-    entries = {
-        PROFILE_TABLE: store.write_buckets(
-            run_id, PROFILE_TABLE, prof, b, _base(current, PROFILE_TABLE), touched, present
-        )
-    }
-    stored = store.read(PROFILE_TABLE, entries, touched)
-    # Every table holds the profile's keys, so it fills the same buckets.
-    present = store.buckets_of_run(entries[PROFILE_TABLE], run_id)
+    current = current or {}
+
+    def put(name: str, df: DataFrame) -> dict:
+        return store.write_buckets(run_id, name, df, KEY, count, current.get(name), touched, gathered=True)
+
+    prof = finalize(state)
+    if edits is not None:
+        prof = apply_title_edits(prof, edits)
+    entries = {PROFILE_TABLE: put(PROFILE_TABLE, prof)}
+    stored = store.read(PROFILE_TABLE, entries, touched or None)
     for name, cols in TABLE_COLUMNS.items():
-        entries[name] = store.write_buckets(
-            run_id, name, stored.select(*cols), b, _base(current, name), touched, present
-        )
+        entries[name] = put(name, stored.select(*cols))
     return entries
 
 
 def write_catalog(
-    store: TableStore, run_id: str, state: DataFrame, current: dict | None = None, touched: list[int] | None = None
+    store: TableStore, run_id: str, state: DataFrame, current: dict | None = None, touched: Iterable[int] = ()
 ) -> dict:
-    """Write a key state, then the profile and seven tables derived from the stored state."""
-    b = key_bucket(bucket_count(store.spark))
-    entries = {STATE_TABLE: store.write_buckets(run_id, STATE_TABLE, state, b, _base(current, STATE_TABLE), touched)}
-    prof = finalize(store.read(STATE_TABLE, entries, touched))
-    # The profile has one row per state row, so it fills the state's buckets.
-    present = store.buckets_of_run(entries[STATE_TABLE], run_id)
-    entries.update(write_tables(store, run_id, prof, current, touched, present))
-    return entries
+    """Write a key state, then the profile and seven tables derived from the stored state and the stored edits."""
+    current = current or {}
+    base = current.get(STATE_TABLE)
+    count = base["count"] if base else bucket_count(store.spark)
+    entries = {STATE_TABLE: store.write_buckets(run_id, STATE_TABLE, state, KEY, count, base, touched)}
+    edits = store.read(EDITS_TABLE, current) if EDITS_TABLE in current else None
+    stored = store.read(STATE_TABLE, entries, touched or None)
+    return entries | write_tables(store, run_id, stored, count, edits, current, touched)
 
 
 def fold_into_state(old_state: DataFrame, delta: DataFrame) -> DataFrame:
@@ -142,27 +113,26 @@ def fold_into_state(old_state: DataFrame, delta: DataFrame) -> DataFrame:
     return untouched.unionByName(merge_states(touched_old, delta))
 
 
-def fold_delta(store: TableStore, run_id: str, delta: DataFrame, current: dict) -> dict:
-    """Merge a delta state into the stored catalog, rewriting only the buckets it touches."""
+def fold_rows(store: TableStore, run_id: str, rows: DataFrame, current: dict) -> dict:
+    """Merge scraped rows into the stored catalog; return the entries of the tables it changes.
+
+    Rows whose scrape ids were counted before, by a batch run or a stream, are
+    left out.  Only the buckets holding keys of the other rows are rewritten;
+    the record of counted ids only grows by the new ones.
+    """
+    rows = materialize(rows)
+    if SEEN_TABLE in current:
+        rows = materialize(rows.join(store.read(SEEN_TABLE, current), "scrape_id", "left_anti"))
+    entries = {SEEN_TABLE: store.append(run_id, SEEN_TABLE, rows.select("scrape_id").distinct(), current.get(SEEN_TABLE))}
+    delta = key_state(rows, ALL_PARTS)
     if STATE_TABLE not in current:
-        return write_catalog(store, run_id, delta)
+        return entries | write_catalog(store, run_id, delta, current)
     delta = materialize(delta)
-    touched = touched_buckets(delta, key_bucket(bucket_count(store.spark)))
+    touched = touched_buckets(delta, KEY, current[STATE_TABLE]["count"])
+    if not touched:
+        return entries
     old = store.read(STATE_TABLE, current, touched)
-    return write_catalog(store, run_id, fold_into_state(old, delta), current, touched)
-
-
-def fold_seen(store: TableStore, run_id: str, rows: DataFrame, current: dict) -> tuple[DataFrame, dict]:
-    """Rows whose scrape ids were never counted, and the seen-id table's new entry."""
-    b = id_bucket(bucket_count(store.spark))
-    ids = rows.select("scrape_id").distinct()
-    if SEEN_TABLE not in current:
-        return rows, store.write_buckets(run_id, SEEN_TABLE, ids, b)
-    touched = touched_buckets(ids, b)
-    old = store.read(SEEN_TABLE, current, touched)
-    fresh = rows.join(old, "scrape_id", "left_anti")
-    part = old.unionByName(ids.join(old, "scrape_id", "left_anti"))
-    return fresh, store.write_buckets(run_id, SEEN_TABLE, part, b, current[SEEN_TABLE], touched)
+    return entries | write_catalog(store, run_id, fold_into_state(old, delta), current, touched)
 
 
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
@@ -185,14 +155,13 @@ def build_catalog(
     """Build and store the seven per-title tables, publish the six reports, return the profile.
 
     The source DataFrame is only read.  Running the build again writes new
-    versions with the same rows and commits them, replacing the old ones.
+    versions with the same rows and commits them, replacing the old ones and
+    the curation edits applied to them.
     """
     run_id = store.begin()
     entries = write_catalog(store, run_id, key_state(scrapes, ALL_PARTS))
-    entries[SEEN_TABLE] = store.write_buckets(
-        run_id, SEEN_TABLE, scrapes.select("scrape_id").distinct(), id_bucket(bucket_count(spark))
-    )
-    entries[BATCHES_TABLE] = store.write(run_id, BATCHES_TABLE, scrapes.select("batch_id").distinct())
+    entries[SEEN_TABLE] = store.append(run_id, SEEN_TABLE, scrapes.select("scrape_id").distinct())
+    entries[BATCHES_TABLE] = store.append(run_id, BATCHES_TABLE, scrapes.select("batch_id").distinct())
     store.commit(run_id, entries, keep=False)
     tables = {name: store.read(name, entries) for name in CATALOG_TABLES}
     publish_views(spark, {**tables, **reports(tables, director_names)})
@@ -205,7 +174,7 @@ def restart_catalog_build(spark: SparkSession, scrapes: DataFrame, store: TableS
     Leftover version folders of a stopped run are never named by a commit, so
     readers ignore them; the rerun writes complete new versions and commits.
     """
-    leftovers = store.uncommitted_versions(CATALOG_TABLES + [STATE_TABLE, PROFILE_TABLE, SEEN_TABLE, BATCHES_TABLE])
+    leftovers = store.uncommitted_versions(CATALOG_TABLES + [STATE_TABLE, PROFILE_TABLE, SEEN_TABLE, BATCHES_TABLE, EDITS_TABLE])
     return build_catalog(spark, scrapes, store), leftovers
 
 
@@ -229,36 +198,35 @@ def refresh_catalog(spark: SparkSession, scrapes: DataFrame, store: TableStore,
         return stored_profile(store)
 
     run_id = store.begin()
-    rows = materialize(scrapes.filter(F.col("batch_id").isin(new_ids)))
-    fresh, seen_entry = fold_seen(store, run_id, rows, current)
-    entries = fold_delta(store, run_id, key_state(fresh, ALL_PARTS), current)
-    entries[SEEN_TABLE] = seen_entry
+    entries = fold_rows(store, run_id, scrapes.filter(F.col("batch_id").isin(new_ids)), current)
     batches = spark.createDataFrame([(b,) for b in new_ids], "batch_id bigint")
-    if BATCHES_TABLE in current:
-        batches = store.read(BATCHES_TABLE, current).unionByName(batches)
-    entries[BATCHES_TABLE] = store.write(run_id, BATCHES_TABLE, batches)
-    store.commit(run_id, entries, keep=True)
+    entries[BATCHES_TABLE] = store.append(run_id, BATCHES_TABLE, batches, current.get(BATCHES_TABLE))
+    store.commit(run_id, entries)
     return stored_profile(store)
 
 
 def apply_edits_to_store(spark: SparkSession, store: TableStore, edits: DataFrame) -> DataFrame:
     """Apply curation edits to the committed catalog and publish the result in one commit.
 
-    Only the buckets holding edited keys are read and rewritten.  Overridden
-    keys get their new measures in all seven tables and deleted keys leave
-    all of them.  Overrides are absolute and deletes idempotent, so
-    reapplying the same edits leaves the same tables.  The key state used for
-    incremental refreshes keeps the scraped values; apply the edits again
-    after a refresh.
+    The edits are stored with the catalog, and every later rewrite of a bucket
+    applies them again, so a refresh keeps them.  Only the buckets holding
+    newly edited keys are read and rewritten.  Overridden keys get their new
+    measures in all seven tables and deleted keys leave all of them.  Edits
+    already stored are skipped, so reapplying them leaves the same tables.
     """
-    from marquee.plans.edits import apply_title_edits, normalized_edits
-
     current = store.current()
-    touched = touched_buckets(normalized_edits(edits), key_bucket(bucket_count(spark)))
-    part = store.read(PROFILE_TABLE, current, touched)
     run_id = store.begin()
-    entries = write_tables(store, run_id, apply_title_edits(part, edits), current, touched)
-    store.commit(run_id, entries, keep=True)
+    if EDITS_TABLE in current:
+        edits = edits.join(store.read(EDITS_TABLE, current).select("edit_id"), "edit_id", "left_anti").select(*edits.columns)
+    entry = store.append(run_id, EDITS_TABLE, edits.dropDuplicates(["edit_id"]), current.get(EDITS_TABLE))
+    every = store.read(EDITS_TABLE, {EDITS_TABLE: entry})
+    count = current[STATE_TABLE]["count"]
+    added = spark.read.schema(every.schema).parquet(entry["parts"][-1])
+    touched = touched_buckets(normalized_edits(added), KEY, count)
+    if touched:
+        state = store.read(STATE_TABLE, current, touched)
+        entries = write_tables(store, run_id, state, count, every, current, touched)
+        store.commit(run_id, entries | {EDITS_TABLE: entry})
     return stored_profile(store)
 
 
@@ -287,8 +255,3 @@ def snapshot_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Copy a table to a working location that later steps may replace; return the copy."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def scrape_key_rows(scrapes: DataFrame) -> DataFrame:
-    """Cleaned key per scrape id, for joining raw rows to the catalog."""
-    return clean_key(scrapes.select("scrape_id", *KEY))

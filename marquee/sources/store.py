@@ -1,15 +1,18 @@
 """A folder of versioned Parquet tables with atomic, all-or-nothing commits.
 
 Each write goes to a fresh version folder ``<root>/<table>/v=<run id>``, and a
-run becomes visible only when its commit record ``<root>/_commits/<run id>``
-is written, listing the version of every table.  Readers resolve tables
-through the newest commit, so they never see a half-written table, and a run
-that stops before committing leaves only version folders that no commit names.
-Those are reported by :meth:`TableStore.uncommitted_versions` and ignored.
-
-Large tables can be stored in hash buckets (``<version>/_bucket=<b>``).  A
-commit then names one folder per bucket, and an update rewrites only the
-buckets its keys fall in; the other buckets keep their earlier folders.
+run becomes visible only when its commit record ``<root>/_commits/<number>``
+appears, which lists the folders of every table.  Readers resolve tables
+through the commit with the highest number, so they never see a half-written
+table, and a run that stops before committing leaves only version folders that
+no commit names.  Those are reported by :meth:`TableStore.uncommitted_versions`
+and ignored.  One run writes to a store at a time.
+
+Tables are stored in one of three ways, told apart by their commit entry:
+as one folder; in parts, to which a run only adds; or in hash buckets
+(``<version>/_bucket=<b>``), of which an update rewrites only those its keys
+fall in.  The entry keeps the number of buckets, so a cluster of any size can
+update the table.
 """
 
 from __future__ import annotations
@@ -22,14 +25,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.session import new_run_id
+from marquee.session import materialize, new_run_id
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("tables", T.StringType()),
-    ]
-)
+BUCKETS_CONF = "marquee.store.buckets"
+# An added part beyond this many merges all parts into one, so that reads open few folders.
+MOST_PARTS = 256
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Hash buckets of a new table: ``marquee.store.buckets``, else the cluster's parallelism, at least 8.
+
+    More buckets make each update rewrite less.
+    """
+    configured = spark.conf.get(BUCKETS_CONF, None)
+    return int(configured) if configured else max(8, spark.sparkContext.defaultParallelism)
+
+
+def bucket_of(keys: list[str], count: int) -> Column:
+    """The hash bucket of a row's keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+
+
+def touched_buckets(df: DataFrame, keys: list[str], count: int) -> list[int]:
+    """The buckets that rows of ``df`` fall in (at most ``count`` numbers, collected)."""
+    return sorted(r[0] for r in df.select(bucket_of(keys, count).alias("b")).distinct().collect())
+
+
+def _folders(entry: str | dict) -> list[str]:
+    """All folders that a commit entry names."""
+    if isinstance(entry, str):
+        return [entry]
+    return entry["parts"] if "parts" in entry else list(entry["buckets"].values())
 
 
 class TableStore:
@@ -38,14 +64,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    # -- layout ---------------------------------------------------------------
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 
     def _version_path(self, name: str, run_id: str) -> str:
         return f"{self.root}/{name}/v={run_id}"
 
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}"
 
     # -- writing --------------------------------------------------------------
 
@@ -53,35 +81,29 @@ class TableStore:
         """Start a run; its writes stay invisible until :meth:`commit`."""
         return new_run_id()
 
-    @staticmethod
-    def epoch_run_id(epoch_id: int) -> str:
-        """Run id of a streaming micro-batch, so a replayed epoch writes to the same place."""
-        return f"{int(epoch_id):020d}"
-
-    def is_committed(self, run_id: str) -> bool:
-        return run_id in set(self.committed_runs())
-
-    def upsert(self, run_id: str, name: str, updates: DataFrame, keys: list[str]) -> None:
+    def upsert(self, name: str, updates: DataFrame, keys: list[str], stream: str, epoch: int) -> None:
         """Replace the rows of ``name`` whose keys appear in ``updates`` and commit the result.
 
-        Keys compare with NULL equal to NULL.  Skips runs already committed, so
-        a replayed micro-batch changes nothing.
+        Keys compare with NULL equal to NULL.  Only the buckets of those keys
+        are rewritten.  A micro-batch that the stream has already committed
+        changes nothing when it is replayed.
         """
-        if self.is_committed(run_id):
+        if self.has_applied(stream, epoch):
             return
-        current = self.current()
-        if name in current:
-            old = self.read(name, current)
-            u = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
-            cond = None
-            for k in keys:
-                c = old[k].eqNullSafe(u["_u_" + k])
-                cond = c if cond is None else cond & c
-            merged = old.join(u, cond, "left_anti").unionByName(updates)
+        run_id, current, updates = self.begin(), self.current(), materialize(updates)
+        if name not in current:
+            entry = self.write_buckets(run_id, name, updates, keys, bucket_count(self.spark))
         else:
-            merged = updates
-        path = self.write(run_id, name, merged)
-        self.commit(run_id, {name: path})
+            count = current[name]["count"]
+            touched = touched_buckets(updates, keys, count)
+            old = self.read(name, current, touched)
+            changed = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
+            same = F.lit(True)
+            for k in keys:
+                same = same & old[k].eqNullSafe(changed["_u_" + k])
+            merged = old.join(changed, same, "left_anti").unionByName(updates)
+            entry = self.write_buckets(run_id, name, merged, keys, count, current[name], touched)
+        self.commit(run_id, {name: entry}, applied=(stream, epoch))
 
     def write(self, run_id: str, name: str, df: DataFrame) -> str:
         """Write one table version for the run and return its path."""
@@ -89,88 +111,105 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def append(self, run_id: str, name: str, df: DataFrame, base: dict | None = None) -> dict:
+        """Write ``df`` as a further part of a table whose current entry is ``base``; return the new entry."""
+        parts = base["parts"] if base else []
+        if len(parts) >= MOST_PARTS:
+            df, parts = self.read(name, {name: base}).unionByName(df), []
+        return {"schema": df.schema.json(), "parts": [*parts, self.write(run_id, name, df)]}
+
     def write_buckets(
         self,
         run_id: str,
         name: str,
         df: DataFrame,
-        bucket: Column,
+        keys: list[str],
+        count: int,
         base: dict | None = None,
-        replace: Iterable[int] | None = None,
-        present: Iterable[int] | None = None,
+        replace: Iterable[int] = (),
+        gathered: bool = False,
     ) -> dict:
-        """Write ``df`` split into hash buckets; return the table's commit entry.
+        """Write ``df`` split into hash buckets of its keys; return the table's commit entry.
 
-        The entry names a folder per bucket.  With ``base`` (the table's
-        current entry) and ``replace`` (the buckets ``df`` covers), those
-        buckets take their new folders, or leave the table if ``df`` has no
-        rows for them, and all other buckets keep their earlier folders.
+        With ``base`` (the table's current entry) and ``replace`` (the buckets
+        ``df`` covers), those buckets take their new folders, or leave the
+        table if ``df`` has no rows for them, and all other buckets keep their
+        earlier folders.  ``gathered`` says that ``df`` is read from a table in
+        the same buckets, so its rows need no shuffle.
         """
         path = self._version_path(name, run_id)
-        # One task per bucket writes it, so each bucket is a single file.
-        bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
+        bucketed = df.withColumn("_bucket", bucket_of(keys, count))
+        if not gathered:
+            bucketed = bucketed.repartition("_bucket")
         bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-        if present is None:
-            present = self.written_buckets(path)
         buckets = dict(base["buckets"]) if base else {}
-        for b in replace or ():
+        for b in replace:
             buckets.pop(str(b), None)
-        buckets.update({str(b): f"{path}/_bucket={b}" for b in present})
-        return {"schema": df.schema.json(), "buckets": buckets}
-
-    def written_buckets(self, path: str) -> list[int]:
-        """Buckets that a bucketed write at ``path`` produced (none if it wrote no rows)."""
-        try:
-            return [r[0] for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()]
-        except Exception as exc:
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return []
-
-    @staticmethod
-    def buckets_of_run(entry: dict, run_id: str) -> list[int]:
-        """The buckets of an entry whose folders the given run wrote."""
-        return [int(b) for b, p in entry["buckets"].items() if f"/v={run_id}/" in p + "/"]
-
-    def drop_buckets(self, entry: dict, emptied: Iterable[int]) -> dict:
-        """The entry without the given buckets (all their rows were removed)."""
-        gone = {str(b) for b in emptied}
-        return {"schema": entry["schema"], "buckets": {b: p for b, p in entry["buckets"].items() if b not in gone}}
-
-    def commit(self, run_id: str, written: dict[str, str], keep: bool = True) -> None:
+        for status in self._files.listStatus(self._path(path)):
+            folder = status.getPath().getName()
+            if folder.startswith("_bucket="):
+                buckets[folder.removeprefix("_bucket=")] = f"{path}/{folder}"
+        return {"schema": df.schema.json(), "count": count, "buckets": buckets}
+
+    def commit(
+        self, run_id: str, written: dict[str, str | dict], keep: bool = True, applied: tuple[str, int] | None = None
+    ) -> None:
         """Publish the run: the written tables replace their earlier versions.
 
         With ``keep`` the tables the run did not write stay at their current
-        versions; otherwise they are dropped from the catalog.
+        versions; otherwise they are dropped from the catalog.  ``applied``
+        names the stream and micro-batch that the run has taken in.
         """
-        tables = dict(self.current()) if keep else {}
-        tables.update(written)
-        record = self.spark.createDataFrame([(run_id, json.dumps(tables, sort_keys=True))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self._commits_path()}/run={run_id}")
+        number = self._newest()
+        last = self._record(number)
+        record = {
+            "run_id": run_id,
+            "tables": (last["tables"] if keep else {}) | written,
+            "streams": last["streams"] | (dict([applied]) if applied else {}),
+        }
+        draft, target = self._path(f"{self.root}/_commits/_draft-{run_id}"), self._path(self._commit_path(number + 1))
+        out = self._files.create(draft)
+        out.write(bytearray(json.dumps(record, sort_keys=True).encode()))
+        out.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise RuntimeError(f"another run has committed to {self.root} since this one began to commit")
 
     # -- reading --------------------------------------------------------------
 
-    def _commit_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path())
-        except Exception as exc:  # the folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def current(self) -> dict[str, str]:
-        """Table name to committed version path, from the newest commit."""
-        log = self._commit_log()
-        if log is None:
-            return {}
-        latest = log.orderBy(F.col("run_id").desc()).select("tables").limit(1).collect()
-        return json.loads(latest[0]["tables"]) if latest else {}
+    def _newest(self) -> int:
+        """The highest commit number, 0 before the first.  Numbers have no gaps, so a few look-ups find it."""
+
+        def exists(number: int) -> bool:
+            return self._files.exists(self._path(self._commit_path(number)))
+
+        high = 1
+        while exists(high):
+            high *= 2
+        low = high // 2
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if exists(middle) else (low, middle)
+        return low
+
+    def _record(self, number: int) -> dict:
+        if number == 0:
+            return {"tables": {}, "streams": {}}
+        return json.loads(self.spark.read.text(self._commit_path(number), wholetext=True).first().value)
+
+    def _log(self) -> list[dict]:
+        """All commit records, oldest first."""
+        return [self._record(number) for number in range(1, self._newest() + 1)]
+
+    def current(self) -> dict[str, str | dict]:
+        """Table name to commit entry, from the newest commit."""
+        return self._record(self._newest())["tables"]
+
+    def has_applied(self, stream: str, epoch: int) -> bool:
+        """Whether a stream's micro-batch is part of the committed tables."""
+        return self._record(self._newest())["streams"].get(stream, -1) >= epoch
 
     def committed_runs(self) -> list[str]:
-        log = self._commit_log()
-        if log is None:
-            return []
-        return sorted(r["run_id"] for r in log.select("run_id").collect())
+        return [record["run_id"] for record in self._log()]
 
     def has(self, name: str) -> bool:
         return name in self.current()
@@ -187,45 +226,24 @@ class TableStore:
         if isinstance(entry, str):
             return self.spark.read.parquet(entry)
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        wanted = None if buckets is None else {str(b) for b in buckets}
-        paths = [p for b, p in sorted(entry["buckets"].items()) if wanted is None or b in wanted]
+        paths = _folders(entry)
+        if buckets is not None:
+            paths = [entry["buckets"][str(b)] for b in buckets if str(b) in entry["buckets"]]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def uncommitted_versions(self, names: list[str]) -> list[str]:
         """Version folders of the given tables that no commit names (left by a stopped run)."""
-        committed = set()
-        log = self._commit_log()
-        if log is not None:
-            for r in log.select("tables").collect():
-                for entry in json.loads(r["tables"]).values():
-                    if isinstance(entry, str):
-                        committed.add(entry)
-                    else:
-                        committed.update(p.rsplit("/_bucket=", 1)[0] for p in entry["buckets"].values())
+        committed = {
+            folder.rsplit("/_bucket=", 1)[0]
+            for record in self._log()
+            for entry in record["tables"].values()
+            for folder in _folders(entry)
+        }
         found = []
         for name in names:
-            try:
-                listing = (
-                    self.spark.read.format("binaryFile")
-                    .option("pathGlobFilter", "*.parquet")
-                    .option("recursiveFileLookup", "true")
-                    .load(f"{self.root}/{name}")
-                    .select("path")
-                )
-            except Exception as exc:
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    continue
-                raise
-            versions = (
-                listing.select(F.regexp_extract("path", r"/v=([^/]+)/", 1).alias("v"))
-                .filter(F.col("v") != "")
-                .distinct()
-                .collect()
-            )
-            for row in versions:
-                path = self._version_path(name, row["v"])
-                if path not in committed:
-                    found.append(path)
-        return sorted(found)
+            folder = self._path(f"{self.root}/{name}")
+            if self._files.exists(folder):
+                found += [f"{self.root}/{name}/{status.getPath().getName()}" for status in self._files.listStatus(folder)]
+        return sorted(path for path in found if path not in committed)

@@ -6,9 +6,9 @@ de-duplication on the scrape id passes each row on once; its state lives in
 the query's checkpoint, so a stop and restart neither loses nor repeats rows.
 
 Results that change over time are upserted into versioned tables from
-``foreachBatch``.  Each micro-batch commits under a run id derived from its
-epoch id; a micro-batch replayed after a failure finds its commit and does
-nothing, which makes the sinks exactly-once.
+``foreachBatch``.  Each commit records the stream (by its checkpoint folder) and
+the micro-batch it has taken in; a micro-batch replayed after a failure finds
+itself recorded and does nothing, which makes the sinks exactly-once.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from marquee.functions import is_decimal_text, vote_count
 from marquee.functions.parse import utc_day
 from marquee.operators.grouping import top_n_per_group
-from marquee.plans.build import fold_delta, stored_profile
-from marquee.plans.catalog import ALL_PARTS, KEY, clean_key, key_state
+from marquee.plans.build import fold_rows, stored_profile
+from marquee.plans.catalog import KEY, clean_key
 from marquee.schema import SCRAPES_SCHEMA
 from marquee.sources.store import TableStore
 
@@ -74,7 +74,7 @@ def running_votes(stream: DataFrame, store: TableStore, checkpoint: str, availab
     totals = rows.groupBy(*KEY).agg(F.sum("v").alias("total_votes"))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert(store.epoch_run_id(epoch_id), "title_votes", batch, KEY)
+        store.upsert("title_votes", batch, KEY, checkpoint, epoch_id)
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
@@ -87,17 +87,16 @@ def catalog_ingest(stream: DataFrame, store: TableStore, checkpoint: str, availa
 
     Each micro-batch's new rows become a key state that is merged into the
     stored state for the keys it touches; late rows simply update their keys.
+    The store records which scrape ids it has counted, so the stream needs no
+    state of its own, and batch runs and streams may feed the same store.
     """
-    fresh = stream.dropDuplicates(["scrape_id"])
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        run_id = store.epoch_run_id(epoch_id)
-        if store.is_committed(run_id):
-            return
-        entries = fold_delta(store, run_id, key_state(batch, ALL_PARTS), store.current())
-        store.commit(run_id, entries, keep=True)
+        if not store.has_applied(checkpoint, epoch_id):
+            run_id = store.begin()
+            store.commit(run_id, fold_rows(store, run_id, batch, store.current()), applied=(checkpoint, epoch_id))
 
-    return _run(fresh.writeStream.foreachBatch(fold), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
 def stored_catalog_profile(store: TableStore) -> DataFrame:
@@ -145,7 +144,7 @@ def scrape_volume(
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert(store.epoch_run_id(epoch_id), "scrape_volume", batch, ["window_start"])
+        store.upsert("scrape_volume", batch, ["window_start"], checkpoint, epoch_id)
 
     vol_q = _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint + "/volume", available_now)
     return vol_q, late_q
@@ -169,7 +168,7 @@ def hot_titles_daily(stream: DataFrame, store: TableStore, checkpoint: str, avai
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert(store.epoch_run_id(epoch_id), "daily_key_scrapes", batch, ["day", *KEY])
+        store.upsert("daily_key_scrapes", batch, ["day", *KEY], checkpoint, epoch_id)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.plans import build as B
 from marquee.plans import catalog as C
 from marquee.sources import read_scrapes
-from marquee.sources.store import TableStore
+from marquee.sources.store import BUCKETS_CONF, TableStore
 from tests.conftest import data_dir
 from tests.oracle import diff, rows_of
 
@@ -121,3 +121,38 @@ def test_updates_rewrite_only_touched_buckets(spark, scrapes):
     votes = store.read("title_votes").filter((F.col("title") == key.title) & (F.col("year_text") == key.year_text))
     assert [r.total_votes for r in votes.collect()] == [7]
     assert store.read("title_votes").count() == len(rows_of(C.per_title_table(scrapes, "title_votes")))
+
+
+def test_refresh_keeps_the_bucket_count_of_the_store(spark, scrapes, expected):
+    store = _store(spark, "resized")
+    ids = sorted(r.batch_id for r in scrapes.select("batch_id").distinct().collect())
+    before = spark.conf.get(BUCKETS_CONF, None)
+    try:
+        spark.conf.set(BUCKETS_CONF, "8")
+        B.refresh_catalog(spark, scrapes, store, ids[:1])
+        spark.conf.set(BUCKETS_CONF, "13")
+        assert not diff(rows_of(B.refresh_catalog(spark, scrapes, store, ids[1:])), expected)
+    finally:
+        spark.conf.unset(BUCKETS_CONF) if before is None else spark.conf.set(BUCKETS_CONF, before)
+
+
+def test_refresh_keeps_edits(spark, scrapes):
+    from marquee.plans.edits import apply_title_edits
+    from marquee.sources import read_title_edits
+
+    edits = read_title_edits(spark, data_dir("odd"))
+    store = _store(spark, "edited")
+    ids = sorted(r.batch_id for r in scrapes.select("batch_id").distinct().collect())
+    B.refresh_catalog(spark, scrapes, store, ids[:2])
+    B.apply_edits_to_store(spark, store, edits)
+    got = rows_of(B.refresh_catalog(spark, scrapes, store, ids[2:]))
+    assert not diff(got, rows_of(apply_title_edits(C.profile(scrapes), edits)))
+
+
+def test_added_parts_merge_beyond_a_number(spark, monkeypatch):
+    monkeypatch.setattr("marquee.sources.store.MOST_PARTS", 2)
+    store, entry = _store(spark, "parts"), None
+    for i in range(4):
+        entry = store.append(store.begin(), "t", spark.range(i, i + 1), entry)
+    assert len(entry["parts"]) == 2
+    assert sorted(r.id for r in store.read("t", {"t": entry}).collect()) == [0, 1, 2, 3]

@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from marquee.plans import build as B
 from marquee.plans import catalog as C
 from marquee.sources import read_scrapes
 from marquee.sources.store import TableStore
@@ -73,9 +74,28 @@ def test_replayed_epoch_changes_nothing(spark):
     work = _fresh("replay")
     store = TableStore(spark, work)
     rows = spark.createDataFrame([("a", "(2001)", 5)], "title string, year_text string, total_votes bigint")
-    store.upsert(store.epoch_run_id(0), "t", rows, C.KEY)
+    store.upsert("t", rows, C.KEY, "feed", 0)
     more = spark.createDataFrame([("a", "(2001)", 9)], "title string, year_text string, total_votes bigint")
-    store.upsert(store.epoch_run_id(0), "t", more, C.KEY)
+    store.upsert("t", more, C.KEY, "feed", 0)
     assert [tuple(r) for r in store.read("t").collect()] == [("a", "(2001)", 5)]
-    store.upsert(store.epoch_run_id(1), "t", more, C.KEY)
+    store.upsert("t", more, C.KEY, "feed", 1)
     assert [tuple(r) for r in store.read("t").collect()] == [("a", "(2001)", 9)]
+    # Another stream counts its micro-batches from 0 again.
+    store.upsert("t", rows, C.KEY, "other feed", 0)
+    assert [tuple(r) for r in store.read("t").collect()] == [("a", "(2001)", 5)]
+
+
+def test_stream_into_a_catalog_that_a_batch_build_filled(spark, feed):
+    root, folder = feed
+    scrapes = read_scrapes(spark, root)
+    work = _fresh("shared")
+    store = TableStore(spark, work + "/store")
+    B.build_catalog(spark, scrapes.filter("batch_id <= 2"), store)
+    S.catalog_ingest(S.scrape_stream(spark, folder), store, work + "/ckpt")
+    want = rows_of(C.profile(scrapes))
+    assert not diff(rows_of(B.stored_profile(store)), want)
+    # Neither a further batch run nor a new stream counts any row twice.
+    ids = [r.batch_id for r in scrapes.select("batch_id").distinct().collect()]
+    assert not diff(rows_of(B.refresh_catalog(spark, scrapes, store, ids)), want)
+    S.catalog_ingest(S.scrape_stream(spark, folder), store, work + "/ckpt-2")
+    assert not diff(rows_of(B.stored_profile(store)), want)

@@ -117,28 +117,20 @@ def title_edit_history(edits: DataFrame) -> DataFrame:
     """Versioned field values per key with validity intervals.
 
     Each set is valid from its edit time until the next later edit on the same
-    key that sets the same field or deletes the work.  Deletes are fanned out
-    to every field so one window per (key, field) finds that next edit; edits
-    are placed by edit time, not by arrival.
+    key that sets the same field (NULL is a field of its own) or deletes the
+    work.  One pass over a key's edits in reverse finds the next delete, a
+    second per field the next set; edits are placed by edit time, not by
+    arrival.
     """
-    e = normalized_edits(edits)
-    sets = e.filter(F.col("op") == "set").select(
-        *KEY, "field", F.col("new_value").alias("value"), "edit_id", "edited_at", F.lit(True).alias("_is_set")
-    )
-    deletes = e.filter(F.col("op") == "delete").select(
-        *KEY,
-        F.explode(F.array(*[F.lit(f) for f in EDIT_FIELDS])).alias("field"),
-        F.lit(None).cast("string").alias("value"),
-        "edit_id",
-        "edited_at",
-        F.lit(False).alias("_is_set"),
-    )
-    w = Window.partitionBy(*KEY, "field").orderBy("edited_at", "edit_id")
-    timeline = sets.unionByName(deletes).withColumn("valid_to", F.lead("edited_at").over(w))
-    return timeline.filter("_is_set").select(
+    e = normalized_edits(edits).filter(F.col("op").isin("set", "delete"))
+    later = Window.partitionBy(*KEY).orderBy("edited_at", "edit_id").rowsBetween(1, Window.unboundedFollowing)
+    deleted = F.min(F.when(F.col("op") == "delete", F.col("edited_at"))).over(later)
+    same_field = Window.partitionBy(*KEY, "field").orderBy("edited_at", "edit_id")
+    sets = e.withColumn("_deleted", deleted).filter(F.col("op") == "set")
+    return sets.withColumn("valid_to", F.least(F.lead("edited_at").over(same_field), "_deleted")).select(
         *KEY,
         "field",
-        "value",
+        F.col("new_value").alias("value"),
         "edit_id",
         F.col("edited_at").alias("valid_from"),
         "valid_to",
@@ -195,17 +187,15 @@ TITLE_EDIT_HISTORY_SQL = (
     "WITH"
     + _EDITS_CTE
     + """,
-ev AS (
-  SELECT title, year_text, field, new_value, edit_id, edited_at, true AS is_set FROM e WHERE op = 'set'
-  UNION ALL
-  SELECT title, year_text, f.field, NULL, edit_id, edited_at, false
-  FROM e, (VALUES ('genre'), ('rating'), ('stars'), ('votes'), ('gross')) f(field) WHERE op = 'delete'
+s AS (
+  SELECT s.title, s.year_text, s.field, s.new_value AS value, s.edit_id, s.edited_at AS valid_from,
+         (SELECT min(n.edited_at) FROM e n
+          WHERE n.title IS NOT DISTINCT FROM s.title AND n.year_text IS NOT DISTINCT FROM s.year_text
+            AND (n.edited_at > s.edited_at OR n.edited_at = s.edited_at AND n.edit_id > s.edit_id)
+            AND (n.op = 'delete' OR n.op = 'set' AND n.field IS NOT DISTINCT FROM s.field)) AS valid_to
+  FROM e s WHERE s.op = 'set'
 )
-SELECT title, year_text, field, new_value AS value, edit_id, edited_at AS valid_from, valid_to,
-       valid_to IS NULL AS is_current
-FROM (SELECT *, lead(edited_at) OVER (PARTITION BY title, year_text, field ORDER BY edited_at, edit_id)
-        AS valid_to FROM ev)
-WHERE is_set"""
+SELECT *, valid_to IS NULL AS is_current FROM s"""
 )
 
 APPLY_TITLE_EDITS_SQL = (

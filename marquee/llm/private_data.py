@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,12 +41,14 @@ def _finder() -> regex.Pattern:
     return regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 
-def find_private(text: str | None) -> Iterator[tuple[int, int, str, str, str]]:
-    """Yield (start, end, kind, value, gender) of every entity in a text.
+def find_private(text: str | None) -> list[tuple[int, int, str, str, str]]:
+    """(start, end, kind, value, gender) of every entity in a text, in order.
 
     Values that differ only in case (emails, addresses) or in the marks
     between digits (numbers) are one entity.  Gender is "m", "f" or "n" (not told).
+    A title tells a name; the text's other mentions of it need none.
     """
+    found = []
     for match in _finder().finditer(text or ""):
         kind, raw, gender = match.lastgroup, match.group(), ""
         if kind == "email":
@@ -58,7 +62,29 @@ def find_private(text: str | None) -> Iterator[tuple[int, int, str, str, str]]:
         if kind == "name":
             title = text[: match.start()].rstrip(" .")[-12:].split()[-1:]
             gender = TITLES.get(title[0].strip("\"'(«„“") if title else "", "n")
-        yield match.start(), match.end(), kind, value, gender
+        found.append((match.start(), match.end(), kind, value, gender))
+    names = {value: gender for *_, kind, value, gender in found if kind == "name"}
+    return sorted(found + _mentions(text, names, found)) if names else found
+
+
+def family_name(name: str) -> str:
+    return name.rsplit(" ", 1)[-1]
+
+
+def _mentions(text: str, names: dict[str, str], found: list[tuple]) -> list[tuple[int, int, str, str, str]]:
+    """Where names stand in full, or the family name alone, outside of what was found."""
+    forms = {family_name(name): "n" for name in names if not name.endswith(".")} | {name: gender for name, gender in names.items() if len(name) > 2}
+    if sum(text.count(family) for family in {family_name(name) for name in names}) <= len(names):
+        return []
+    longest = sorted(forms, key=len, reverse=True)
+    pattern = re.compile(rf"(?<!\w)(?:{'|'.join(re.escape(form) for form in longest)})(?!\w)".replace(r"\ ", r"\s+"))
+    starts, mentions = [start for start, *_ in found], []
+    for match in pattern.finditer(text):
+        before = bisect_left(starts, match.end())
+        if not before or found[before - 1][1] <= match.start():
+            value = " ".join(match.group().split())
+            mentions.append((match.start(), match.end(), "name", value, forms[value]))
+    return mentions
 
 
 class Draws:
@@ -88,16 +114,28 @@ def _script(value: str) -> str:
 
 
 def surrogate(key: bytes, kind: str, value: str, gender: str, attempt: int = 0) -> str:
-    """A made-up value of the same kind and format for an entity's normal form."""
+    """A made-up value of the same kind and format for an entity's normal form.
+
+    A full name gets new given names only: its family name has a surrogate of
+    its own, which all who bear it share (see ``full_surrogate``).
+    """
     draw = Draws(key, kind, value, attempt)
+    if kind == "name" and " " in value:
+        *given, family = value.split(" ")
+        first = Draws(key, "given", given[0], 0)
+        names = GIVEN[_script(value), gender if gender in ("m", "f") else "mf"[first.below(2)]]
+        made = []
+        for word in given:
+            others = [name for name in names if not name.startswith(word.rstrip("."))]
+            made.append(others[Draws(key, "given", word, 1).below(len(others))])
+        # Each further try adds a given name, so that no family runs out of surrogates.
+        made[-1] = "-".join([made[-1], *(others[draw.below(len(others))] for _ in range(attempt))])
+        short = ["-".join(f"{part[0]}." for part in new.split("-")) if old.endswith(".") else new for old, new in zip(given, made)]
+        return " ".join([*short, family])
     if kind == "name":
-        script = _script(value)
-        given = GIVEN[script, gender if gender in ("m", "f") else "mf"[draw.below(2)]]
-        begin, end = FAMILY[script]
+        begin, end = FAMILY[_script(value)]
         # With every few tries a further family name joins, so that no number of names runs out of surrogates.
-        family = ["".join((begin[draw.below(len(begin))], end[draw.below(len(end))])) for _ in range(1 + attempt // 4)]
-        first = [given[draw.below(len(given))]] if " " in value else []
-        return " ".join([*first, "-".join(family)])
+        return "-".join("".join((begin[draw.below(len(begin))], end[draw.below(len(end))])) for _ in range(1 + attempt // 4))
     if kind == "email":
         letters = "abcdefghijklmnopqrstuvwxyz"
         local = "".join(letters[draw.below(26)] if c.isalpha() else str(draw.below(10)) if c.isdigit() else c for c in value.split("@")[0])
@@ -123,8 +161,16 @@ def surrogate(key: bytes, kind: str, value: str, gender: str, attempt: int = 0)
     return made
 
 
+def full_surrogate(made: dict[tuple[str, str], str], kind: str, value: str) -> str:
+    """An entity's surrogate; a full name's takes its last word from the surrogate of the family name."""
+    own = made[kind, value]
+    return f"{own.rsplit(' ', 1)[0]} {made[kind, family_name(value)]}" if kind == "name" and " " in value else own
+
+
 def dress(raw: str, kind: str, made: str) -> str:
-    """Give a surrogate the marks between digits, or the upper case, that the original has at this place."""
+    """Give a surrogate the marks between digits, the white space or the upper case that the original has at this place."""
+    if kind == "name":
+        return "".join(word + space for word, space in zip(made.split(" "), [*re.findall(r"\s+", raw), ""]))
     if kind in ("card", "ssn", "phone"):
         digits = iter(made)
         return "".join(next(digits) if c.isdigit() else c for c in raw)
@@ -163,11 +209,18 @@ def surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
             return done.select("kind", "value", "made")
 
 
+def entities_of(text: str | None) -> set[tuple[str, str, str]]:
+    """The distinct (kind, value, gender) of a text; a full name's family name is an entity too."""
+    found = {own[2:] for own in find_private(text)}
+    return found | {("name", family_name(value), "n") for kind, value, _ in found if kind == "name"}
+
+
 def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace the personal data in ``text``: emails, phone and card numbers, addresses, secrets, titled names.
+    """Replace the personal data in ``text``: emails, phone and card numbers, addresses, secrets, names.
 
-    An entity gets the same surrogate in all documents, and different entities
-    get different ones.  Returns the columns of ``docs`` and ``n_replaced``.
+    Names count in documents that give them a title somewhere.  An entity gets
+    the same surrogate in all documents, and different entities get different
+    ones; full names and family names alone agree.  Returns the columns of ``docs`` and ``n_replaced``.
     Texts without personal data, and null texts, stay as they are and aren't
     shuffled.  Rows that share a ``doc_id`` are each treated whole.
     """
@@ -177,7 +230,7 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
             rows = [
                 {"id": doc_id, "kind": kind, "value": value, "gender": gender}
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for kind, value, gender in {found[2:] for found in find_private(text)}
+                for kind, value, gender in entities_of(text)
             ]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -188,7 +241,7 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
                 made = {(pair["kind"], pair["value"]): pair["made"] for pair in pairs or ()}
                 out, at, n = [], 0, 0
                 for start, end, kind, value, _ in find_private(text) if pairs else ():
-                    out += [text[at:start], dress(text[start:end], kind, made[kind, value])]
+                    out += [text[at:start], dress(text[start:end], kind, full_surrogate(made, kind, value))]
                     at, n = end, n + 1
                 texts.append("".join([*out, text[at:]]) if n else text)
                 counts.append(n)

@@ -185,6 +185,24 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.search(r"[А-Яа-яё]+ [А-Яа-яё]+$", got[3])
 
 
+def test_mentions_of_a_name_agree(spark):
+    # Made-up people.
+    texts = [
+        "Mr Paul Stone met us. Later Mr Stone left; Paul Stone agreed. Stone's car, Paul\nStone, Stonehenge.",
+        "Mrs Rita Stone wrote to P. Stone.", "Paul Stone, without a title anywhere.",
+        *(f"Mr {first}{last} Stone" for first in ("Al", "Be", "Ce", "De", "Fe", "Ge", "He", "Ke", "Le", "Me") for last in "aeio"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [row.text for row in private_data.replace_private(docs, b"key").orderBy("doc_id").collect()]
+    given, family = re.match(r"Mr (\S+) (\S+) met", got[0]).groups()
+    assert "Paul" not in given and family != "Stone"
+    assert got[0] == texts[0].replace("Stonehenge", "#").replace("Stone", family).replace("Paul", given).replace("#", "Stonehenge")
+    assert re.fullmatch(rf"Mrs (?!Rita)\S+ {family} wrote to P\. {family}\.", got[1])
+    assert got[2] == texts[2]
+    assert all(text.endswith(f" {family}") for text in got[3:])
+    assert len({text.split()[1] for text in got[3:]} | {given}) == 41
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     entities = spark.createDataFrame([("ip", f"1.1.1.{i}", "") for i in range(40)], private_data.FOUND)
     monkeypatch.setattr(private_data, "surrogate", lambda key, kind, value, gender, attempt: f"{hash_of(value, attempt) % 60}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ DIMS, FILTERS, WIDTHS = 16, 16, (1, 2, 3)
 PAD = max(WIDTHS) - 1
 MOST_TRAINING = 5_000
 LEAST_TEXTS = 3
+# Bins of a score's log odds, to each whole number, in which thresholds are looked for.
+BINS = 64
 # Words scored at a time, so that long texts need little memory.
 PIECE = 1 << 16
 
@@ -65,14 +68,13 @@ class TextNet:
         rows = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[rows] == hashes, rows, 0)
 
-    def fit(self, docs: list[np.ndarray], labels: np.ndarray, batch: int = 64, rate: float = 0.1, seed: int = 0) -> None:
-        """Learn by Adagrad from four fifths, until three passes in a row leave the rest no better explained; keep the best.
+    def fit(self, docs: list[np.ndarray], labels: np.ndarray, apart: np.ndarray, batch: int = 64, rate: float = 0.1, seed: int = 0) -> None:
+        """Learn by Adagrad until three passes in a row leave the texts set ``apart`` no better explained; keep the best.
 
         Only the window that answers most passes a filter's error back.
         """
         rng, sums = np.random.default_rng(seed), {name: np.full(v.shape, 1e-6, np.float32) for name, v in self.p.items()}
-        docs, order = [self.look_up(text) for text in docs], rng.permutation(len(docs))
-        apart, order = order[: len(docs) // 5], order[len(docs) // 5 :]
+        docs, order, apart = [self.look_up(text) for text in docs], np.flatnonzero(~apart), np.flatnonzero(apart)
         best, least, worse = self.p, np.inf, 0
         while worse < 3:
             rng.shuffle(order)
@@ -143,25 +145,43 @@ class TextNet:
         return 1 / (1 + np.exp(-total.astype(np.float64)))
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the highest F1, halfway between two scores."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    last = np.append(scores[order][1:] < scores[order][:-1], True)
-    k = int(np.argmax(np.where(last, f1, -1)))
-    return float((scores[order][k] + (scores[order][k + 1] if k + 1 < len(order) else 0)) / 2)
+def best_threshold(counts: dict[int, np.ndarray]) -> float:
+    """The cut between bins with the highest F1, halfway between two that hold texts.
+
+    ``counts`` has the number of other and of toxic texts of each bin.
+    """
+    bins = sorted(counts, reverse=True)
+    others, toxic = np.cumsum([counts[place] for place in bins], axis=0).T
+    k = int(np.argmax(2 * toxic / (others + toxic + toxic[-1])))
+    below = bins[k + 1] + 1 if k + 1 < len(bins) else bins[k]
+    return float(1 / (1 + np.exp(-(bins[k] + below) / 2 / BINS)))
+
+
+def find_thresholds(docs: DataFrame, labels: DataFrame, net: TextNet) -> dict[str | None, float]:
+    """A threshold for each language with at least 10 toxic texts, and under None the one for all others.
+
+    ``labels`` has ``id`` and ``label``.  All its documents are scored; only
+    their numbers by language, label and bin come to the driver.
+    """
+    scored = score_toxicity(docs.join(labels, F.col("doc_id") == F.col("id")).select("text", "lang", "label"), (net, {None: 0.5}))
+    sure = F.greatest(F.least("toxicity", F.lit(1 - 1e-12)), F.lit(1e-12))
+    place = F.floor(F.log(sure / (1 - sure)) * BINS).alias("place")
+    counts: dict = {None: defaultdict(lambda: np.zeros(2, np.int64))}
+    for lang, label, at, n in scored.groupBy("lang", (F.col("label") > 0).cast("int"), place).count().collect():
+        for group in {None, lang}:
+            counts.setdefault(group, defaultdict(lambda: np.zeros(2, np.int64)))[at][label] += n
+    return {None: 0.5} | {lang: best_threshold(own) for lang, own in counts.items() if sum(n[1] for n in own.values()) >= 10}
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> tuple[TextNet, dict[str | None, float]]:
     """Fit a network on at most ``most`` labelled documents, chosen by a hash of their ids.
 
-    They also set the thresholds: one for each language that has at least 10
-    toxic ones, and under None the one for all others.
+    It learns from four fifths of them; all other labelled documents set the
+    thresholds, as scores of texts it learned from would be too good.
     Rows without a label or an id are left out; without any toxic label nothing is toxic.
     """
-    chosen = labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(most)
+    labelled = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
+    chosen = labelled.orderBy(F.xxhash64("id"), "id").limit(most)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -173,17 +193,15 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> tupl
     rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("id", "lang", "toxic", "text")
     rows = sorted(rows.mapInArrow(encode, "id long, lang string, toxic int, words binary").collect(), key=lambda row: row.id)
     texts = [np.frombuffer(row.words, np.uint64) for row in rows]
-    net = TextNet(texts, np.array([row.toxic for row in rows]))
     toxic = np.array([row.toxic for row in rows], np.float32)
+    apart = np.random.default_rng(0).permutation(len(rows)) < len(rows) // 5
+    net = TextNet([text for text, later in zip(texts, apart) if not later], toxic[~apart])
     if not toxic.any():
         return net, {None: 1.1}
-    net.fit(texts, toxic)
-    scores, thresholds = net.score(*join_texts(texts), net.tables()), {None: 0.5}
-    for lang in {None, *(row.lang for row in rows)}:
-        own = np.array([lang is None or row.lang == lang for row in rows])
-        if toxic[own].sum() >= 10:
-            thresholds[lang] = _best_threshold(scores[own], toxic[own])
-    return net, thresholds
+    net.fit(texts, toxic, apart)
+    learned = docs.sparkSession.createDataFrame([(row.id,) for row, later in zip(rows, apart) if not later], "learned long")
+    others = labelled.join(F.broadcast(learned), F.col("id") == F.col("learned"), "left_anti")
+    return net, find_thresholds(docs, others.withColumnRenamed("toxic", "label"), net)
 
 
 def score_toxicity(docs: DataFrame, model: tuple[TextNet, dict[str | None, float]]) -> DataFrame:

@@ -226,6 +226,23 @@ def test_toxic_words_are_learned(spark):
     assert not got[600].toxic and 0 <= got[601].toxicity <= 1
 
 
+def test_thresholds_come_from_all_labels(spark):
+    rng = random.Random(2)
+    # Made-up texts; every twelfth is in a rare language, and "grumblefish" stands for an insult.
+    rows = [(i, words(rng, 30) + " grumblefish" * (i // 12 % 3 == 0), "rare" if i % 12 == 0 else "en", int(i // 12 % 3 == 0)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    net, thresholds = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"), most=200)
+    assert set(thresholds) == {None, "en", "rare"}
+    got = toxicity.score_toxicity(docs.withColumnRenamed("toxic", "label"), (net, thresholds)).collect()
+    assert sum(row.toxic == bool(row.label) for row in got) >= 1190
+
+
+def test_best_threshold_has_the_highest_f1():
+    counts = {100: [0, 5], 50: [1, 4], -20: [3, 1], -300: [90, 0]}  # other and toxic texts
+    cut = toxicity.best_threshold(counts)
+    assert -19 / toxicity.BINS < np.log(cut / (1 - cut)) < 50 / toxicity.BINS
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack(empty, tokens.tokenizer_path()).count() == 0

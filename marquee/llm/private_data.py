@@ -31,8 +31,9 @@ PATTERNS = {
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\)[ .\-]?\d{3,4}(?:[ .\-]?\d{2,4}){1,3}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)|(?<![\d\-.])\d{3}[.\-]\d{3}[.\-]\d{4}(?![\d\-])",
     "name": rf"(?<=\b(?:{'|'.join(TITLES)})\.? )(?:{NAME}|\p{{Lu}}\.)(?: (?:{NAME}|\p{{Lu}}\.))*",
 }
-# What every text with an entity holds.
-HINT = rf"[@\d]|[=:]\s*[\"']|(?=[{''.join(sorted({title[0] for title in TITLES}))}])(?:{'|'.join(TITLES)})\.? \p{{Lu}}"
+# What every text with an entity holds, as a Java pattern.  Characters that Java doesn't know yet may be digits or letters.
+HINT = rf"[@\p{{Nd}}\p{{Cn}}]|[=:][\s\p{{IsWhite_Space}}]*[\"']|(?=[{''.join(sorted({title[0] for title in TITLES}))}])(?:{'|'.join(TITLES)})\.? \p{{Lu}}"
+NUMBERS = ("card", "ssn", "phone", "iban", "ip")
 FOUND = "kind string, value string, gender string"
 
 
@@ -41,16 +42,25 @@ def _finder() -> regex.Pattern:
     return regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 
 
+@lru_cache(maxsize=1)
+def _digits() -> dict[int, str]:
+    """The value of every script's digits, which stand in order from 0 to 9."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    return {ord(c): str(i % 10) for i, c in enumerate(regex.findall(r"\d", every))}
+
+
 def find_private(text: str | None) -> list[tuple[int, int, str, str, str]]:
     """(start, end, kind, value, gender) of every entity in a text, in order.
 
     Values that differ only in case (emails, addresses) or in the marks
-    between digits (numbers) are one entity.  Gender is "m", "f" or "n" (not told).
+    between digits or their script (numbers) are one entity.  Gender is "m", "f" or "n" (not told).
     A title tells a name; the text's other mentions of it need none.
     """
     found = []
     for match in _finder().finditer(text or ""):
         kind, raw, gender = match.lastgroup, match.group(), ""
+        if kind in NUMBERS and not raw.isascii():
+            raw = raw.translate(_digits())
         if kind == "email":
             value = raw.lower()
         elif kind in ("card", "ssn", "phone"):
@@ -169,6 +179,9 @@ def full_surrogate(made: dict[tuple[str, str], str], kind: str, value: str) -> s
 
 def dress(raw: str, kind: str, made: str) -> str:
     """Give a surrogate the marks between digits, the white space or the upper case that the original has at this place."""
+    if kind in NUMBERS and not raw.isascii():
+        zero = next(ord(c) - int(_digits()[ord(c)]) for c in raw if not c.isascii())
+        return dress(raw.translate(_digits()), kind, made).translate({ord("0") + i: zero + i for i in range(10)})
     if kind == "name":
         return "".join(word + space for word, space in zip(made.split(" "), [*re.findall(r"\s+", raw), ""]))
     if kind in ("card", "ssn", "phone"):

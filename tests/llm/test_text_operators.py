@@ -203,6 +203,20 @@ def test_mentions_of_a_name_agree(spark):
     assert len({text.split()[1] for text in got[3:]} | {given}) == 41
 
 
+def test_texts_with_private_data_are_searched(spark):
+    digits = [chr(zero) for zero, value in private_data._digits().items() if value == "0"]
+    # Made-up numbers in the digits of every script, and a made-up secret after a no-break space.
+    texts = ["".join(chr(ord(zero) + int(c)) if c.isdigit() else c for c in "055-123-4567") for zero in digits]
+    texts += ["token =\u00a0'abcdefgh'", "Mr Stone", "a@b.example"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = private_data.replace_private(docs, b"key").orderBy("doc_id").collect()
+    assert all(private_data.find_private(text) for text in texts)
+    assert [row.n_replaced for row in got] == [1] * len(texts)
+    plain = {row.text.translate(private_data._digits()) for row in got[: len(digits)]}
+    assert len(digits) > 60 and len(plain) == 1 and plain != {"055-123-4567"}
+    assert not any(row.text.isascii() for row in got[1 : len(digits)])
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     entities = spark.createDataFrame([("ip", f"1.1.1.{i}", "") for i in range(40)], private_data.FOUND)
     monkeypatch.setattr(private_data, "surrogate", lambda key, kind, value, gender, attempt: f"{hash_of(value, attempt) % 60}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,12 +30,14 @@ class WordEncoder:
     encoded once and remembered.  Sentence marks after a letter or digit are
     set apart first, as the tokenizer does by itself, so that fewer words
     differ.  At ``MOST_WORDS`` the memory starts afresh.
-    The strings of special tokens count as ordinary text.
+    The tokenizer looks for its added tokens before it lowers letters, so texts
+    that hold the string of one, in any case, are given to it whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added)) or r"[^\s\S]"
         (self.stop,) = self._ids(BREAK)
         self._forget()
 
@@ -63,6 +66,10 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, each text closed by ``end_id``, and where each text begins and ends."""
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.added, ignore_case=True), False)
+        direct = self.tokenizer.encode_batch_fast(texts.filter(whole).to_pylist(), add_special_tokens=False)
+        if direct:
+            texts = pc.if_else(whole, "", texts)
         words, bounds = split_words(pc.replace_substring_regex(texts, r"([a-zA-Z0-9])([.,!|%&$#*])", r"\1 \2"))
         coded = pc.ascii_lower(words).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -73,6 +80,11 @@ class WordEncoder:
         lengths = self.lengths[known]
         flat = self.ids[spread(self.starts[known], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[bounds]
+        if direct:
+            sizes = np.zeros(len(texts), np.int64)
+            sizes[whole.to_numpy(zero_copy_only=False)] = [len(own.ids) for own in direct]
+            flat = np.insert(flat, np.repeat(ends[:-1], sizes), np.concatenate([np.asarray(own.ids, np.uint16) for own in direct]))
+            ends = ends + np.append(0, np.cumsum(sizes))
         return np.insert(flat, ends[1:], end_id), ends + np.arange(len(ends))
 
 

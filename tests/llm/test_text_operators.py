@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -46,10 +47,18 @@ def docs(spark, rows):
 
 def encoded(rows: list[tuple]) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return {row[0]: tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [1] for row in rows}
 
 
+def test_added_tokens_keep_their_ids():
+    # Made-up texts around the strings of added tokens.
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "A.<|ENDOFTEXT|>b", None, "Plain, text.", "x <|startoftext|>. Y<|endoftext|><|endoftext|>", ""]
+    ids, ends = tokens.WordEncoder(tokens.tokenizer_path()).encode(pa.array(texts), 1)
+    got = [part.tolist() for part in np.split(ids, ends[1:-1])]
+    assert got == list(encoded(list(enumerate(texts))).values())
+    assert 49407 in got[0] and 49407 not in got[2]
+
+
 def test_packing_places_every_token_once(docs, rows):
     want, filled = encoded(rows), defaultdict(list)
     got = packing.pack(docs, tokens.tokenizer_path(), size=512).collect()

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.chunks import remove_repeated_passages
+from marquee.llm.fill_middle import fill_in_middle, restored
 from marquee.llm.inner_product import top_products
 from marquee.llm.mixing import plan_mixture
 from marquee.llm.near_vectors import near_vectors
 from marquee.llm.packing import pack
 from marquee.llm.private_data import replace_private
+from marquee.llm.quality import judge_quality, train_field
 from marquee.llm.repeated_strings import remove_repeated
 from marquee.llm.shingle_join import near_documents
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.tokens import tokenizer_path
 from marquee.llm.toxicity import score_toxicity, train
+from marquee.llm.whitening import fit_whitening, on_grid, whiten
 from marquee.session import checkpoint_root, new_run_id
 from marquee.sources.tables import table_path
 
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
@@ -102,3 +107,46 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
     return near_documents(read_documents(spark, root), words=4, percent=85)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep: word rules, then the share of content in lines, as learned from the quality labels."""
+    docs = read_documents(spark, root)
+    judged = judge_quality(docs, train_field(docs, read_labels(spark, root)))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, "content_share")
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples: lengths, and digests of each output and of the text restored from it."""
+    made = fill_in_middle(read_documents(spark, root))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors along their 32 main components, a row per vector and component.
+
+    ``deviation`` is NULL where it passes 64 bits, which takes tens of millions of vectors.
+    """
+    vectors = on_grid(spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding"))
+    found = fit_whitening(vectors)
+    if found is None:
+        return spark.createDataFrame([], WHITENED)
+    rows = whiten(vectors, found).select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, found.explained.tolist())), F.col("place")).alias("explained"),
+        F.lit(found.error).alias("identity_error"),
+    )

@@ -25,6 +25,7 @@ from marquee.plans.catalog import (
 )
 from marquee.plans.edits import apply_title_edits, normalized_edits
 from marquee.session import materialize
+from marquee.sources.crawl_csv import csv_files, parse_files, quarantined, sound_rows
 from marquee.sources.store import TableStore, bucket_count, touched_buckets
 
 STATE_TABLE = "key_state"
@@ -168,6 +169,27 @@ def build_catalog(
     return store.read(PROFILE_TABLE, entries)
 
 
+def build_catalog_from_csv(
+    spark: SparkSession,
+    path: str,
+    store: TableStore,
+    quarantine: str,
+    director_names: Iterable[str] = ("Zack Snyder", "Quentin Tarantino"),
+) -> DataFrame:
+    """Build and store the catalog from nine-column CSV files; return the profile.
+
+    Every record with nine sound fields counts as one scraped row, even if its
+    content repeats.  All others are written to the folder ``quarantine``,
+    replacing an earlier run's, with their file, number and raw text.  Name a
+    file after its delivery, so that a repeated delivery replaces it.
+    """
+    # Each record gets its id when it is stored, so later steps see the same one however often they run.
+    parsed = materialize(parse_files(csv_files(spark, path)).withColumn("scrape_id", F.monotonically_increasing_id()))
+    quarantined(parsed).write.mode("overwrite").parquet(quarantine)
+    rows = sound_rows(parsed, "scrape_id").withColumn("batch_id", F.lit(None).cast("long"))
+    return build_catalog(spark, rows, store, director_names)
+
+
 def restart_catalog_build(spark: SparkSession, scrapes: DataFrame, store: TableStore) -> tuple[DataFrame, list[str]]:
     """Rerun the build after a stopped run, returning the profile and the discarded leftovers.
 

@@ -25,7 +25,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions import (
     airing_status,
@@ -175,7 +174,7 @@ def merge_states(*states: DataFrame) -> DataFrame:
         aggs += [
             F.max("r_max").alias("r_max"),
             F.min("r_min").alias("r_min"),
-            F.sum("r_sum").cast("decimal(14,1)").alias("r_sum"),
+            F.sum("r_sum").cast("decimal(28,6)").alias("r_sum"),
             F.sum("r_n").alias("r_n"),
         ]
     if "votes_sum" in cols:
@@ -291,10 +290,6 @@ def ratings_display(ratings: DataFrame) -> DataFrame:
     )
 
 
-def empty_string_array() -> Column:
-    return F.array().cast(T.ArrayType(T.StringType()))
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each per-title table holds.  The
 # tests run it over the same Parquet tables, registered as views under their

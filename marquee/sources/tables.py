@@ -9,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pyspark.sql import types as T
-
 from marquee.schema import (
-    RAW_TEXT_COLUMNS,
     CRAWL_BATCHES_SCHEMA,
     CRAWL_FILES_SCHEMA,
     SCRAPES_SCHEMA,
@@ -47,22 +44,3 @@ def read_crawl_files(spark: SparkSession, root: str) -> DataFrame:
 def read_title_edits(spark: SparkSession, root: str) -> DataFrame:
     """Curation edits to catalog works."""
     return _read(spark, root, "title_edits", TITLE_EDITS_SCHEMA)
-
-
-RAW_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS])
-
-
-def read_titles_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Nine-column raw title rows from CSV files with a header, columns taken by position.
-
-    Quoted fields may hold commas, doubled quotes and line breaks.  A CSV file
-    has no NULLs, so every empty field, quoted or not, reads as ''.  Values
-    keep their leading and trailing spaces.  Files with multi-line records are
-    not split within a file, so deliver many files for parallel reads.
-    """
-    df = (
-        spark.read.schema(RAW_CSV_SCHEMA)
-        .options(header=True, multiLine=True, escape='"', quote='"', emptyValue="", nullValue="\u0000")
-        .csv(path)
-    )
-    return df.fillna("", RAW_TEXT_COLUMNS)

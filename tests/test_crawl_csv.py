@@ -8,10 +8,14 @@ import io
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.schema import CRAWL_FILES_SCHEMA
-from marquee.sources import read_crawl_files
+from marquee.plans.build import build_catalog_from_csv, stored_tables
+from marquee.plans.catalog import TABLE_COLUMNS, profile
+from marquee.schema import CRAWL_FILES_SCHEMA, RAW_TEXT_COLUMNS
+from marquee.sources import read_crawl_files, read_titles_csv
 from marquee.sources.crawl_csv import ingest_crawl_files
+from marquee.sources.store import TableStore
 from tests.conftest import data_dir
 
 HEADER = "MOVIES,YEAR,GENRE,RATING,ONE-LINE,STARS,VOTES,RunTime,Gross"
@@ -65,3 +69,65 @@ def test_bundled_files_match_python_csv(spark, folder):
     want_good, want_bad = _expected(bodies)
     assert got_good == want_good
     assert got_bad == want_bad
+
+
+def test_records_that_break_the_rules_are_quarantined_whole(spark):
+    # Made-up broken records for the test, each between sound ones.
+    sound = "A,B,C,D,E,F,G,H,I"
+    broken = {
+        "too short": "a,b",
+        "blank": "",
+        "text behind a quote": '"a"b,,,,,,,,',
+        "too long": ",,,,,,,,,",
+    }
+    odd = [",,,,,,,,", "a\rb,,,,,,,,", '"x\r\ny",,,,,,,,""""']
+    bodies = [f"{HEADER}\n{sound}\n{text}\n{sound}\n" for text in [*broken.values(), *odd]]
+    bodies += [f'{HEADER}\r\n{sound}\r\n"never,closed\r\n{sound}\r\n', f"{HEADER}\r\n{sound}\n{sound}", "", HEADER]
+    t = dt.datetime(2026, 1, 5)
+    files = spark.createDataFrame([(i, "", t, "utf-8", body) for i, body in enumerate(bodies)], CRAWL_FILES_SCHEMA)
+    rows, quarantine = ingest_crawl_files(files)
+    found = {(r.file_id, r.record_no): tuple(r)[2:] for r in rows.collect()}
+    kept = {(r.file_id, r.record_no): r.raw for r in quarantine.collect()}
+    assert kept == {(i, 2): text for i, text in enumerate(broken.values())} | {(7, 2): f'"never,closed\r\n{sound}\r\n'}
+    assert [found[i, 2][0] for i in (4, 5, 6)] == ["", "a\rb", "x\r\ny"]
+    assert found[6, 2][8] == '"'
+    assert not found.keys() & kept.keys()
+    assert len(found) + len(kept) == 7 * 3 + 2 + 2
+
+
+def test_csv_files_keep_values(spark, tmp_path):
+    # Made-up file for the test: quoted commas, doubled quotes, a line break, empty fields.
+    (tmp_path / "part-0.csv").write_text(
+        HEADER + '\n" Harbor, Lights ",(2010–2015),"\nDrama  ",8.0,"say ""hi""",,"1,200",90,\n'
+        'Paper Hearts,,Comedy,,"",Star: Ann Lee,,,$1.00\nshort,row\n',
+        encoding="utf-8",
+    )
+    rows, quarantine = read_titles_csv(spark, str(tmp_path))
+    assert sorted(map(tuple, rows.select(*RAW_TEXT_COLUMNS).collect())) == [
+        (" Harbor, Lights ", "(2010–2015)", "\nDrama  ", "8.0", 'say "hi"', "", "1,200", "90", ""),
+        ("Paper Hearts", "", "Comedy", "", "", "Star: Ann Lee", "", "", "$1.00"),
+    ]
+    assert [(r.file_id.rsplit("/", 1)[1], r.record_no, r.raw) for r in quarantine.collect()] == [("part-0.csv", 3, "short,row")]
+
+
+def test_catalog_from_csv_counts_every_sound_record(spark, tmp_path):
+    root = data_dir("odd")
+    bodies = {r["file_id"]: r["body"] for r in pq.read_table(f"{root}/crawl_files.parquet").to_pylist()}
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for file_id, body in bodies.items():
+        (folder / f"{file_id}.csv").write_bytes(body.encode())
+    # A second file with the same records: its content repeats, so it counts again.
+    (folder / "again.csv").write_bytes(next(iter(bodies.values())).encode())
+    good, bad = _expected(dict(enumerate([*bodies.values(), next(iter(bodies.values()))])))
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    got = build_catalog_from_csv(spark, str(folder), store, str(tmp_path / "bad"))
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(good.values())], ["scrape_id", *RAW_TEXT_COLUMNS])
+    want = profile(rows)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == len(bad) > 0
+    tables = stored_tables(store)
+    assert {name: df.columns for name, df in tables.items()} == TABLE_COLUMNS
+    total = tables["title_votes"].agg(F.sum("total_votes")).first()[0]
+    assert total == want.agg(F.sum("total_votes")).first()[0]

@@ -8,13 +8,17 @@ results write them under the session's shared store folder (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import cleaning as O
 from marquee.plans import analytics as A
 from marquee.plans import build as B
 from marquee.plans import catalog as C
 from marquee.plans import edits as Ed
+from marquee.plans import listings as L
 from marquee.plans import models as M
 from marquee.plans import people as P
 from marquee.plans import quality as Q
@@ -25,10 +29,12 @@ from marquee.streaming import scrapes as S
 from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits
 from marquee.sources.tables import table_path
 from marquee.sources.crawl_csv import ingest_crawl_files as parse_crawl_files
+from marquee.sources.csv_export import read_csv_records
 from marquee.sources.store import TableStore
 
 # Names used by the person-centred reports over the bundled catalog.
 DEFAULT_DIRECTORS = ("Marisol Quenby", "Tavin Oakhurst")
+REPORT_OPTIONS = {"votes_by_directors": {"names": DEFAULT_DIRECTORS}}
 DEFAULT_PERSON = "Ines de Valcourt"
 DEFAULT_START = "Marisol Quenby"
 DEFAULT_SEARCH_TERM = "harbor"
@@ -274,6 +280,17 @@ def duplicate_content_rows(spark: SparkSession, root: str) -> DataFrame:
     return A.duplicate_content_rows(A.one_per_scrape(read_scrapes(spark, root)))
 
 
+# --- titles over time ---------------------------------------------------------
+
+
+def current_title_listings(spark: SparkSession, root: str) -> DataFrame:
+    return L.current_title_listings(read_scrapes(spark, root))
+
+
+def title_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return L.title_monthly_trend(read_scrapes(spark, root))
+
+
 # --- data quality ------------------------------------------------------------
 
 
@@ -335,14 +352,37 @@ def catalog_store(spark: SparkSession) -> TableStore:
 
 def build_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Build, store and publish the catalog; returns one profile row per key."""
-    return B.build_catalog(spark, read_scrapes(spark, root), catalog_store(spark), DEFAULT_DIRECTORS)
+    return B.build_catalog(spark, read_scrapes(spark, root), catalog_store(spark), REPORT_OPTIONS)
 
 
 def export_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Build the catalog, then export its thirteen results as Parquet folders."""
     build_catalog(spark, root)
     tables = B.stored_tables(catalog_store(spark))
-    return B.export_catalog(spark, tables, store_dir(spark, "export"), DEFAULT_DIRECTORS)
+    return B.export_catalog(spark, tables, store_dir(spark, "export"), REPORT_OPTIONS)
+
+
+def export_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Build the catalog, export its thirteen results as CSV files, and return the records read back from them, in order."""
+    build_catalog(spark, root)
+    tables = B.stored_tables(catalog_store(spark))
+    folders = B.export_results({**tables, **B.reports(tables, REPORT_OPTIONS)}, store_dir(spark, "export_csv"), "csv")
+    parts = [read_csv_records(spark, folder).withColumn("name", F.lit(name)) for name, folder in folders.items()]
+    return reduce(DataFrame.unionAll, parts).orderBy("name", "file_id", "record_no").select("name", "fields")
+
+
+def build_folded_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store a catalog in which titles that differ only in letter case or accents are one work."""
+    store = TableStore(spark, store_dir(spark, "folded_catalog"))
+    return B.build_catalog(spark, read_scrapes(spark, root), store, REPORT_OPTIONS, fold_keys=True)
+
+
+def stored_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Build the catalog and edit it, then read all six reports by name in a new session that shares only the storage."""
+    apply_title_edits(spark, root)
+    later = spark.newSession()
+    B.publish_catalog(later, catalog_store(later))
+    return B.report_rows({name: later.table(name) for name in B.REPORTS})
 
 
 def snapshot_scrapes(spark: SparkSession, root: str) -> DataFrame:

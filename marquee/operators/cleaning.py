@@ -122,6 +122,13 @@ def fold_title_keys(clean: DataFrame) -> DataFrame:
     return grouped.select("title", F.min("title").over(w).alias("folded_title"))
 
 
+def fold_titles(df: DataFrame) -> DataFrame:
+    """``df`` with each title in the spelling that ``fold_title_keys`` chooses for it; NULL stays NULL."""
+    folds = fold_title_keys(df).withColumnRenamed("title", "_spelled")
+    joined = df.join(folds, F.col("title") == F.col("_spelled"), "left")
+    return joined.withColumn("title", F.col("folded_title")).select(*df.columns)
+
+
 def dedupe_raw_rows(scrapes: DataFrame) -> DataFrame:
     """Exact duplicate rows removed, comparing all columns with NULL equal to NULL."""
     return scrapes.distinct()
@@ -136,6 +143,7 @@ __all__ = [
     "dedupe_tokens",
     "fold_key",
     "fold_title_keys",
+    "fold_titles",
     "split_camel_case_names",
     "split_credits",
     "strip_role_labels",

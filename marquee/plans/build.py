@@ -9,11 +9,15 @@ a rerun replaces them atomically and a stopped run leaves nothing visible.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.cleaning import fold_titles
+from marquee.operators.grouping import number_rows
 from marquee.plans import reports as R
 from marquee.plans.catalog import (
     ALL_PARTS,
@@ -23,9 +27,10 @@ from marquee.plans.catalog import (
     key_state,
     merge_states,
 )
-from marquee.plans.edits import apply_title_edits, normalized_edits
+from marquee.plans.edits import APPLY_TITLE_EDITS_SQL, apply_title_edits, normalized_edits
 from marquee.session import materialize
 from marquee.sources.crawl_csv import csv_files, parse_files, quarantined, sound_rows
+from marquee.sources.csv_export import write_csv
 from marquee.sources.store import TableStore, bucket_count, touched_buckets
 
 STATE_TABLE = "key_state"
@@ -34,33 +39,51 @@ SEEN_TABLE = "seen_scrapes"
 BATCHES_TABLE = "applied_batches"
 EDITS_TABLE = "applied_edits"
 CATALOG_TABLES = list(TABLE_COLUMNS)
-REPORT_NAMES = [
-    "longest_concluded",
-    "top_grossing_after",
-    "top_rated_in_genres",
-    "cast_heavy_titles",
-    "notable_people",
-    "votes_by_directors",
-]
-
-
-def reports(tables: dict[str, DataFrame], director_names: Iterable[str] = ("Zack Snyder", "Quentin Tarantino")) -> dict[str, DataFrame]:
-    """The six reports over the seven per-title tables."""
-    t = tables
-    return {
-        "longest_concluded": R.longest_concluded(t["airing_years"]),
-        "top_grossing_after": R.top_grossing_after(t["airing_years"], t["title_gross"]),
-        "top_rated_in_genres": R.top_rated_in_genres(t["airing_years"], t["title_ratings"], t["title_genres"]),
-        "cast_heavy_titles": R.cast_heavy_titles(t["title_actors"], t["title_directors"]),
-        "notable_people": R.notable_people(t["title_actors"], t["title_directors"]),
-        "votes_by_directors": R.votes_by_directors(t["title_votes"], t["title_directors"], tuple(director_names)),
-    }
-
-
-def publish_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
-    """Expose each result by name so SQL can select from it."""
-    for name, df in frames.items():
+REPORTS_TABLE = "published_reports"
+# Each report with the per-title tables it reads.
+REPORTS = {
+    "longest_concluded": (R.longest_concluded, ["airing_years"]),
+    "top_grossing_after": (R.top_grossing_after, ["airing_years", "title_gross"]),
+    "top_rated_in_genres": (R.top_rated_in_genres, ["airing_years", "title_ratings", "title_genres"]),
+    "cast_heavy_titles": (R.cast_heavy_titles, ["title_actors", "title_directors"]),
+    "notable_people": (R.notable_people, ["title_actors", "title_directors"]),
+    "votes_by_directors": (R.votes_by_directors, ["title_votes", "title_directors"]),
+}
+
+
+def reports(tables: dict[str, DataFrame], options: dict[str, dict] | None = None) -> dict[str, DataFrame]:
+    """The six reports over the seven per-title tables; ``options`` holds parameters by report."""
+    options = options or {}
+    return {name: report(*[tables[t] for t in needed], **options.get(name, {})) for name, (report, needed) in REPORTS.items()}
+
+
+def publish_catalog(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
+    """Let SQL of this session select from the stored tables and reports by name; return the reports.
+
+    The reports are those that the last build published, over the tables as
+    they are stored now.  Call it in a new session, or to see later changes.
+    """
+    current = store.current()
+    tables = {name: store.read(name, current) for name in CATALOG_TABLES}
+    definitions = store.read(REPORTS_TABLE, current).collect() if REPORTS_TABLE in current else []
+    published = reports(tables, {r.name: json.loads(r.options) for r in definitions})
+    for name, df in {**tables, **published}.items():
         df.createOrReplaceTempView(name)
+    return published
+
+
+def report_rows(published: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all reports in one table: report, position in the report's order, title, other columns as text."""
+    parts = [
+        number_rows(df, "position").select(
+            F.lit(name).alias("report"),
+            "position",
+            "title",
+            F.array(*[F.col(c).cast("string") for c in df.columns if c != "title"]).alias("details"),
+        )
+        for name, df in published.items()
+    ]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def write_tables(
@@ -151,21 +174,31 @@ def build_catalog(
     spark: SparkSession,
     scrapes: DataFrame,
     store: TableStore,
-    director_names: Iterable[str] = ("Zack Snyder", "Quentin Tarantino"),
+    options: dict[str, dict] | None = None,
+    fold_keys: bool = False,
 ) -> DataFrame:
     """Build and store the seven per-title tables, publish the six reports, return the profile.
 
-    The source DataFrame is only read.  Running the build again writes new
-    versions with the same rows and commits them, replacing the old ones and
-    the curation edits applied to them.
+    ``options`` holds the reports' parameters by name.  They are stored too, so
+    that later sessions find the same reports.  With ``fold_keys``, titles that
+    differ only in letter case or accents are one work under one spelling; a
+    catalog built so can't be refreshed in part, as a new spelling may rename a
+    work.  The source DataFrame is only read.  Running the build again writes
+    new versions with the same rows and commits them, replacing the old ones
+    and the curation edits applied to them.
     """
     run_id = store.begin()
-    entries = write_catalog(store, run_id, key_state(scrapes, ALL_PARTS))
+    state = key_state(scrapes, ALL_PARTS)
+    if fold_keys:
+        # Folding one row per key, not per scrape, leaves no title with many rows.
+        state = merge_states(fold_titles(materialize(state)))
+    entries = write_catalog(store, run_id, state)
     entries[SEEN_TABLE] = store.append(run_id, SEEN_TABLE, scrapes.select("scrape_id").distinct())
     entries[BATCHES_TABLE] = store.append(run_id, BATCHES_TABLE, scrapes.select("batch_id").distinct())
+    published = [(name, json.dumps((options or {}).get(name, {}))) for name in REPORTS]
+    entries[REPORTS_TABLE] = store.write(run_id, REPORTS_TABLE, spark.createDataFrame(published, "name string, options string"))
     store.commit(run_id, entries, keep=False)
-    tables = {name: store.read(name, entries) for name in CATALOG_TABLES}
-    publish_views(spark, {**tables, **reports(tables, director_names)})
+    publish_catalog(spark, store)
     return store.read(PROFILE_TABLE, entries)
 
 
@@ -174,7 +207,7 @@ def build_catalog_from_csv(
     path: str,
     store: TableStore,
     quarantine: str,
-    director_names: Iterable[str] = ("Zack Snyder", "Quentin Tarantino"),
+    options: dict[str, dict] | None = None,
 ) -> DataFrame:
     """Build and store the catalog from nine-column CSV files; return the profile.
 
@@ -187,7 +220,7 @@ def build_catalog_from_csv(
     parsed = materialize(parse_files(csv_files(spark, path)).withColumn("scrape_id", F.monotonically_increasing_id()))
     quarantined(parsed).write.mode("overwrite").parquet(quarantine)
     rows = sound_rows(parsed, "scrape_id").withColumn("batch_id", F.lit(None).cast("long"))
-    return build_catalog(spark, rows, store, director_names)
+    return build_catalog(spark, rows, store, options)
 
 
 def restart_catalog_build(spark: SparkSession, scrapes: DataFrame, store: TableStore) -> tuple[DataFrame, list[str]]:
@@ -224,6 +257,7 @@ def refresh_catalog(spark: SparkSession, scrapes: DataFrame, store: TableStore,
     batches = spark.createDataFrame([(b,) for b in new_ids], "batch_id bigint")
     entries[BATCHES_TABLE] = store.append(run_id, BATCHES_TABLE, batches, current.get(BATCHES_TABLE))
     store.commit(run_id, entries)
+    publish_catalog(spark, store)
     return stored_profile(store)
 
 
@@ -249,27 +283,32 @@ def apply_edits_to_store(spark: SparkSession, store: TableStore, edits: DataFram
         state = store.read(STATE_TABLE, current, touched)
         entries = write_tables(store, run_id, state, count, every, current, touched)
         store.commit(run_id, entries | {EDITS_TABLE: entry})
+        publish_catalog(spark, store)
     return stored_profile(store)
 
 
-def export_catalog(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    out_dir: str,
-    director_names: Iterable[str] = ("Zack Snyder", "Quentin Tarantino"),
-) -> DataFrame:
-    """Write the seven tables and six reports to one folder each; report rows written.
+def export_results(frames: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write each result to its own folder under ``out_dir``, replacing an earlier export; return the folders.
 
-    Parquet keeps every value exactly, including padding spaces, newlines and
-    empty strings.  Each folder is overwritten, replacing an earlier export,
-    and the row counts are read back from the written files.
+    Parquet keeps every value exactly.  CSV files suit other programs: they
+    hold text only, with 'N/A' for a missing rating and '' for other NULLs.
     """
-    frames = {**tables, **reports(tables, director_names)}
-    counts = []
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown format {fmt!r}; expected 'parquet' or 'csv'")
+    folders = {name: f"{out_dir.rstrip('/')}/{name}" for name in frames}
     for name, df in frames.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        if fmt == "csv":
+            unrated = dict.fromkeys(["max_rating", "min_rating", "avg_rating"], "N/A") if name == "title_ratings" else {}
+            write_csv(df, folders[name], unrated)
+        else:
+            df.write.mode("overwrite").parquet(folders[name])
+    return folders
+
+
+def export_catalog(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, options: dict[str, dict] | None = None) -> DataFrame:
+    """Write the seven tables and six reports as Parquet folders; report the rows counted in the written files."""
+    folders = export_results({**tables, **reports(tables, options)}, out_dir)
+    counts = [(name, spark.read.parquet(folder).count()) for name, folder in folders.items()]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 
@@ -277,3 +316,49 @@ def snapshot_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Copy a table to a working location that later steps may replace; return the copy."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the six reports over the edited catalog.
+
+_BY_KEY = "title ASC NULLS FIRST, year_text ASC NULLS FIRST"
+STORED_REPORTS_SQL_TEMPLATE = f"""WITH edited AS ({APPLY_TITLE_EDITS_SQL}),
+listed AS (
+  SELECT *, title IS NOT NULL AND year_text IS NOT NULL AS keyed,
+    array_to_string(actors, ' , ') AS cast_text, array_to_string(directors, ' , ') AS directors_text,
+    array_to_string(genres, ' , ') AS genres_text
+  FROM edited
+)
+SELECT 'longest_concluded' AS report,
+  row_number() OVER (ORDER BY year_ended - year_released DESC NULLS LAST, {_BY_KEY}) AS position,
+  title, [CAST(year_ended - year_released AS VARCHAR)] AS details
+FROM listed WHERE airing_status = 'Series Concluded'
+UNION ALL
+SELECT * FROM (
+  SELECT 'top_grossing_after', row_number() OVER (
+      ORDER BY CASE WHEN keyed THEN total_numeric_gross END DESC NULLS LAST, {_BY_KEY}) AS position,
+    title, [CAST(year_released AS VARCHAR), CASE WHEN keyed THEN total_gross END]
+  FROM listed WHERE year_released > 2012
+) WHERE position <= 10
+UNION ALL
+SELECT 'top_rated_in_genres', row_number() OVER (ORDER BY avg_rating DESC, {_BY_KEY}),
+  title, [airing_status, CAST(avg_rating AS VARCHAR), genres_text]
+FROM listed WHERE keyed AND airing_status = 'On Going' AND avg_rating IS NOT NULL
+  AND len(list_filter(genres, lambda g: lower(g) = 'romance')) > 0 AND len(list_filter(genres, lambda g: lower(g) = 'comedy')) > 0
+UNION ALL
+SELECT 'cast_heavy_titles', row_number() OVER (ORDER BY len(actors) DESC, len(directors) DESC, {_BY_KEY}),
+  title, [CAST(len(actors) AS VARCHAR), CAST(len(directors) AS VARCHAR)]
+FROM listed WHERE keyed AND len(directors) >= 1 AND len(actors) >= len(directors) + 4
+UNION ALL
+SELECT 'notable_people', row_number() OVER (ORDER BY title ASC NULLS FIRST, people ASC), title, [people]
+FROM (SELECT title, cast_text AS people FROM listed UNION SELECT title, directors_text FROM listed)
+UNION ALL
+SELECT 'votes_by_directors', row_number() OVER (ORDER BY total_votes ASC NULLS FIRST, {_BY_KEY}),
+  title, [CAST(total_votes AS VARCHAR), directors_text]
+FROM listed WHERE keyed AND len(list_filter(directors, lambda d: lower(d) IN (NAMES))) > 0"""
+
+
+def stored_reports_sql(director_names: Iterable[str]) -> str:
+    """Reference SQL for all report rows, with the given director names."""
+    names = ", ".join("'" + name.lower().replace("'", "''") + "'" for name in director_names)
+    return STORED_REPORTS_SQL_TEMPLATE.replace("NAMES", names)

@@ -398,6 +398,16 @@ prof AS (
 
 PROFILE_SQL = PROFILE_CTE_SQL + "SELECT * FROM prof"
 
+# The same with titles that differ only in letter case or accents under one spelling.
+FOLDED_PROFILE_SQL = PROFILE_SQL.replace(
+    CLEAN_ROWS_SQL,
+    CLEAN_ROWS_SQL.replace("clean AS", "spelled AS")
+    + """,
+clean AS (
+  SELECT * REPLACE (min(title) OVER (PARTITION BY strip_accents(lower(title))) AS title) FROM spelled
+)""",
+)
+
 RATINGS_DISPLAY_SQL = (
     _TABLE_SQL_PREFIX
     + """SELECT title, year_text,

@@ -61,6 +61,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", "record_no", "raw", "fields", sound.alias("is_sound"))
 
 
+def plain_fields() -> Column:
+    """The column ``fields`` without the quotes that enclose them."""
+    return F.transform("fields", _unquote)
+
+
 def sound_rows(parsed: DataFrame, *ids: str) -> DataFrame:
     """The nine raw text columns of each sound record, by position, behind the columns ``ids``.
 

@@ -431,9 +431,8 @@ def stream_dedupe_scrapes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_running_votes(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "running_votes")
-    store = TableStore(spark, out)
-    S.running_votes(_scrape_feed(spark, root), store, ckpt)
-    return store.read("title_votes")
+    S.running_votes(_scrape_feed(spark, root), out, ckpt)
+    return S.latest_rows(spark.read.parquet(out), C.KEY)
 
 
 def stream_catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -445,16 +444,15 @@ def stream_catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_scrape_volume(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "volume")
-    store = TableStore(spark, out)
-    S.scrape_volume(_scrape_feed(spark, root), store, out + "/late_rows", ckpt)
-    return store.read("scrape_volume")
+    S.scrape_volume(_scrape_feed(spark, root), f"{out}/hours", f"{out}/late_rows", ckpt)
+    hours = S.latest_rows(spark.read.parquet(f"{out}/hours"), ["window_start"])
+    return hours.select("window_start", "window_end", "scrapes", "rated")
 
 
 def stream_hot_titles_daily(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "hot_titles")
-    store = TableStore(spark, out)
-    S.hot_titles_daily(_scrape_feed(spark, root), store, ckpt)
-    return S.top_daily(store.read("daily_key_scrapes"))
+    S.hot_titles_daily(_scrape_feed(spark, root), out, ckpt)
+    return S.top_daily(S.latest_rows(spark.read.parquet(out), ["day", *C.KEY]))
 
 
 # --- the co-credit graph ---------------------------------------------------------

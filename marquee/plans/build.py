@@ -2,9 +2,9 @@
 
 The build computes the mergeable key state once, stores it, and derives the
 seven per-title tables from the stored copy, so lineage is cut at shared
-storage and a lost executor only recomputes from files.  Tables are written as
-new versions and published by one commit (see ``marquee.sources.store``), so
-a rerun replaces them atomically and a stopped run leaves nothing visible.
+storage and a lost executor only recomputes from files.  All tables of a run
+replace the old ones at once (see ``marquee.sources.store``), so a stopped run
+leaves nothing visible and a rerun writes over what it left.
 """
 
 from __future__ import annotations
@@ -27,17 +27,18 @@ from marquee.plans.catalog import (
     key_state,
     merge_states,
 )
-from marquee.plans.edits import APPLY_TITLE_EDITS_SQL, apply_title_edits, normalized_edits
+from marquee.plans.edits import APPLY_TITLE_EDITS_SQL, apply_title_edits
+from marquee.schema import TITLE_EDITS_SCHEMA
 from marquee.session import materialize
 from marquee.sources.crawl_csv import csv_files, parse_files, quarantined, sound_rows
 from marquee.sources.csv_export import write_csv
-from marquee.sources.store import TableStore, bucket_count, touched_buckets
+from marquee.sources.store import TableStore
 
 STATE_TABLE = "key_state"
 PROFILE_TABLE = "title_profile"
-SEEN_TABLE = "seen_scrapes"
 BATCHES_TABLE = "applied_batches"
 EDITS_TABLE = "applied_edits"
+BATCH_RUNS = "batch runs"
 CATALOG_TABLES = list(TABLE_COLUMNS)
 REPORTS_TABLE = "published_reports"
 # Each report with the per-title tables it reads.
@@ -63,9 +64,8 @@ def publish_catalog(spark: SparkSession, store: TableStore) -> dict[str, DataFra
     The reports are those that the last build published, over the tables as
     they are stored now.  Call it in a new session, or to see later changes.
     """
-    current = store.current()
-    tables = {name: store.read(name, current) for name in CATALOG_TABLES}
-    definitions = store.read(REPORTS_TABLE, current).collect() if REPORTS_TABLE in current else []
+    tables = stored_tables(store)
+    definitions = store.read(REPORTS_TABLE).collect() if REPORTS_TABLE in store.current()["tables"] else []
     published = reports(tables, {r.name: json.loads(r.options) for r in definitions})
     for name, df in {**tables, **published}.items():
         df.createOrReplaceTempView(name)
@@ -86,87 +86,49 @@ def report_rows(published: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionAll, parts)
 
 
-def write_tables(
-    store: TableStore,
-    run_id: str,
-    state: DataFrame,
-    count: int,
-    edits: DataFrame | None = None,
-    current: dict | None = None,
-    touched: Iterable[int] = (),
-) -> dict:
-    """Write the profile of a stored key state, with curation edits applied, and its seven per-title projections.
-
-    With ``touched``, ``state`` holds every key of those buckets and only they
-    are rewritten; other buckets keep their committed folders.
-    """
-    current = current or {}
+def write_tables(store: TableStore, state: DataFrame, edits: DataFrame | None) -> dict[str, dict]:
+    """Write the profile of a stored key state, with curation edits applied, and its seven per-title projections."""
+    prof = finalize(state)
+    written = {PROFILE_TABLE: store.write(PROFILE_TABLE, prof if edits is None else apply_title_edits(prof, edits))}
+    stored = store.read(PROFILE_TABLE, written)
+    return written | {name: store.write(name, stored.select(*columns), spread=False) for name, columns in TABLE_COLUMNS.items()}
 
-    def put(name: str, df: DataFrame) -> dict:
-        return store.write_buckets(run_id, name, df, KEY, count, current.get(name), touched, gathered=True)
 
-    prof = finalize(state)
-    if edits is not None:
-        prof = apply_title_edits(prof, edits)
-    entries = {PROFILE_TABLE: put(PROFILE_TABLE, prof)}
-    stored = store.read(PROFILE_TABLE, entries, touched or None)
-    for name, cols in TABLE_COLUMNS.items():
-        entries[name] = put(name, stored.select(*cols))
-    return entries
-
-
-def write_catalog(
-    store: TableStore, run_id: str, state: DataFrame, current: dict | None = None, touched: Iterable[int] = ()
-) -> dict:
-    """Write a key state, then the profile and seven tables derived from the stored state and the stored edits."""
-    current = current or {}
-    base = current.get(STATE_TABLE)
-    count = base["count"] if base else bucket_count(store.spark)
-    entries = {STATE_TABLE: store.write_buckets(run_id, STATE_TABLE, state, KEY, count, base, touched)}
-    edits = store.read(EDITS_TABLE, current) if EDITS_TABLE in current else None
-    stored = store.read(STATE_TABLE, entries, touched or None)
-    return entries | write_tables(store, run_id, stored, count, edits, current, touched)
-
-
-def fold_into_state(old_state: DataFrame, delta: DataFrame) -> DataFrame:
-    """The stored state with a delta merged in; keys the delta does not touch are kept as stored."""
-    keys = delta.select(F.col("title").alias("_t"), F.col("year_text").alias("_y"))
-    match = old_state["title"].eqNullSafe(keys["_t"]) & old_state["year_text"].eqNullSafe(keys["_y"])
-    touched_old = old_state.join(keys, match, "left_semi")
-    untouched = old_state.join(keys, match, "left_anti")
-    return untouched.unionByName(merge_states(touched_old, delta))
-
-
-def fold_rows(store: TableStore, run_id: str, rows: DataFrame, current: dict) -> dict:
-    """Merge scraped rows into the stored catalog; return the entries of the tables it changes.
-
-    Rows whose scrape ids were counted before, by a batch run or a stream, are
-    left out.  Only the buckets holding keys of the other rows are rewritten;
-    the record of counted ids only grows by the new ones.
+def write_catalog(store: TableStore, state: DataFrame, edits: DataFrame | None = None) -> dict[str, dict]:
+    """Write a key state, then the profile and seven tables derived from the stored copy of it."""
+    written = {STATE_TABLE: store.write(STATE_TABLE, state)}
+    return written | write_tables(store, store.read(STATE_TABLE, written), edits)
+
+
+def batches_of(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.select("batch_id", F.lit(feed).alias("feed")).distinct()
+
+
+def fold_rows(store: TableStore, rows: DataFrame, feed: str) -> dict[str, dict]:
+    """Merge scraped rows into the stored catalog; return the entries of the written tables.
+
+    A crawl batch belongs to the ``feed`` that first brings rows of it, a stream
+    or the batch runs, and rows of it from other feeds are left out.  A feed
+    must bring each of its scrape ids in one call only.
     """
-    rows = materialize(rows)
-    if SEEN_TABLE in current:
-        rows = materialize(rows.join(store.read(SEEN_TABLE, current), "scrape_id", "left_anti"))
-    entries = {SEEN_TABLE: store.append(run_id, SEEN_TABLE, rows.select("scrape_id").distinct(), current.get(SEEN_TABLE))}
-    delta = key_state(rows, ALL_PARTS)
-    if STATE_TABLE not in current:
-        return entries | write_catalog(store, run_id, delta, current)
-    delta = materialize(delta)
-    touched = touched_buckets(delta, KEY, current[STATE_TABLE]["count"])
-    if not touched:
-        return entries
-    old = store.read(STATE_TABLE, current, touched)
-    return entries | write_catalog(store, run_id, fold_into_state(old, delta), current, touched)
+    tables = store.current()["tables"]
+    edits = store.read(EDITS_TABLE) if EDITS_TABLE in tables else None
+    if STATE_TABLE not in tables:
+        return write_catalog(store, key_state(rows, ALL_PARTS), edits) | {BATCHES_TABLE: store.write(BATCHES_TABLE, batches_of(rows, feed))}
+    owned = store.read(BATCHES_TABLE)
+    rows = rows.join(owned.filter(F.col("feed") != feed), "batch_id", "left_anti")
+    state = merge_states(store.read(STATE_TABLE), key_state(rows, ALL_PARTS))
+    batches = owned.union(batches_of(rows, feed)).distinct()
+    return write_catalog(store, state, edits) | {BATCHES_TABLE: store.write(BATCHES_TABLE, batches)}
 
 
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
-    """The seven committed per-title tables, resolved through one commit."""
-    current = store.current()
-    return {name: store.read(name, current) for name in CATALOG_TABLES}
+    """The seven stored per-title tables."""
+    return {name: store.read(name) for name in CATALOG_TABLES}
 
 
 def stored_profile(store: TableStore) -> DataFrame:
-    """The per-title profile of the committed catalog."""
+    """The per-title profile of the stored catalog."""
     return store.read(PROFILE_TABLE)
 
 
@@ -183,23 +145,25 @@ def build_catalog(
     that later sessions find the same reports.  With ``fold_keys``, titles that
     differ only in letter case or accents are one work under one spelling; a
     catalog built so can't be refreshed in part, as a new spelling may rename a
-    work.  The source DataFrame is only read.  Running the build again writes
-    new versions with the same rows and commits them, replacing the old ones
-    and the curation edits applied to them.
+    work.  The source DataFrame is only read.  Running the build again, be it
+    after a stopped run or a complete one, gives the same tables; they replace
+    the old ones and the curation edits applied to them.
     """
-    run_id = store.begin()
     state = key_state(scrapes, ALL_PARTS)
     if fold_keys:
         # Folding one row per key, not per scrape, leaves no title with many rows.
         state = merge_states(fold_titles(materialize(state)))
-    entries = write_catalog(store, run_id, state)
-    entries[SEEN_TABLE] = store.append(run_id, SEEN_TABLE, scrapes.select("scrape_id").distinct())
-    entries[BATCHES_TABLE] = store.append(run_id, BATCHES_TABLE, scrapes.select("batch_id").distinct())
+    written = write_catalog(store, state)
     published = [(name, json.dumps((options or {}).get(name, {}))) for name in REPORTS]
-    entries[REPORTS_TABLE] = store.write(run_id, REPORTS_TABLE, spark.createDataFrame(published, "name string, options string"))
-    store.commit(run_id, entries, keep=False)
+    no_edits = spark.createDataFrame([], TITLE_EDITS_SCHEMA)
+    others = {
+        BATCHES_TABLE: batches_of(scrapes, BATCH_RUNS),
+        EDITS_TABLE: no_edits,
+        REPORTS_TABLE: spark.createDataFrame(published, "name string, options string"),
+    }
+    store.replace(written | {name: store.write(name, df) for name, df in others.items()})
     publish_catalog(spark, store)
-    return store.read(PROFILE_TABLE, entries)
+    return stored_profile(store)
 
 
 def build_catalog_from_csv(
@@ -223,67 +187,37 @@ def build_catalog_from_csv(
     return build_catalog(spark, rows, store, options)
 
 
-def restart_catalog_build(spark: SparkSession, scrapes: DataFrame, store: TableStore) -> tuple[DataFrame, list[str]]:
-    """Rerun the build after a stopped run, returning the profile and the discarded leftovers.
-
-    Leftover version folders of a stopped run are never named by a commit, so
-    readers ignore them; the rerun writes complete new versions and commits.
-    """
-    leftovers = store.uncommitted_versions(CATALOG_TABLES + [STATE_TABLE, PROFILE_TABLE, SEEN_TABLE, BATCHES_TABLE, EDITS_TABLE])
-    return build_catalog(spark, scrapes, store), leftovers
-
-
 def refresh_catalog(spark: SparkSession, scrapes: DataFrame, store: TableStore, batch_ids: Iterable[int]) -> DataFrame:
     """Fold the rows of further crawl batches into the stored catalog.
 
-    Batches already applied are skipped, and scrape ids already counted are
-    removed with an anti-join, so reapplying a batch changes nothing.  Only
-    the buckets holding touched keys are re-aggregated and rewritten; the
-    others keep their committed files.
+    Only those rows are parsed and aggregated; the state of all other keys is
+    merged as it is stored.  Batches that are part of the catalog already are
+    skipped, so reapplying a batch changes nothing.
     """
-    wanted = sorted({int(b) for b in batch_ids})
-    current = store.current()
-    if BATCHES_TABLE in current:
-        applied = store.read(BATCHES_TABLE, current)
-        applied_ids = {r["batch_id"] for r in applied.filter(F.col("batch_id").isin(wanted)).collect()}
-    else:
-        applied_ids = set()
-    new_ids = [b for b in wanted if b not in applied_ids]
-    if not new_ids and STATE_TABLE in current:
-        return stored_profile(store)
-
-    run_id = store.begin()
-    entries = fold_rows(store, run_id, scrapes.filter(F.col("batch_id").isin(new_ids)), current)
-    batches = spark.createDataFrame([(b,) for b in new_ids], "batch_id bigint")
-    entries[BATCHES_TABLE] = store.append(run_id, BATCHES_TABLE, batches, current.get(BATCHES_TABLE))
-    store.commit(run_id, entries)
+    wanted = {int(b) for b in batch_ids}
+    if BATCHES_TABLE in store.current()["tables"]:
+        known = store.read(BATCHES_TABLE).filter(F.col("batch_id").isin(list(wanted)))
+        wanted -= {row.batch_id for row in known.collect()}
+        if not wanted:
+            return stored_profile(store)
+    store.replace(fold_rows(store, scrapes.filter(F.col("batch_id").isin(list(wanted))), BATCH_RUNS))
     publish_catalog(spark, store)
     return stored_profile(store)
 
 
 def apply_edits_to_store(spark: SparkSession, store: TableStore, edits: DataFrame) -> DataFrame:
-    """Apply curation edits to the committed catalog and publish the result in one commit.
+    """Apply curation edits to the stored catalog.
 
-    The edits are stored with the catalog, and every later rewrite of a bucket
-    applies them again, so a refresh keeps them.  Only the buckets holding
-    newly edited keys are read and rewritten.  Overridden keys get their new
-    measures in all seven tables and deleted keys leave all of them.  Edits
-    already stored are skipped, so reapplying them leaves the same tables.
+    The edits are stored with it and applied again by later refreshes.
+    Overridden keys get their new measures in all seven tables and deleted keys
+    leave all of them.  Edits stored before count once, so reapplying them
+    leaves the same tables.
     """
-    current = store.current()
-    run_id = store.begin()
-    if EDITS_TABLE in current:
-        edits = edits.join(store.read(EDITS_TABLE, current).select("edit_id"), "edit_id", "left_anti").select(*edits.columns)
-    entry = store.append(run_id, EDITS_TABLE, edits.dropDuplicates(["edit_id"]), current.get(EDITS_TABLE))
-    every = store.read(EDITS_TABLE, {EDITS_TABLE: entry})
-    count = current[STATE_TABLE]["count"]
-    added = spark.read.schema(every.schema).parquet(entry["parts"][-1])
-    touched = touched_buckets(normalized_edits(added), KEY, count)
-    if touched:
-        state = store.read(STATE_TABLE, current, touched)
-        entries = write_tables(store, run_id, state, count, every, current, touched)
-        store.commit(run_id, entries | {EDITS_TABLE: entry})
-        publish_catalog(spark, store)
+    if EDITS_TABLE in store.current()["tables"]:
+        edits = store.read(EDITS_TABLE).unionByName(edits)
+    written = {EDITS_TABLE: store.write(EDITS_TABLE, edits.dropDuplicates(["edit_id"]))}
+    store.replace(written | write_tables(store, store.read(STATE_TABLE), store.read(EDITS_TABLE, written)))
+    publish_catalog(spark, store)
     return stored_profile(store)
 
 

@@ -1,249 +1,92 @@
-"""A folder of versioned Parquet tables with atomic, all-or-nothing commits.
-
-Each write goes to a fresh version folder ``<root>/<table>/v=<run id>``, and a
-run becomes visible only when its commit record ``<root>/_commits/<number>``
-appears, which lists the folders of every table.  Readers resolve tables
-through the commit with the highest number, so they never see a half-written
-table, and a run that stops before committing leaves only version folders that
-no commit names.  Those are reported by :meth:`TableStore.uncommitted_versions`
-and ignored.  One run writes to a store at a time.
-
-Tables are stored in one of three ways, told apart by their commit entry:
-as one folder; in parts, to which a run only adds; or in hash buckets
-(``<version>/_bucket=<b>``), of which an update rewrites only those its keys
-fall in.  The entry keeps the number of buckets, so a cluster of any size can
-update the table.
+"""The tables of a catalog as Spark tables in shared storage, replaced together.
+
+Every table has two folders.  A run writes the one that isn't in use, and all of
+its tables take the place of the old ones when it replaces one small file,
+which says what folder of each table is current.  So readers never see half a
+run, the next run writes over what a stopped one left, and a replaced version
+stays readable until its table is written again.  One run writes at a time.
+
+Tables with the catalog key are bucketed by it, so joining them on the key needs
+no shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marquee.session import materialize, new_run_id
+from marquee.schema import KEY
 
 BUCKETS_CONF = "marquee.store.buckets"
-# An added part beyond this many merges all parts into one, so that reads open few folders.
-MOST_PARTS = 256
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Hash buckets of a new table: ``marquee.store.buckets``, else the cluster's parallelism, at least 8.
-
-    More buckets make each update rewrite less.
-    """
-    configured = spark.conf.get(BUCKETS_CONF, None)
-    return int(configured) if configured else max(8, spark.sparkContext.defaultParallelism)
-
-
-def bucket_of(keys: list[str], count: int) -> Column:
-    """The hash bucket of a row's keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
-
-
-def touched_buckets(df: DataFrame, keys: list[str], count: int) -> list[int]:
-    """The buckets that rows of ``df`` fall in (at most ``count`` numbers, collected)."""
-    return sorted(r[0] for r in df.select(bucket_of(keys, count).alias("b")).distinct().collect())
-
-
-def _folders(entry: str | dict) -> list[str]:
-    """All folders that a commit entry names."""
-    if isinstance(entry, str):
-        return [entry]
-    return entry["parts"] if "parts" in entry else list(entry["buckets"].values())
+    """Buckets of a written table: ``marquee.store.buckets``, else the cluster's parallelism, at least 8."""
+    return int(spark.conf.get(BUCKETS_CONF, None) or max(8, spark.sparkContext.defaultParallelism))
 
 
 class TableStore:
-    """Versioned tables under ``root`` (a shared folder, e.g. on HDFS or object storage)."""
+    """A set of tables under the folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def _path(self, path: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _version_path(self, name: str, run_id: str) -> str:
-        return f"{self.root}/{name}/v={run_id}"
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:012d}"
-
-    # -- writing --------------------------------------------------------------
-
-    def begin(self) -> str:
-        """Start a run; its writes stay invisible until :meth:`commit`."""
-        return new_run_id()
+        self.spark, self.root = spark, root.rstrip("/")
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._pointer = self._hadoop.Path(f"{self.root}/current.json")
+
+    def current(self) -> dict:
+        """What is in use: for each table its folder, buckets and schema; for each stream its last micro-batch."""
+        files = self._pointer.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if not files.exists(self._pointer):
+            return {"tables": {}, "streams": {}}
+        return json.loads(self.spark.read.text(self._pointer.toString(), wholetext=True).first().value)
 
-    def upsert(self, name: str, updates: DataFrame, keys: list[str], stream: str, epoch: int) -> None:
-        """Replace the rows of ``name`` whose keys appear in ``updates`` and commit the result.
+    def write(self, name: str, df: DataFrame, spread: bool = True) -> dict:
+        """Write a table's next version and return its entry for ``replace``.
 
-        Keys compare with NULL equal to NULL.  Only the buckets of those keys
-        are rewritten.  A micro-batch that the stream has already committed
-        changes nothing when it is replayed.
+        ``spread=False`` saves the shuffle where ``df`` is read from a table in
+        the same buckets.
         """
-        if self.has_applied(stream, epoch):
-            return
-        run_id, current, updates = self.begin(), self.current(), materialize(updates)
-        if name not in current:
-            entry = self.write_buckets(run_id, name, updates, keys, bucket_count(self.spark))
-        else:
-            count = current[name]["count"]
-            touched = touched_buckets(updates, keys, count)
-            old = self.read(name, current, touched)
-            changed = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
-            same = F.lit(True)
-            for k in keys:
-                same = same & old[k].eqNullSafe(changed["_u_" + k])
-            merged = old.join(changed, same, "left_anti").unionByName(updates)
-            entry = self.write_buckets(run_id, name, merged, keys, count, current[name], touched)
-        self.commit(run_id, {name: entry}, applied=(stream, epoch))
-
-    def write(self, run_id: str, name: str, df: DataFrame) -> str:
-        """Write one table version for the run and return its path."""
-        path = self._version_path(name, run_id)
-        df.write.mode("overwrite").parquet(path)
-        return path
-
-    def append(self, run_id: str, name: str, df: DataFrame, base: dict | None = None) -> dict:
-        """Write ``df`` as a further part of a table whose current entry is ``base``; return the new entry."""
-        parts = base["parts"] if base else []
-        if len(parts) >= MOST_PARTS:
-            df, parts = self.read(name, {name: base}).unionByName(df), []
-        return {"schema": df.schema.json(), "parts": [*parts, self.write(run_id, name, df)]}
-
-    def write_buckets(
-        self,
-        run_id: str,
-        name: str,
-        df: DataFrame,
-        keys: list[str],
-        count: int,
-        base: dict | None = None,
-        replace: Iterable[int] = (),
-        gathered: bool = False,
-    ) -> dict:
-        """Write ``df`` split into hash buckets of its keys; return the table's commit entry.
-
-        With ``base`` (the table's current entry) and ``replace`` (the buckets
-        ``df`` covers), those buckets take their new folders, or leave the
-        table if ``df`` has no rows for them, and all other buckets keep their
-        earlier folders.  ``gathered`` says that ``df`` is read from a table in
-        the same buckets, so its rows need no shuffle.
-        """
-        path = self._version_path(name, run_id)
-        bucketed = df.withColumn("_bucket", bucket_of(keys, count))
-        if not gathered:
-            bucketed = bucketed.repartition("_bucket")
-        bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-        buckets = dict(base["buckets"]) if base else {}
-        for b in replace:
-            buckets.pop(str(b), None)
-        for status in self._files.listStatus(self._path(path)):
-            folder = status.getPath().getName()
-            if folder.startswith("_bucket="):
-                buckets[folder.removeprefix("_bucket=")] = f"{path}/{folder}"
-        return {"schema": df.schema.json(), "count": count, "buckets": buckets}
-
-    def commit(
-        self, run_id: str, written: dict[str, str | dict], keep: bool = True, applied: tuple[str, int] | None = None
-    ) -> None:
-        """Publish the run: the written tables replace their earlier versions.
-
-        With ``keep`` the tables the run did not write stay at their current
-        versions; otherwise they are dropped from the catalog.  ``applied``
-        names the stream and micro-batch that the run has taken in.
-        """
-        number = self._newest()
-        last = self._record(number)
-        record = {
-            "run_id": run_id,
-            "tables": (last["tables"] if keep else {}) | written,
-            "streams": last["streams"] | (dict([applied]) if applied else {}),
-        }
-        draft, target = self._path(f"{self.root}/_commits/_draft-{run_id}"), self._path(self._commit_path(number + 1))
-        out = self._files.create(draft)
-        out.write(bytearray(json.dumps(record, sort_keys=True).encode()))
+        used = self.current()["tables"].get(name, {}).get("folder", "")
+        entry = {"folder": f"{self.root}/{name}/{'b' if used.endswith('/a') else 'a'}", "buckets": 0, "schema": df.schema.json()}
+        writer = df.write
+        if set(KEY) <= set(df.columns):
+            entry["buckets"] = bucket_count(self.spark)
+            writer = (df.repartition(entry["buckets"], *KEY) if spread else df).write.bucketBy(entry["buckets"], *KEY).sortBy(*KEY)
+        writer.mode("overwrite").option("path", entry["folder"]).saveAsTable(self._table_name(entry))
+        return entry
+
+    def replace(self, written: dict[str, dict], streams: dict[str, int] | None = None) -> None:
+        """Put all written tables in use at once; ``streams`` names the micro-batch of a stream that they take in."""
+        now = self.current()
+        record = {"tables": now["tables"] | written, "streams": now["streams"] | (streams or {})}
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        draft = self._hadoop.Path(f"{self.root}/next.json")
+        out = draft.getFileSystem(conf).create(draft, True)
+        out.write(bytearray(json.dumps(record).encode()))
         out.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise RuntimeError(f"another run has committed to {self.root} since this one began to commit")
-
-    # -- reading --------------------------------------------------------------
-
-    def _newest(self) -> int:
-        """The highest commit number, 0 before the first.  Numbers have no gaps, so a few look-ups find it."""
-
-        def exists(number: int) -> bool:
-            return self._files.exists(self._path(self._commit_path(number)))
-
-        high = 1
-        while exists(high):
-            high *= 2
-        low = high // 2
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if exists(middle) else (low, middle)
-        return low
-
-    def _record(self, number: int) -> dict:
-        if number == 0:
-            return {"tables": {}, "streams": {}}
-        return json.loads(self.spark.read.text(self._commit_path(number), wholetext=True).first().value)
+        over = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        over[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf).rename(draft, self._pointer, over)
 
-    def _log(self) -> list[dict]:
-        """All commit records, oldest first."""
-        return [self._record(number) for number in range(1, self._newest() + 1)]
-
-    def current(self) -> dict[str, str | dict]:
-        """Table name to commit entry, from the newest commit."""
-        return self._record(self._newest())["tables"]
-
-    def has_applied(self, stream: str, epoch: int) -> bool:
-        """Whether a stream's micro-batch is part of the committed tables."""
-        return self._record(self._newest())["streams"].get(stream, -1) >= epoch
-
-    def committed_runs(self) -> list[str]:
-        return [record["run_id"] for record in self._log()]
-
-    def has(self, name: str) -> bool:
-        return name in self.current()
-
-    def read(self, name: str, tables: dict | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The committed version of a table (``tables`` may pass an already resolved commit).
-
-        For a bucketed table, ``buckets`` limits the read to those buckets.
-        """
-        tables = self.current() if tables is None else tables
+    def read(self, name: str, written: dict[str, dict] | None = None) -> DataFrame:
+        """A table in use, or the version in ``written`` if it is there."""
+        tables = self.current()["tables"] | (written or {})
         if name not in tables:
-            raise KeyError(f"table {name!r} has no committed version under {self.root}")
+            raise KeyError(f"no table {name!r} under {self.root}")
         entry = tables[name]
-        if isinstance(entry, str):
-            return self.spark.read.parquet(entry)
+        # A table's files may have changed since this session last saw it, so it is declared anew.
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        paths = _folders(entry)
-        if buckets is not None:
-            paths = [entry["buckets"][str(b)] for b in buckets if str(b) in entry["buckets"]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def uncommitted_versions(self, names: list[str]) -> list[str]:
-        """Version folders of the given tables that no commit names (left by a stopped run)."""
-        committed = {
-            folder.rsplit("/_bucket=", 1)[0]
-            for record in self._log()
-            for entry in record["tables"].values()
-            for folder in _folders(entry)
-        }
-        found = []
-        for name in names:
-            folder = self._path(f"{self.root}/{name}")
-            if self._files.exists(folder):
-                found += [f"{self.root}/{name}/{status.getPath().getName()}" for status in self._files.listStatus(folder)]
-        return sorted(path for path in found if path not in committed)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        buckets = f"CLUSTERED BY ({', '.join(KEY)}) SORTED BY ({', '.join(KEY)}) INTO {entry['buckets']} BUCKETS" if entry["buckets"] else ""
+        table = self._table_name(entry)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {buckets} LOCATION '{entry['folder']}'")
+        return self.spark.table(table)
+
+    @staticmethod
+    def _table_name(entry: dict) -> str:
+        """The name under which Spark's catalog knows a version, one for each folder."""
+        return f"marquee_{hashlib.sha256(entry['folder'].encode()).hexdigest()[:24]}"

@@ -5,10 +5,10 @@ Redelivered rows share a scrape id and every value, so streaming
 de-duplication on the scrape id passes each row on once; its state lives in
 the query's checkpoint, so a stop and restart neither loses nor repeats rows.
 
-Results that change over time are upserted into versioned tables from
-``foreachBatch``.  Each commit records the stream (by its checkpoint folder) and
-the micro-batch it has taken in; a micro-batch replayed after a failure finds
-itself recorded and does nothing, which makes the sinks exactly-once.
+Results that change over time are written as updates: each micro-batch puts the
+rows that it changes into a folder of its own, and a reader takes the latest row
+of each key.  A micro-batch replayed after a failure writes its folder again, so
+nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from marquee.operators.grouping import top_n_per_group
 from marquee.plans.build import fold_rows, stored_profile
 from marquee.plans.catalog import KEY, clean_key
 from marquee.schema import SCRAPES_SCHEMA
+from marquee.session import materialize
 from marquee.sources.store import TableStore
 
 DEFAULT_LATENESS = "24 hours"
@@ -49,6 +50,22 @@ def _run(query_writer, checkpoint: str, available_now: bool):
     return q
 
 
+def _write_updates(counts: DataFrame, sink: str, checkpoint: str, available_now: bool):
+    """Write the rows that each micro-batch changes to its own folder of the table at ``sink``."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+
+    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table of updates."""
+    values = [name for name in updates.columns if name not in (*keys, "epoch")]
+    newest = updates.groupBy(*keys).agg(F.max(F.struct("epoch", *values)).alias("_newest"))
+    return newest.select(*keys, *[F.col(f"_newest.{name}") for name in values])
+
+
 def _late(us_limit: int = _LATE_US):
     return (F.unix_micros("received_at") - F.unix_micros("scraped_at")) > us_limit
 
@@ -68,15 +85,11 @@ def dedupe_scrapes(stream: DataFrame, sink: str, checkpoint: str, available_now:
 # --- running vote totals ----------------------------------------------------------
 
 
-def running_votes(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
-    """Keep per-key vote totals in ``store`` table ``title_votes``, updating changed keys each batch."""
+def running_votes(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Keep per-key vote totals as a table of updates at ``sink``, with the changed keys of each micro-batch."""
     rows = clean_key(stream.dropDuplicates(["scrape_id"])).select(*KEY, vote_count(F.col("votes")).alias("v"))
     totals = rows.groupBy(*KEY).agg(F.sum("v").alias("total_votes"))
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert("title_votes", batch, KEY, checkpoint, epoch_id)
-
-    return _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _write_updates(totals, sink, checkpoint, available_now)
 
 
 # --- the whole catalog --------------------------------------------------------------
@@ -86,17 +99,19 @@ def catalog_ingest(stream: DataFrame, store: TableStore, checkpoint: str, availa
     """Maintain the catalog's key state and seven tables from the stream.
 
     Each micro-batch's new rows become a key state that is merged into the
-    stored state for the keys it touches; late rows simply update their keys.
-    The store records which scrape ids it has counted, so the stream needs no
-    state of its own, and batch runs and streams may feed the same store.
+    stored one; late rows simply update their keys.  The whole catalog is
+    written anew each time, so let micro-batches be large.  Batch runs and
+    other streams may feed the same store: a crawl batch counts for the first
+    that brings it.
     """
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        if not store.has_applied(checkpoint, epoch_id):
-            run_id = store.begin()
-            store.commit(run_id, fold_rows(store, run_id, batch, store.current()), applied=(checkpoint, epoch_id))
+        # Replayed rows must be read too, as the stream keeps its own record of scrape ids while they pass.
+        rows = materialize(batch)
+        if store.current()["streams"].get(checkpoint, -1) < epoch_id:
+            store.replace(fold_rows(store, rows, checkpoint), {checkpoint: epoch_id})
 
-    return _run(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
+    return _run(stream.dropDuplicates(["scrape_id"]).writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
 def stored_catalog_profile(store: TableStore) -> DataFrame:
@@ -108,7 +123,7 @@ def stored_catalog_profile(store: TableStore) -> DataFrame:
 
 def scrape_volume(
     stream: DataFrame,
-    store: TableStore,
+    sink: str,
     late_sink: str,
     checkpoint: str,
     available_now: bool = True,
@@ -119,7 +134,7 @@ def scrape_volume(
     side table, the other counts on-time rows per hour.  The event-time
     watermark of one allowed lateness finalizes windows and bounds the state;
     on-time rows are never behind it when the feed arrives in order.  Changed
-    windows are upserted into ``store`` table ``scrape_volume``.
+    windows are written as updates at ``sink``.
     """
     late_q = _run(
         stream.filter(_late())
@@ -143,18 +158,14 @@ def scrape_volume(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "scrapes", "rated"
     )
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert("scrape_volume", batch, ["window_start"], checkpoint, epoch_id)
-
-    vol_q = _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint + "/volume", available_now)
-    return vol_q, late_q
+    return _write_updates(counts, sink, checkpoint + "/volume", available_now), late_q
 
 
 # --- daily hot titles -------------------------------------------------------------------
 
 
-def hot_titles_daily(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
-    """Per-day scrape counts per key from on-time rows, upserted into ``store`` table ``daily_key_scrapes``."""
+def hot_titles_daily(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Per-day scrape counts per key from on-time rows, as a table of updates at ``sink``."""
     on_time = (
         stream.filter(~_late())
         .withWatermark("scraped_at", DEFAULT_LATENESS)
@@ -166,11 +177,7 @@ def hot_titles_daily(stream: DataFrame, store: TableStore, checkpoint: str, avai
         .agg(F.count(F.lit(1)).alias("scrapes"))
         .select(utc_day(F.col("window.start")).alias("day"), *KEY, "scrapes")
     )
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        store.upsert("daily_key_scrapes", batch, ["day", *KEY], checkpoint, epoch_id)
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _write_updates(counts, sink, checkpoint, available_now)
 
 
 def top_daily(counts: DataFrame, n: int = 10) -> DataFrame:

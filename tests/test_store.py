@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -37,23 +38,22 @@ def test_build_twice_gives_the_same_tables(spark, scrapes, expected):
     tables_2 = {n: rows_of(df) for n, df in B.stored_tables(store).items()}
     assert not diff(first, expected) and not diff(second, expected)
     assert all(not diff(tables_1[n], tables_2[n]) for n in tables_1)
-    assert len(store.committed_runs()) == 2
+    # Both versions of a table stay, and no more.
+    assert sorted(os.listdir(f"{store.root}/title_votes")) == ["a", "b"]
     # The six reports are published as views.
     assert spark.table("longest_concluded").count() == spark.table("airing_years").filter(
         F.col("airing_status") == "Series Concluded"
     ).count()
 
 
-def test_restart_discards_a_stopped_run(spark, scrapes, expected):
+def test_a_rerun_replaces_what_a_stopped_run_left(spark, scrapes, expected):
     store = _store(spark, "restart")
     B.build_catalog(spark, scrapes.filter(F.col("batch_id") <= 2), store)
-    stopped = store.begin()
-    store.write(stopped, "airing_years", scrapes.select("title", "year_text").limit(3))
+    store.write("airing_years", scrapes.select("title", "year_text").limit(3))
     # Readers still see the complete older table, not the stopped run's rows.
     assert store.read("airing_years").count() > 3
-    profile, leftovers = B.restart_catalog_build(spark, scrapes, store)
-    assert any(stopped in p for p in leftovers)
-    assert not diff(rows_of(profile), expected)
+    assert not diff(rows_of(B.build_catalog(spark, scrapes, store)), expected)
+    assert not diff(rows_of(spark.read.parquet(store.current()["tables"]["airing_years"]["folder"])), rows_of(C.airing_years(scrapes)))
     assert not diff(rows_of(store.read("title_votes")), rows_of(C.per_title_table(scrapes, "title_votes")))
 
 
@@ -100,27 +100,19 @@ def test_edits_upsert_into_stored_tables(spark, scrapes):
     assert not diff(votes, [(r[0], r[1], r[10]) for r in want])
 
 
-def test_updates_rewrite_only_touched_buckets(spark, scrapes):
-    import datetime as dt
-
-    from marquee.schema import TITLE_EDITS_SCHEMA
-
+def test_reports_join_stored_tables_without_a_shuffle(spark, scrapes):
     store = _store(spark, "buckets")
     B.build_catalog(spark, scrapes, store)
-    before = store.current()["title_votes"]["buckets"]
-    key = store.read("title_votes").filter(F.col("title").isNotNull() & F.col("year_text").isNotNull()).first()
-    # A made-up curation edit on one existing key.
-    t = dt.datetime(2026, 2, 1)
-    edit = spark.createDataFrame(
-        [(1, key.title, key.year_text, "set", "votes", "7", "editor-test", t, t)], TITLE_EDITS_SCHEMA
-    )
-    B.apply_edits_to_store(spark, store, edit)
-    after = store.current()["title_votes"]["buckets"]
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert len(changed) == 1
-    votes = store.read("title_votes").filter((F.col("title") == key.title) & (F.col("year_text") == key.year_text))
-    assert [r.total_votes for r in votes.collect()] == [7]
-    assert store.read("title_votes").count() == len(rows_of(C.per_title_table(scrapes, "title_votes")))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        found = B.reports(B.stored_tables(store))
+        for name in ("top_grossing_after", "top_rated_in_genres", "cast_heavy_titles", "votes_by_directors"):
+            plan = found[name]._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan
+            assert "hashpartitioning" not in plan, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_refresh_keeps_the_bucket_count_of_the_store(spark, scrapes, expected):
@@ -147,12 +139,3 @@ def test_refresh_keeps_edits(spark, scrapes):
     B.apply_edits_to_store(spark, store, edits)
     got = rows_of(B.refresh_catalog(spark, scrapes, store, ids[2:]))
     assert not diff(got, rows_of(apply_title_edits(C.profile(scrapes), edits)))
-
-
-def test_added_parts_merge_beyond_a_number(spark, monkeypatch):
-    monkeypatch.setattr("marquee.sources.store.MOST_PARTS", 2)
-    store, entry = _store(spark, "parts"), None
-    for i in range(4):
-        entry = store.append(store.begin(), "t", spark.range(i, i + 1), entry)
-    assert len(entry["parts"]) == 2
-    assert sorted(r.id for r in store.read("t", {"t": entry}).collect()) == [0, 1, 2, 3]

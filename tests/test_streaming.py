@@ -64,25 +64,28 @@ def test_dedupe_emits_each_scrape_once_across_restart(spark, feed):
 def test_running_votes_equal_batch_totals(spark, feed):
     root, folder = feed
     work = _fresh("votes")
-    store = TableStore(spark, work + "/store")
-    S.running_votes(S.scrape_stream(spark, folder, max_files_per_trigger=2), store, work + "/ckpt")
+    S.running_votes(S.scrape_stream(spark, folder, max_files_per_trigger=2), work + "/out", work + "/ckpt")
     want = rows_of(C.per_title_table(read_scrapes(spark, root), "title_votes"))
-    assert not diff(rows_of(store.read("title_votes")), want)
+    assert not diff(rows_of(S.latest_rows(spark.read.parquet(work + "/out"), C.KEY)), want)
 
 
-def test_replayed_epoch_changes_nothing(spark):
+def test_replayed_micro_batch_changes_nothing(spark, feed):
+    root, folder = feed
     work = _fresh("replay")
-    store = TableStore(spark, work)
-    rows = spark.createDataFrame([("a", "(2001)", 5)], "title string, year_text string, total_votes bigint")
-    store.upsert("t", rows, C.KEY, "feed", 0)
-    more = spark.createDataFrame([("a", "(2001)", 9)], "title string, year_text string, total_votes bigint")
-    store.upsert("t", more, C.KEY, "feed", 0)
-    assert [tuple(r) for r in store.read("t").collect()] == [("a", "(2001)", 5)]
-    store.upsert("t", more, C.KEY, "feed", 1)
-    assert [tuple(r) for r in store.read("t").collect()] == [("a", "(2001)", 9)]
-    # Another stream counts its micro-batches from 0 again.
-    store.upsert("t", rows, C.KEY, "other feed", 0)
-    assert [tuple(r) for r in store.read("t").collect()] == [("a", "(2001)", 5)]
+    store, stream = TableStore(spark, work + "/store"), S.scrape_stream(spark, folder)
+    S.catalog_ingest(stream, store, work + "/ckpt")
+    # A failure between the last write and the query's own record of it.
+    (last,) = [n for n in os.listdir(work + "/ckpt/commits") if n.isdigit()]
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{work}/ckpt/commits/{name}")
+    S.catalog_ingest(stream, store, work + "/ckpt")
+    assert not diff(rows_of(B.stored_profile(store)), rows_of(C.profile(read_scrapes(spark, root))))
+
+
+def test_latest_row_of_each_key_counts(spark):
+    updates = [("a", 5, 0), ("b", 1, 0), ("a", 4, 1), (None, 2, 1), ("a", 9, 10)]
+    got = S.latest_rows(spark.createDataFrame(updates, "k string, n long, epoch int"), ["k"])
+    assert sorted(map(tuple, got.collect()), key=str) == [("a", 9), ("b", 1), (None, 2)]
 
 
 def test_stream_into_a_catalog_that_a_batch_build_filled(spark, feed):

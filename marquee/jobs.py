@@ -24,9 +24,10 @@ from marquee.plans import people as P
 from marquee.plans import quality as Q
 from marquee.plans import reports as R
 from marquee.plans import similarity as Sim
+from marquee.plans import spelling as Sp
 from marquee.session import checkpoint_root, materialize, new_run_id, store_dir
 from marquee.streaming import scrapes as S
-from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits
+from marquee.sources import read_crawl_batches, read_crawl_files, read_scrapes, read_title_edits, read_title_entries
 from marquee.sources.tables import table_path
 from marquee.sources.crawl_csv import ingest_crawl_files as parse_crawl_files
 from marquee.sources.csv_export import read_csv_records
@@ -499,4 +500,9 @@ def similar_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return Sim.title_spelling_clusters(C.clean_key(read_scrapes(spark, root).select(*C.KEY)))
+    return Sp.title_spelling_clusters(C.clean_key(read_scrapes(spark, root).select(*C.KEY)))
+
+
+def match_title_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog works that members mean by the titles they typed."""
+    return Sp.match_title_entries(read_title_entries(spark, root), title_votes(spark, root))

@@ -65,6 +65,16 @@ TITLE_EDITS_SCHEMA = T.StructType(
     ]
 )
 
+TITLE_ENTRIES_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("entered_at", T.TimestampType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("year_text", T.StringType()),
+    ]
+)
+
 # Airing status labels, in the order their rules are tried.
 SERIES_CONCLUDED = "Series Concluded"
 ON_GOING = "On Going"

@@ -6,6 +6,7 @@ from marquee.sources.tables import (
     read_crawl_files,
     read_scrapes,
     read_title_edits,
+    read_title_entries,
     table_path,
 )
 
@@ -14,6 +15,7 @@ __all__ = [
     "read_crawl_files",
     "read_scrapes",
     "read_title_edits",
+    "read_title_entries",
     "read_titles_csv",
     "table_path",
 ]

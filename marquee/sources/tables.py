@@ -14,6 +14,7 @@ from marquee.schema import (
     CRAWL_FILES_SCHEMA,
     SCRAPES_SCHEMA,
     TITLE_EDITS_SCHEMA,
+    TITLE_ENTRIES_SCHEMA,
 )
 
 
@@ -44,3 +45,8 @@ def read_crawl_files(spark: SparkSession, root: str) -> DataFrame:
 def read_title_edits(spark: SparkSession, root: str) -> DataFrame:
     """Curation edits to catalog works."""
     return _read(spark, root, "title_edits", TITLE_EDITS_SCHEMA)
+
+
+def read_title_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that members typed into their wish lists."""
+    return _read(spark, root, "title_entries", TITLE_ENTRIES_SCHEMA)

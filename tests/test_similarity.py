@@ -28,11 +28,6 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
 
 
-def test_prefix_length():
-    assert Sim.prefix_length(10, 0.8) == 3
-    assert Sim.prefix_length(3, 0.8) == 1
-
-
 def test_clusters_and_topics_cover_keys(spark, sf001):
     prof = jobs.catalog_profile(spark, sf001).cache()
     clusters = Sim.title_clusters(prof, k=6)
@@ -66,67 +61,6 @@ def test_set_similarity_join_is_exact(spark):
         assert set(got) == set(want)
 
 
-def _fold(text):
-    import unicodedata
-
-    d = unicodedata.normalize("NFD", text.casefold())
-    return "".join(c for c in d if not unicodedata.category(c).startswith("M"))
-
-
-def _lev(a, b):
-    prev = list(range(len(b) + 1))
-    for i, ca in enumerate(a, 1):
-        cur = [i]
-        for j, cb in enumerate(b, 1):
-            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
-        prev = cur
-    return prev[-1]
-
-
-def test_spelling_clusters_match_union_find(spark, sf001):
-    import re
-    from collections import defaultdict
-
-    from marquee.plans.catalog import clean_key
-    from marquee.sources import read_scrapes
-
-    clean = clean_key(read_scrapes(spark, sf001).select("title", "year_text"))
-    spellings = sorted({(r.title, r.year_text) for r in clean.collect() if r.title is not None}, key=repr)
-    form = {s: re.sub(r"[^\w]|_", "", _fold(s[0])) for s in spellings}
-    years = {s: re.sub(r"[^0-9]", "", s[1] or "") for s in spellings}
-    parent = {s: s for s in spellings}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    groups = defaultdict(list)
-    for s in spellings:
-        groups[years[s]].append(s)
-    for members in groups.values():
-        for a, b in itertools.combinations(members, 2):
-            if _lev(form[a], form[b]) <= 1:
-                parent[find(a)] = find(b)
-    clusters = defaultdict(list)
-    for s in spellings:
-        clusters[find(s)].append(s)
-    def key(s):
-        return (s[0], s[1] is not None, s[1] or "")
-
-    want = {}
-    for members in clusters.values():
-        head = min(members, key=key)
-        for s in members:
-            want[s] = (head, len(members))
-    got = {
-        (r.title, r.year_text): ((r.cluster_title, r.cluster_year_text), r.spellings)
-        for r in Sim.title_spelling_clusters(clean).collect()
-    }
-    assert got == want
-
-
 def test_similar_titles_shape(spark, sf001):
     rows = jobs.similar_titles(spark, sf001).collect()
     assert rows

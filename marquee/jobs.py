@@ -292,6 +292,10 @@ def title_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return L.title_monthly_trend(read_scrapes(spark, root))
 
 
+def review_title_edits(spark: SparkSession, root: str) -> DataFrame:
+    return L.review_title_edits(read_title_edits(spark, root), read_scrapes(spark, root))
+
+
 # --- data quality ------------------------------------------------------------
 
 
@@ -471,6 +475,10 @@ def degrees_from_person(spark: SparkSession, root: str) -> DataFrame:
     return P.degrees_from_person(materialize(_credits(spark, root)), DEFAULT_START)
 
 
+def unify_person_names(spark: SparkSession, root: str) -> DataFrame:
+    return P.unify_person_names(_credits(spark, root))
+
+
 # --- models ----------------------------------------------------------------------
 
 

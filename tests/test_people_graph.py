@@ -92,3 +92,24 @@ def test_pagerank(credits):
     assert set(got) == nodes
     assert abs(sum(got.values()) - 1.0) < 1e-6
     assert max(abs(got[v] - want[v]) / want[v] for v in nodes) < 1e-4
+
+
+def test_names_take_their_usual_spelling(spark):
+    # Made-up casts with run-together names.
+    rows = [
+        ("a", "(1)", ["Ann Lee", "AnnLee"], ["Bo Kim"]),
+        ("b", "(1)", ["Ann Lee"], ["AnnLee"]),
+        ("c", "(1)", ["AnnLee", "Rory McTavell"], []),
+        ("d", None, [], []),
+        ("e", "(1)", ["Bo Kim"], ["ann lee"]),
+    ]
+    df = spark.createDataFrame(rows, "title string, year_text string, actors array<string>, directors array<string>")
+    once = P.unify_person_names(df)
+    assert sorted(map(tuple, once.collect())) == [
+        ("a", "(1)", ["AnnLee"], ["Bo Kim"]),
+        ("b", "(1)", ["AnnLee"], ["AnnLee"]),
+        ("c", "(1)", ["AnnLee", "Rory McTavell"], []),
+        ("d", None, [], []),
+        ("e", "(1)", ["Bo Kim"], ["ann lee"]),
+    ]
+    assert sorted(map(tuple, P.unify_person_names(once).collect())) == sorted(map(tuple, once.collect()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from marquee.llm.repeated_strings import remove_repeated
 from marquee.llm.shingle_join import near_documents
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.tokens import tokenizer_path
-from marquee.llm.toxicity import score_toxicity, train
+from marquee.llm.toxicity import judge_toxicity
 from marquee.llm.whitening import fit_whitening, on_grid, whiten
 from marquee.session import checkpoint_root, new_run_id
 from marquee.sources.tables import table_path
@@ -34,8 +36,8 @@ def read_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The key of surrogates, from ``marquee.surrogate.key``; without one, surrogates can be recomputed by anyone."""
-    return spark.conf.get("marquee.surrogate.key", "no key set").encode()
+    """The key of surrogates, from ``marquee.surrogate.key``; without one, a new key for each run, which nobody knows."""
+    return spark.conf.get("marquee.surrogate.key", secrets.token_hex(32)).encode()
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +66,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents for toxicity with a network that never saw the labels of the held-out fifth."""
     docs = read_documents(spark, root).select("doc_id", "text", "lang")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    scored = score_toxicity(docs, train(docs, read_labels(spark, root).filter(~held_out)))
+    scored = judge_toxicity(docs, read_labels(spark, root).filter(~held_out))
     predicted = (F.col("toxicity") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"), "toxic")
 

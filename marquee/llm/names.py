@@ -10,6 +10,9 @@ TITLES = {
     "Господин": "m", "Госпожа": "f", "Κύριος": "m", "Κυρία": "f",
 }
 
+# Small words between a given and a family name; surrogates keep them.
+PARTICLES = "af al bin da de del della den der di dos du el la le los ten ter van von y zu".split()
+
 GIVEN = {
     ("latin", "m"): "Adam Albert Anton Arthur Bruno Carl Daniel David Edgar Emil Felix Frank Georg Hugo Ivan Jacob Jonas Julius Leon Lucas Martin Max Milan Oscar Otto Paul Peter Robert Samuel Simon Theo Thomas Victor Walter".split(),
     ("latin", "f"): "Ada Alice Anna Bella Carla Clara Diana Edith Elena Ella Emma Eva Flora Greta Hanna Helen Ida Irene Iris Jana Julia Laura Lena Lucia Maria Marta Mila Nina Nora Olga Paula Rosa Sara Sofia Vera".split(),

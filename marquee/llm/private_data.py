@@ -13,13 +13,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.arrow import slices
-from marquee.llm.names import FAMILY, GIVEN, TITLES
+from marquee.llm.columns import brought_back, quoted, set_aside
+from marquee.llm.names import FAMILY, GIVEN, PARTICLES, TITLES
 from marquee.session import Scratch
 
-NAME = r"\p{Lu}[\p{Ll}\p{M}]+(?:-\p{Lu}[\p{Ll}\p{M}]+)?"
+# A word of a name: Stone, STONE, McDonald, O'Brien, Lindqvist-Berg.
+NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+SMALL = rf"(?:(?:{'|'.join(PARTICLES)}) )*"
 # The first kind that matches at a place counts.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+\-]*@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)*\.\p{L}{2,}",
@@ -29,10 +33,10 @@ PATTERNS = {
     "card": r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-])",
     "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\)[ .\-]?\d{3,4}(?:[ .\-]?\d{2,4}){1,3}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}(?!\d)|(?<![\d\-.])\d{3}[.\-]\d{3}[.\-]\d{4}(?![\d\-])",
-    "name": rf"(?<=\b(?:{'|'.join(TITLES)})\.? )(?:{NAME}|\p{{Lu}}\.)(?: (?:{NAME}|\p{{Lu}}\.))*",
+    "name": rf"(?<=\b(?:{'|'.join(TITLES)})\.? {SMALL})(?:{NAME}|\p{{Lu}}\.)(?: {SMALL}(?:{NAME}|\p{{Lu}}\.))*",
 }
 # What every text with an entity holds, as a Java pattern.  Characters that Java doesn't know yet may be digits or letters.
-HINT = rf"[@\p{{Nd}}\p{{Cn}}]|[=:][\s\p{{IsWhite_Space}}]*[\"']|(?=[{''.join(sorted({title[0] for title in TITLES}))}])(?:{'|'.join(TITLES)})\.? \p{{Lu}}"
+HINT = rf"[@\p{{Nd}}\p{{Cn}}]|[=:][\s\p{{IsWhite_Space}}]*[\"']|(?=[{''.join(sorted({title[0] for title in TITLES}))}])(?:{'|'.join(TITLES)})\.? {SMALL}\p{{Lu}}"
 NUMBERS = ("card", "ssn", "phone", "iban", "ip")
 FOUND = "kind string, value string, gender string"
 
@@ -54,7 +58,9 @@ def find_private(text: str | None) -> list[tuple[int, int, str, str, str]]:
 
     Values that differ only in case (emails, addresses) or in the marks
     between digits or their script (numbers) are one entity.  Gender is "m", "f" or "n" (not told).
-    A title tells a name; the text's other mentions of it need none.
+    A title tells a name; the text's other mentions of it need none, be they
+    full, of the family name or of the first name, which has the kind "given"
+    and the full name as its value.  Names in capitals are the same names.
     """
     found = []
     for match in _finder().finditer(text or ""):
@@ -70,8 +76,9 @@ def find_private(text: str | None) -> list[tuple[int, int, str, str, str]]:
         else:
             value = raw
         if kind == "name":
-            title = text[: match.start()].rstrip(" .")[-12:].split()[-1:]
-            gender = TITLES.get(title[0].strip("\"'(«„“") if title else "", "n")
+            value = " ".join(map(_plain_case, raw.split(" ")))
+            before = [word for word in text[max(0, match.start() - 60) : match.start()].split() if word not in PARTICLES]
+            gender = TITLES.get(before[-1].strip("\"'(«„“.") if before else "", "n")
         found.append((match.start(), match.end(), kind, value, gender))
     names = {value: gender for *_, kind, value, gender in found if kind == "name"}
     return sorted(found + _mentions(text, names, found)) if names else found
@@ -81,10 +88,19 @@ def family_name(name: str) -> str:
     return name.rsplit(" ", 1)[-1]
 
 
+def _plain_case(word: str) -> str:
+    return word.title() if len(word) > 2 and word.isupper() else word
+
+
 def _mentions(text: str, names: dict[str, str], found: list[tuple]) -> list[tuple[int, int, str, str, str]]:
-    """Where names stand in full, or the family name alone, outside of what was found."""
-    forms = {family_name(name): "n" for name in names if not name.endswith(".")} | {name: gender for name, gender in names.items() if len(name) > 2}
-    if sum(text.count(family) for family in {family_name(name) for name in names}) <= len(names):
+    """Where names stand in full, or the family or first name alone, outside of what was found."""
+    forms = {name.split(" ")[0]: ("given", name, gender) for name, gender in names.items() if " " in name}
+    forms |= {family_name(name): ("name", family_name(name), "n") for name in names}
+    forms |= {name: ("name", name, gender) for name, gender in names.items()}
+    forms = {form: own for form, own in forms.items() if len(form) > 2 and not form.endswith(".")}
+    forms = {form.upper(): own for form, own in forms.items()} | forms
+    told = [text[start:end] for start, end, kind, *_ in found if kind == "name"]
+    if all(text.count(form) == sum(part.count(form) for part in told) for form in forms if " " not in form):
         return []
     longest = sorted(forms, key=len, reverse=True)
     pattern = re.compile(rf"(?<!\w)(?:{'|'.join(re.escape(form) for form in longest)})(?!\w)".replace(r"\ ", r"\s+"))
@@ -92,8 +108,7 @@ def _mentions(text: str, names: dict[str, str], found: list[tuple]) -> list[tupl
     for match in pattern.finditer(text):
         before = bisect_left(starts, match.end())
         if not before or found[before - 1][1] <= match.start():
-            value = " ".join(match.group().split())
-            mentions.append((match.start(), match.end(), "name", value, forms[value]))
+            mentions.append((match.start(), match.end(), *forms[" ".join(match.group().split())]))
     return mentions
 
 
@@ -136,10 +151,14 @@ def surrogate(key: bytes, kind: str, value: str, gender: str, attempt: int = 0)
         names = GIVEN[_script(value), gender if gender in ("m", "f") else "mf"[first.below(2)]]
         made = []
         for word in given:
+            if word in PARTICLES:
+                made.append(word)
+                continue
             others = [name for name in names if not name.startswith(word.rstrip("."))]
             made.append(others[Draws(key, "given", word, 1).below(len(others))])
         # Each further try adds a given name, so that no family runs out of surrogates.
-        made[-1] = "-".join([made[-1], *(others[draw.below(len(others))] for _ in range(attempt))])
+        last = max(i for i, word in enumerate(given) if word not in PARTICLES)
+        made[last] = "-".join([made[last], *(others[draw.below(len(others))] for _ in range(attempt))])
         short = ["-".join(f"{part[0]}." for part in new.split("-")) if old.endswith(".") else new for old, new in zip(given, made)]
         return " ".join([*short, family])
     if kind == "name":
@@ -172,7 +191,9 @@ def surrogate(key: bytes, kind: str, value: str, gender: str, attempt: int = 0)
 
 
 def full_surrogate(made: dict[tuple[str, str], str], kind: str, value: str) -> str:
-    """An entity's surrogate; a full name's takes its last word from the surrogate of the family name."""
+    """An entity's surrogate; a full name's takes its last word from that of the family name, and a first name is its first."""
+    if kind == "given":
+        return made["name", value].split(" ")[0]
     own = made[kind, value]
     return f"{own.rsplit(' ', 1)[0]} {made[kind, family_name(value)]}" if kind == "name" and " " in value else own
 
@@ -182,8 +203,9 @@ def dress(raw: str, kind: str, made: str) -> str:
     if kind in NUMBERS and not raw.isascii():
         zero = next(ord(c) - int(_digits()[ord(c)]) for c in raw if not c.isascii())
         return dress(raw.translate(_digits()), kind, made).translate({ord("0") + i: zero + i for i in range(10)})
-    if kind == "name":
-        return "".join(word + space for word, space in zip(made.split(" "), [*re.findall(r"\s+", raw), ""]))
+    if kind in ("name", "given"):
+        words = [new.upper() if old.isupper() else new for new, old in zip(made.split(" "), raw.split())]
+        return "".join(word + space for word, space in zip(words, [*re.findall(r"\s+", raw), ""]))
     if kind in ("card", "ssn", "phone"):
         digits = iter(made)
         return "".join(next(digits) if c.isdigit() else c for c in raw)
@@ -224,7 +246,7 @@ def surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
 
 def entities_of(text: str | None) -> set[tuple[str, str, str]]:
     """The distinct (kind, value, gender) of a text; a full name's family name is an entity too."""
-    found = {own[2:] for own in find_private(text)}
+    found = {own[2:] for own in find_private(text) if own[2] != "given"}
     return found | {("name", family_name(value), "n") for kind, value, _ in found if kind == "name"}
 
 
@@ -258,8 +280,8 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
                     at, n = end, n + 1
                 texts.append("".join([*out, text[at:]]) if n else text)
                 counts.append(n)
-            columns = [batch.column("rest"), pa.array(texts, pa.string()), pa.array(counts, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["rest", "text", "n_replaced"])
+            columns = [batch.column("doc_id"), batch.column("rest"), pa.array(texts, pa.string()), pa.array(counts, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "rest", "text", "n_replaced"])
 
     schema = pa.schema([("id", pa.int64()), ("kind", pa.string()), ("value", pa.string()), ("gender", pa.string())])
     scratch = Scratch(docs.sparkSession)
@@ -272,11 +294,9 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
     pairs = scratch.table(found.select("id", "kind", "value").join(made, ["kind", "value"]))
     pairs = pairs.groupBy("id").agg(F.collect_set(F.struct("kind", "value", "made")).alias("pairs"))
     columns = [name for name in docs.columns if name != "n_replaced"]
-    rows = docs.select(F.struct(*[name for name in columns if name != "text"]).alias("rest"), "text")
-    hit = rows.filter(likely).join(pairs, F.col("rest.doc_id").eqNullSafe(F.col("id")), "left")
-    hit = hit.select("rest", "text", "pairs")
-    kind = hit.schema["rest"].dataType.simpleString()
-    swapped = hit.mapInArrow(swap, f"rest {kind}, text string, n_replaced int")
-    whole = rows.filter(~likely).select("rest", "text", F.lit(0).alias("n_replaced"))
-    order = [F.col("text") if name == "text" else F.col(f"rest.`{name}`") for name in columns]
-    return swapped.unionByName(whole).select(*order, "n_replaced")
+    rows = set_aside(docs.select(*map(quoted, columns)), "doc_id", "text")
+    hit = rows.filter(likely).join(pairs, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "rest", "text", "pairs")
+    kept = [hit.schema[name] for name in ("doc_id", "rest", "text")]
+    swapped = hit.mapInArrow(swap, T.StructType([*kept, T.StructField("n_replaced", T.IntegerType())]))
+    whole = rows.filter(~likely).select("doc_id", "rest", "text", F.lit(0).alias("n_replaced"))
+    return swapped.unionByName(whole).select(*brought_back(columns, "doc_id", "text"), "n_replaced")

@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.arrow import hash_words, slices, split_words
+from marquee.session import materialize
 
 DIMS, FILTERS, WIDTHS = 16, 16, (1, 2, 3)
 PAD = max(WIDTHS) - 1
@@ -157,15 +159,15 @@ def best_threshold(counts: dict[int, np.ndarray]) -> float:
     return float(1 / (1 + np.exp(-(bins[k] + below) / 2 / BINS)))
 
 
-def find_thresholds(docs: DataFrame, labels: DataFrame, net: TextNet) -> dict[str | None, float]:
+def find_thresholds(scores: DataFrame, labels: DataFrame) -> dict[str | None, float]:
     """A threshold for each language with at least 10 toxic texts, and under None the one for all others.
 
-    ``labels`` has ``id`` and ``label``.  All its documents are scored; only
-    their numbers by language, label and bin come to the driver.
+    ``scores`` has ``doc_id, lang, toxicity`` and ``labels`` has ``id, label``;
+    only numbers of documents by language, label and bin come to the driver.
     """
-    scored = score_toxicity(docs.join(labels, F.col("doc_id") == F.col("id")).select("text", "lang", "label"), (net, {None: 0.5}))
     sure = F.greatest(F.least("toxicity", F.lit(1 - 1e-12)), F.lit(1e-12))
     place = F.floor(F.log(sure / (1 - sure)) * BINS).alias("place")
+    scored = scores.join(labels, F.col("doc_id") == F.col("id"))
     counts: dict = {None: defaultdict(lambda: np.zeros(2, np.int64))}
     for lang, label, at, n in scored.groupBy("lang", (F.col("label") > 0).cast("int"), place).count().collect():
         for group in {None, lang}:
@@ -173,12 +175,13 @@ def find_thresholds(docs: DataFrame, labels: DataFrame, net: TextNet) -> dict[st
     return {None: 0.5} | {lang: best_threshold(own) for lang, own in counts.items() if sum(n[1] for n in own.values()) >= 10}
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> tuple[TextNet, dict[str | None, float]]:
+def fit_network(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> tuple[TextNet, DataFrame | None]:
     """Fit a network on at most ``most`` labelled documents, chosen by a hash of their ids.
 
-    It learns from four fifths of them; all other labelled documents set the
-    thresholds, as scores of texts it learned from would be too good.
-    Rows without a label or an id are left out; without any toxic label nothing is toxic.
+    It learns from four fifths of them.  Returns the labels of all other
+    documents as ``id, label``, as scores of texts it learned from would be too
+    good to set thresholds by; None if no label is toxic.  Rows without a label
+    or an id are left out.
     """
     labelled = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
     chosen = labelled.orderBy(F.xxhash64("id"), "id").limit(most)
@@ -190,21 +193,47 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> tupl
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), batch.column("toxic"), words], ["id", "lang", "toxic", "words"])
 
     # As many rows as ``most`` at the most, so they can go to every task.
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("id", "lang", "toxic", "text")
+    texts = docs.select("doc_id", "text", "lang")
+    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("id", "lang", "toxic", "text")
     rows = sorted(rows.mapInArrow(encode, "id long, lang string, toxic int, words binary").collect(), key=lambda row: row.id)
     texts = [np.frombuffer(row.words, np.uint64) for row in rows]
     toxic = np.array([row.toxic for row in rows], np.float32)
     apart = np.random.default_rng(0).permutation(len(rows)) < len(rows) // 5
     net = TextNet([text for text, later in zip(texts, apart) if not later], toxic[~apart])
     if not toxic.any():
-        return net, {None: 1.1}
+        return net, None
     net.fit(texts, toxic, apart)
     learned = docs.sparkSession.createDataFrame([(row.id,) for row, later in zip(rows, apart) if not later], "learned long")
     others = labelled.join(F.broadcast(learned), F.col("id") == F.col("learned"), "left_anti")
-    return net, find_thresholds(docs, others.withColumnRenamed("toxic", "label"), net)
+    return net, others.select("id", F.col("toxic").alias("label"))
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> tuple[TextNet, dict[str | None, float]]:
+    """A network and the thresholds that suit it, for ``score_toxicity``; without any toxic label nothing is toxic.
+
+    All texts are scored where they lie, and their scores alone join the labels.
+    """
+    net, others = fit_network(docs, labels, most)
+    return net, {None: 1.1} if others is None else find_thresholds(score_texts(docs, net), others)
+
+
+def score_texts(docs: DataFrame, net: TextNet) -> DataFrame:
+    """``doc_id, lang, toxicity`` of all documents."""
+    return score_toxicity(docs.select("doc_id", "text", "lang"), (net, {None: 0.5}), keep_text=False).drop("toxic")
+
+
+def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, lang, toxicity, toxic`` of all documents by a network trained on ``labels``; each text is scored once."""
+    net, others = fit_network(docs, labels)
+    scores = materialize(score_texts(docs, net))
+    thresholds = {None: 1.1} if others is None else find_thresholds(scores, others)
+    limit = F.lit(thresholds.pop(None))
+    for lang, own in thresholds.items():
+        limit = F.when(F.col("lang") == lang, own).otherwise(limit)
+    return scores.withColumn("toxic", F.col("toxicity") >= limit)
 
 
-def score_toxicity(docs: DataFrame, model: tuple[TextNet, dict[str | None, float]]) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: tuple[TextNet, dict[str | None, float]], keep_text: bool = True) -> DataFrame:
     """Add ``toxicity`` (0 to 1, from the text alone) and ``toxic`` (whether it passes its language's threshold).
 
     Null and empty texts are scored as a text without words.  Columns of ``docs`` with these names are replaced.
@@ -218,8 +247,10 @@ def score_toxicity(docs: DataFrame, model: tuple[TextNet, dict[str | None, float
         for batch in slices(batches, "text", 1 << 21):
             scores = net.score(*word_hashes(batch.column("text")), tables)
             limits = [thresholds.get(lang, thresholds[None]) for lang in batch.column("lang").to_pylist()]
-            yield batch.append_column("toxicity", pa.array(scores)).append_column("toxic", pa.array(scores >= limits))
+            rest = batch if keep_text else batch.drop_columns(["text"])
+            yield rest.append_column("toxicity", pa.array(scores)).append_column("toxic", pa.array(scores >= limits))
 
-    kept = docs.select(*columns)
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept.schema.fields)
-    return kept.mapInArrow(work, f"{schema}, toxicity double, toxic boolean")
+    kept = docs.select(*[F.col(f"`{name}`") for name in columns])
+    fields = [field for field in kept.schema.fields if keep_text or field.name != "text"]
+    schema = T.StructType([*fields, T.StructField("toxicity", T.DoubleType()), T.StructField("toxic", T.BooleanType())])
+    return kept.mapInArrow(work, schema)

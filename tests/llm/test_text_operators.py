@@ -212,6 +212,24 @@ def test_mentions_of_a_name_agree(spark):
     assert len({text.split()[1] for text in got[3:]} | {given}) == 41
 
 
+def test_no_part_of_a_name_stays(spark):
+    # Made-up people with names of many forms.
+    texts = [
+        "Mr McDonald met Mr Paul Stone. Paul and PAUL STONE agreed. STONE left, Paulette stayed.",
+        "Mrs O'Brien called Frau Lindqvist-Berg; O'Brien was out.",
+        "Sr. Juan de la Cruz y Vega wrote. Señora de la Cruz answered Juan.",
+        "Dr. QUILLON saw Quillon.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [row.text for row in private_data.replace_private(docs, b"key").orderBy("doc_id").collect()]
+    for name in ("McDonald", "Donald", "Stone", "Brien", "Lindqvist", "Berg", "Juan", "Cruz", "Vega", "Quillon"):
+        assert not any(re.search(rf"\b{name}\b", text, re.I) for text in got), name
+    given, family, *rest = re.match(r"Mr \S+ met Mr (\S+) (\S+)\. (\S+) and (\S+) (\S+) agreed\. (\S+) left, Paulette stayed\.", got[0]).groups()
+    assert rest == [given, given.upper(), family.upper(), family.upper()]
+    assert re.fullmatch(r"Sr\. (\S+) de la \S+ y \S+ wrote\. Señora de la \S+ answered \1\.", got[2])
+    assert re.fullmatch(r"Dr\. (\S+) saw (\S+)\.", got[3]).group(1) == re.search(r"saw (\S+)\.", got[3]).group(1).upper()
+
+
 def test_texts_with_private_data_are_searched(spark):
     digits = [chr(zero) for zero, value in private_data._digits().items() if value == "0"]
     # Made-up numbers in the digits of every script, and a made-up secret after a no-break space.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import brought_back, set_aside
 from marquee.llm.jobs import read_documents, read_labels, surrogate_key
 from marquee.llm.mixing import mix
 from marquee.llm.packing import pack
@@ -20,29 +21,37 @@ from marquee.session import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents above their language's toxicity threshold."""
-    scored = score_toxicity(docs, train(docs, read_labels(spark, sf_dir)))
-    return scored.filter(~F.col("toxic")).select(*docs.columns)
+    """Without the documents above their language's toxicity threshold.
+
+    Null and empty texts stay.  Repeated rows share one fate, and so do equal texts of a language.
+    """
+    own = ("doc_id", "text", "lang")
+    scored = score_toxicity(set_aside(docs, *own), train(docs, read_labels(spark, sf_dir)))
+    return scored.filter(~F.col("toxic")).select(*brought_back(docs.columns, *own))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Only the document with the smallest id of each group of near copies; documents without words stay."""
-    copies = near_documents(docs).filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    """Only the document with the smallest id of each group of near copies.
+
+    Null texts and texts without words stay.  Rows that share an id stay or go together.
+    """
+    copies = near_documents(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """With surrogates for personal data, and lengths that fit the new texts."""
-    return replace_private(docs, surrogate_key(spark)).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """With surrogates for personal data, and lengths that fit the new texts; null texts stay null."""
+    hidden = replace_private(set_aside(docs, "doc_id", "text"), surrogate_key(spark))
+    return hidden.select(*brought_back(docs.columns, "doc_id", "text")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mixture of sources takes it."""
+    """Each document as often as the mixture of sources takes it; null and empty texts weigh nothing."""
     return mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences."""
+    """Token ids of all documents, placed in sequences; null and empty texts have the end mark only."""
     return pack(docs, tokenizer_path())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrow import hash_words, mix, slices, split_words
+from marquee.llm.bitmap import key_bitmap, may_hold
 from marquee.operators.graph import connected_components
 from marquee.session import Scratch
 
@@ -120,6 +121,8 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
+            batch = batch.filter(pa.array(may_hold(shared.value, ids)))
             found = [_shorten(own) for own in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
@@ -149,8 +152,10 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
 
     own = Scratch(docs.sparkSession)
     queries, members = own.table(queries), own.table(members)
-    asked = queries.select(F.col("query").alias("id")).union(members.select("member")).distinct()
-    found = own.table(docs.join(asked, F.col("doc_id") == F.col("id")).select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary"))
+    # Texts stay where they lie; only sets that are asked for, and a few more, are stored.
+    asked = queries.select(F.col("query").alias("id")).union(members.select("member"))
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(asked))
+    found = own.table(docs.mapInArrow(sets, "doc_id long, shingles binary"))
     parts = members.join(found, F.col("member") == F.col("doc_id")).groupBy("group", "part")
     parts = parts.agg(F.collect_list(F.struct("member", "shingles")).alias("own"))
     parts = parts.mapInArrow(unite, "group long, part int, own array<struct<member:long,shingles:binary>>, union binary")
@@ -206,13 +211,20 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sizes = scratch.table(groups.groupBy("component").agg(F.count("node").alias("size")))
     grouped = scratch.table(groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "size"))
     # Most rare shingles stand in one group only and can't lead to another.
-    tokens = full.select("id", F.explode("rare").alias("token"))
-    apart = tokens.join(grouped, "id").groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b"))
+    full = rare.table(full.select("id", "n", "rare").join(grouped, "id"))
+    tokens = full.select("group", F.explode("rare").alias("token"))
+    apart = tokens.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b"))
     apart = scratch.table(apart.filter("a != b").select("token"))
-    rows = scratch.table(tokens.join(apart, "token"))
-    rare.remove()
     scratch.release()
-    rows = scratch.table(rows.join(kinds.select("id", "n"), "id").join(grouped, "id"))
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(apart))
+
+    def keep_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column("token").to_numpy())))
+
+    tokens = full.select("id", "n", "group", "size", F.explode("rare").alias("token"))
+    rows = scratch.table(tokens.mapInArrow(keep_apart, tokens.schema).join(apart, "token"))
+    rare.remove()
     matrix = rows.groupBy("token", "group", "size").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     matrix = matrix.select(F.col("token").alias("its"), F.col("group").alias("other"), F.col("size").alias("others"), "least", "most")
     # The smaller group asks the larger one.

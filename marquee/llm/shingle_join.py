@@ -18,6 +18,8 @@ from marquee.session import Scratch
 
 CELLS, BLOCKS = 1 << 20, 64
 PASSES, MOST_MEMBERS = 4, 64
+# Two sets must share so many of their rarest shingles, or as many as they need in all, before they are compared.
+LEAST_SHARED = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,7 +87,7 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row: size and digest of its set, ``PASSES`` grouping keys, and the rarest shingles.
 
-    Two linked sets share one of their rarest ``n - needed + 1`` shingles, as
+    Two linked sets share ``k`` of their rarest ``n - needed + k`` shingles, as
     neither can miss more than ``n - needed`` of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
@@ -101,7 +103,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 keys.append([int(mix(own ^ seed).min().view(np.int64)) for seed in seeds] if n else [])
                 order = (shared.value[own % np.uint64(CELLS)].astype(np.uint64) << np.uint64(32)) | (own >> np.uint64(32))
                 needed = -(-percent * n // 100)
-                rare.append(own[np.argsort(order, kind="stable")[: n - needed + 1]].view(np.int64))
+                rare.append(own[np.argsort(order, kind="stable")[: n - needed + min(LEAST_SHARED, needed)]].view(np.int64))
             bounds = np.cumsum([0, *map(len, rare)]).astype(np.int32)
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(rare))))
@@ -230,8 +232,8 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     # The smaller group asks the larger one.
     ahead = F.struct("others", "other") > F.struct("size", "group")
     fits = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
-    queries = rows.join(matrix, (F.col("token") == F.col("its")) & ahead & fits).select(F.col("id").alias("query"), F.col("other").alias("group"))
-    queries = scratch.table(queries.distinct())
+    met = rows.join(matrix, (F.col("token") == F.col("its")) & ahead & fits).groupBy(F.col("id").alias("query"), "n", F.col("other").alias("group")).count()
+    queries = scratch.table(met.filter(F.col("count") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("n") / 100))).select("query", "group"))
     scratch.release()
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / MOST_MEMBERS)).cast("int").alias("part")
     members = grouped.join(queries.select("group").distinct(), "group").select("group", part, F.col("id").alias("member"))

@@ -17,7 +17,7 @@ from marquee.operators.graph import connected_components
 from marquee.session import Scratch
 
 CELLS, BLOCKS = 1 << 20, 64
-PASSES, MOST_MEMBERS = 4, 64
+PASSES, MOST_MEMBERS = 4, 16
 # Two sets must share so many of their rarest shingles, or as many as they need in all, before they are compared.
 LEAST_SHARED = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -132,14 +132,16 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
         for batch in batches:
             unions = [
                 b"" if len(own) == 1 else _shorten(np.unique(_restore(b"".join(one["shingles"] for one in own))))
-                for own in batch.column("own").to_pylist()
+                for own in map(pa.Scalar.as_py, batch.column("own"))
             ]
             yield batch.append_column("union", pa.array(unions, pa.binary()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for query, shingles, own, union in zip(*(batch.column(name).to_pylist() for name in ("query", "shingles", "own", "union"))):
+            # One row at a time, as a row holds many sets.
+            for row in zip(*(batch.column(name) for name in ("query", "shingles", "own", "union"))):
+                query, shingles, own, union = map(pa.Scalar.as_py, row)
                 asked = _restore(shingles)
                 if union and 100 * _common(asked, _restore(union)) < percent * len(asked):
                     continue

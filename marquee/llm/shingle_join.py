@@ -131,8 +131,8 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unions = [
-                b"" if len(own) == 1 else _shorten(np.unique(_restore(b"".join(one["shingles"] for one in own))))
-                for own in map(pa.Scalar.as_py, batch.column("own"))
+                b"" if len(own) == 1 else _shorten(np.unique(_restore(b"".join(one["shingles"] for one in own.as_py()))))
+                for own in batch.column("own")
             ]
             yield batch.append_column("union", pa.array(unions, pa.binary()))
 
@@ -141,7 +141,7 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, words:
             links = []
             # One row at a time, as a row holds many sets.
             for row in zip(*(batch.column(name) for name in ("query", "shingles", "own", "union"))):
-                query, shingles, own, union = map(pa.Scalar.as_py, row)
+                query, shingles, own, union = (value.as_py() for value in row)
                 asked = _restore(shingles)
                 if union and 100 * _common(asked, _restore(union)) < percent * len(asked):
                     continue

@@ -13,6 +13,8 @@ convergence test.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,10 +115,12 @@ def pagerank(
         dangling = stats[1] or 0.0
         if (stats[0] or 0.0) < rel_tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return ranks.select("node", "rank")
 
 
-def bfs_distances(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_distances(edges: DataFrame, start: str) -> DataFrame:
     """Fewest links from ``start`` to every reachable node with an edge.
 
     Returns ``(node, distance)`` with ``start`` at distance 0; a start without
@@ -126,7 +130,7 @@ def bfs_distances(edges: DataFrame, start: str, max_rounds: int = 10_000) -> Dat
     visited = edges.filter(F.col("src") == start).select(F.col("src").alias("node")).distinct()
     visited = visited.select("node", F.lit(0).alias("distance")).cache()
     frontier = visited.select("node")
-    for d in range(1, max_rounds + 1):
+    for d in count(1):
         nxt = (
             edges.join(frontier.withColumnRenamed("node", "src"), "src")
             .select(F.col("dst").alias("node"))

@@ -135,6 +135,36 @@ def test_repeated_passages_go_once(docs, rows):
     assert not any(got[doc_id].n_removed for doc_id in range(60))
 
 
+def test_shared_passages_go_whole(spark):
+    """Against all strings of 200 bytes, on made-up texts that share passages of 250 bytes and more."""
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz     éß日"
+
+    def prose(n: int) -> str:
+        return "".join(rng.choices(letters, k=n))
+
+    passages = [prose(rng.randint(250, 400)) for _ in range(150)]
+    parts = [[prose(rng.randint(0, 300))] for _ in range(200)]
+    for passage in passages:
+        for own in rng.sample(parts, rng.randint(2, 4)):
+            own += [passage, prose(rng.randint(5, 300))]
+    texts = ["".join(own) for own in parts]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(7, texts[7])], "doc_id long, text string").repartition(4)
+    got = {row.doc_id: row for row in chunks.remove_repeated_passages(docs).collect()}
+    seen, last = set(), Counter(data[i : i + 200] for data in map(str.encode, texts) for i in range(len(data) - 199))
+    for doc_id, text in enumerate(texts):
+        data = text.encode()
+        again, copied = np.zeros(len(data), bool), np.zeros(len(data), bool)
+        for i in range(len(data) - 199):
+            again[i : i + 200] |= last[data[i : i + 200]] > 1
+            copied[i : i + 200] |= data[i : i + 200] in seen
+            seen.add(data[i : i + 200])
+        left = np.frombuffer(data, np.uint8)[~copied].tobytes().decode(errors="ignore")
+        assert abs(len(got[doc_id].text) - len(left)) <= 2 * got[doc_id].n_spans  # a character may share its first bytes
+        assert abs(got[doc_id].n_repeated - again.sum()) <= 6 * len(parts[doc_id])
+        assert got[doc_id].n_removed == len(data) - len(got[doc_id].text.encode())
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_document_groups_match_brute_force(docs, rows, size, percent):
     sets = {}

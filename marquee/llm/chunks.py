@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.llm.arrow import mix, slices, text_bytes
 from marquee.session import Scratch
 
-WINDOW, RADIUS, LONGEST, PASSAGE = 16, 20, 256, 200
+WINDOW, RADIUS, LONGEST, PASSAGE, LANES = 16, 20, 256, 200, 64
 EDGE = LONGEST + WINDOW + 2 * RADIUS  # no shared passage goes on further than this beyond its last shared chunk
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 NONE = np.uint32(0xFFFFFFFF)
@@ -101,7 +101,7 @@ def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("at_id", pa.int64()), ("at_mark", pa.int64()), ("at", pa.int32()), ("back", pa.bool_()), ("beside", pa.binary())])
+    schema = pa.schema([("at_id", pa.int64()), ("at_mark", pa.int64()), ("at", pa.int32()), ("back", pa.bool_()), ("lane", pa.int32()), ("beside", pa.binary())])
     for batch in slices(batches, "text"):
         batch, rows = batch.filter(batch.column("asked").is_valid()), []
         for own, mark, text, asked in zip(*(batch.column(name).to_pylist() for name in ("id", "mark", "text", "asked"))):
@@ -118,6 +118,8 @@ def _ends_of_runs(chunks: DataFrame, twice: DataFrame) -> DataFrame:
 
     A run's chunks follow each other, and all of them are first places or none
     is.  The other place of a first one is the last, that of others the first.
+    Runs that share a place ask for it in up to ``LANES`` lanes, so that no
+    task serves all holders of a very common passage.
     """
     kept = F.col("first") == F.struct("id", "mark", "start")
     other = F.when(kept, F.col("last")).otherwise(F.col("first"))
@@ -137,7 +139,8 @@ def _ends_of_runs(chunks: DataFrame, twice: DataFrame) -> DataFrame:
     sides = F.inline(F.array(*(F.struct(F.col(name).alias("place"), F.lit(name == "before").alias("back")) for name in ("before", "after"))))
     ends = runs.select("id", "mark", "start", "end", "kept", sides)
     place = [F.col("place.id").alias("at_id"), F.col("place.mark").alias("at_mark"), F.col("place.start").alias("at")]
-    return ends.select("id", "mark", "start", "end", "kept", "back", *place)
+    lane = F.pmod(F.xxhash64("id", "mark"), F.lit(LANES)).cast("int").alias("lane")
+    return ends.select("id", "mark", "start", "end", "kept", "back", lane, *place)
 
 
 def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
@@ -179,9 +182,9 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFra
     twice = chunks.groupBy("high", "low").agg(F.min(here).alias("first"), F.max(here).alias("last")).filter("first != last")
     ends = scratch.table(_ends_of_runs(chunks, scratch.table(twice)))
     scratch.release()
-    asked = ends.groupBy(F.col("at_id").alias("id"), F.col("at_mark").alias("mark")).agg(F.collect_set(F.struct("at", "back")).alias("asked"))
-    beside = marked.join(asked, ["id", "mark"], "left").mapInArrow(_read_beside, "at_id long, at_mark long, at int, back boolean, beside binary")
-    place = ["at_id", "at_mark", "at", "back"]
+    asked = ends.groupBy(F.col("at_id").alias("id"), F.col("at_mark").alias("mark")).agg(F.collect_set(F.struct("at", "back", "lane")).alias("asked"))
+    beside = marked.join(asked, ["id", "mark"], "left").mapInArrow(_read_beside, "at_id long, at_mark long, at int, back boolean, lane int, beside binary")
+    place = ["at_id", "at_mark", "at", "back", "lane"]
     beside = beside.groupBy(*place).agg(F.first("beside").alias("beside"))
     runs = ends.join(beside, place).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end", "kept", "back", "beside")).alias("runs"))
     rows = marked.join(runs, ["id", "mark"], "left").select("doc_id", "text", "runs")

@@ -4,7 +4,8 @@ The build computes the mergeable key state once, stores it, and derives the
 seven per-title tables from the stored copy, so lineage is cut at shared
 storage and a lost executor only recomputes from files.  All tables of a run
 replace the old ones at once (see ``marquee.sources.store``), so a stopped run
-leaves nothing visible and a rerun writes over what it left.
+leaves nothing visible.  Each run goes on from the tables that it wrote itself,
+whatever other runs put in use meanwhile.
 """
 
 from __future__ import annotations
@@ -58,14 +59,16 @@ def reports(tables: dict[str, DataFrame], options: dict[str, dict] | None = None
     return {name: report(*[tables[t] for t in needed], **options.get(name, {})) for name, (report, needed) in REPORTS.items()}
 
 
-def publish_catalog(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
+def publish_catalog(spark: SparkSession, store: TableStore, written: dict[str, dict] | None = None) -> dict[str, DataFrame]:
     """Let SQL of this session select from the stored tables and reports by name; return the reports.
 
     The reports are those that the last build published, over the tables as
-    they are stored now.  Call it in a new session, or to see later changes.
+    they are stored now, or as a run has ``written`` them.  Call it in a new
+    session, or to see later changes.
     """
-    tables = stored_tables(store)
-    definitions = store.read(REPORTS_TABLE).collect() if REPORTS_TABLE in store.current()["tables"] else []
+    tables = stored_tables(store, written)
+    known = store.current()["tables"] | (written or {})
+    definitions = store.read(REPORTS_TABLE, written).collect() if REPORTS_TABLE in known else []
     published = reports(tables, {r.name: json.loads(r.options) for r in definitions})
     for name, df in {**tables, **published}.items():
         df.createOrReplaceTempView(name)
@@ -122,14 +125,14 @@ def fold_rows(store: TableStore, rows: DataFrame, feed: str) -> dict[str, dict]:
     return write_catalog(store, state, edits) | {BATCHES_TABLE: store.write(BATCHES_TABLE, batches)}
 
 
-def stored_tables(store: TableStore) -> dict[str, DataFrame]:
-    """The seven stored per-title tables."""
-    return {name: store.read(name) for name in CATALOG_TABLES}
+def stored_tables(store: TableStore, written: dict[str, dict] | None = None) -> dict[str, DataFrame]:
+    """The seven stored per-title tables, as they are in use or as a run has ``written`` them."""
+    return {name: store.read(name, written) for name in CATALOG_TABLES}
 
 
-def stored_profile(store: TableStore) -> DataFrame:
+def stored_profile(store: TableStore, written: dict[str, dict] | None = None) -> DataFrame:
     """The per-title profile of the stored catalog."""
-    return store.read(PROFILE_TABLE)
+    return store.read(PROFILE_TABLE, written)
 
 
 def build_catalog(
@@ -139,7 +142,18 @@ def build_catalog(
     options: dict[str, dict] | None = None,
     fold_keys: bool = False,
 ) -> DataFrame:
-    """Build and store the seven per-title tables, publish the six reports, return the profile.
+    """Build, store and publish the catalog as ``store_catalog`` does; return the profile."""
+    return stored_profile(store, store_catalog(spark, scrapes, store, options, fold_keys))
+
+
+def store_catalog(
+    spark: SparkSession,
+    scrapes: DataFrame,
+    store: TableStore,
+    options: dict[str, dict] | None = None,
+    fold_keys: bool = False,
+) -> dict[str, dict]:
+    """Build and store the seven per-title tables and publish the six reports; return the entries of the written tables.
 
     ``options`` holds the reports' parameters by name.  They are stored too, so
     that later sessions find the same reports.  With ``fold_keys``, titles that
@@ -161,9 +175,10 @@ def build_catalog(
         EDITS_TABLE: no_edits,
         REPORTS_TABLE: spark.createDataFrame(published, "name string, options string"),
     }
-    store.replace(written | {name: store.write(name, df) for name, df in others.items()})
-    publish_catalog(spark, store)
-    return stored_profile(store)
+    written |= {name: store.write(name, df) for name, df in others.items()}
+    store.replace(written)
+    publish_catalog(spark, store, written)
+    return written
 
 
 def build_catalog_from_csv(
@@ -200,25 +215,30 @@ def refresh_catalog(spark: SparkSession, scrapes: DataFrame, store: TableStore,
         wanted -= {row.batch_id for row in known.collect()}
         if not wanted:
             return stored_profile(store)
-    store.replace(fold_rows(store, scrapes.filter(F.col("batch_id").isin(list(wanted))), BATCH_RUNS))
-    publish_catalog(spark, store)
-    return stored_profile(store)
+    written = fold_rows(store, scrapes.filter(F.col("batch_id").isin(list(wanted))), BATCH_RUNS)
+    store.replace(written)
+    publish_catalog(spark, store, written)
+    return stored_profile(store, written)
 
 
-def apply_edits_to_store(spark: SparkSession, store: TableStore, edits: DataFrame) -> DataFrame:
-    """Apply curation edits to the stored catalog.
+def apply_edits_to_store(
+    spark: SparkSession, store: TableStore, edits: DataFrame, built: dict[str, dict] | None = None
+) -> DataFrame:
+    """Apply curation edits to the stored catalog, or to the tables that a run has ``built``.
 
     The edits are stored with it and applied again by later refreshes.
     Overridden keys get their new measures in all seven tables and deleted keys
     leave all of them.  Edits stored before count once, so reapplying them
     leaves the same tables.
     """
-    if EDITS_TABLE in store.current()["tables"]:
-        edits = store.read(EDITS_TABLE).unionByName(edits)
-    written = {EDITS_TABLE: store.write(EDITS_TABLE, edits.dropDuplicates(["edit_id"]))}
-    store.replace(written | write_tables(store, store.read(STATE_TABLE), store.read(EDITS_TABLE, written)))
-    publish_catalog(spark, store)
-    return stored_profile(store)
+    tables = store.current()["tables"] | (built or {})
+    if EDITS_TABLE in tables:
+        edits = store.read(EDITS_TABLE, tables).unionByName(edits)
+    edited = {EDITS_TABLE: store.write(EDITS_TABLE, edits.dropDuplicates(["edit_id"]))}
+    written = tables | edited | write_tables(store, store.read(STATE_TABLE, tables), store.read(EDITS_TABLE, edited))
+    store.replace(written)
+    publish_catalog(spark, store, written)
+    return stored_profile(store, written)
 
 
 def export_results(frames: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:

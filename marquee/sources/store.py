@@ -1,10 +1,12 @@
 """The tables of a catalog as Spark tables in shared storage, replaced together.
 
-Every table has two folders.  A run writes the one that isn't in use, and all of
-its tables take the place of the old ones when it replaces one small file,
-which says what folder of each table is current.  So readers never see half a
-run, the next run writes over what a stopped one left, and a replaced version
-stays readable until its table is written again.  One run writes at a time.
+Every store object writes its tables to two folders of its own in turn, never to
+the one in use, and all tables of a run take the place of the old ones when it
+adds one small file to the folder ``current``, whose newest file says what folder
+of each table is in use.  So readers never see half a run, and runs at the same
+time don't write over each other's files: the last one to finish is in use, and
+what the others wrote stays readable.  Folders that the newest file doesn't name
+can be deleted once nothing reads from them.
 
 Tables with the catalog key are bucketed by it, so joining them on the key needs
 no shuffle.
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marquee.schema import KEY
+from marquee.session import new_run_id
 
 BUCKETS_CONF = "marquee.store.buckets"
 
@@ -34,14 +37,22 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._pointer = self._hadoop.Path(f"{self.root}/current.json")
+        self._records = self._hadoop.Path(f"{self.root}/current")
+        self._files = self._records.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._run = new_run_id()
+        self._put_in_use: dict[str, dict] = {}
 
     def current(self) -> dict:
         """What is in use: for each table its folder, buckets and schema; for each stream its last micro-batch."""
-        files = self._pointer.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if not files.exists(self._pointer):
+        newest = self._newest()
+        if newest is None:
             return {"tables": {}, "streams": {}}
-        return json.loads(self.spark.read.text(self._pointer.toString(), wholetext=True).first().value)
+        return json.loads(self.spark.read.text(f"{self.root}/current/{newest}", wholetext=True).first().value)
+
+    def _newest(self) -> str | None:
+        if not self._files.exists(self._records):
+            return None
+        return max((file.getPath().getName() for file in self._files.listStatus(self._records)), default=None)
 
     def write(self, name: str, df: DataFrame, spread: bool = True) -> dict:
         """Write a table's next version and return its entry for ``replace``.
@@ -49,8 +60,9 @@ class TableStore:
         ``spread=False`` saves the shuffle where ``df`` is read from a table in
         the same buckets.
         """
-        used = self.current()["tables"].get(name, {}).get("folder", "")
-        entry = {"folder": f"{self.root}/{name}/{'b' if used.endswith('/a') else 'a'}", "buckets": 0, "schema": df.schema.json()}
+        used = (self.current()["tables"] | self._put_in_use).get(name, {}).get("folder", "")
+        side = "b" if used.startswith(f"{self.root}/{name}/a/") else "a"
+        entry = {"folder": f"{self.root}/{name}/{side}/{self._run}", "buckets": 0, "schema": df.schema.json()}
         writer = df.write
         if set(KEY) <= set(df.columns):
             entry["buckets"] = bucket_count(self.spark)
@@ -62,14 +74,17 @@ class TableStore:
         """Put all written tables in use at once; ``streams`` names the micro-batch of a stream that they take in."""
         now = self.current()
         record = {"tables": now["tables"] | written, "streams": now["streams"] | (streams or {})}
-        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
-        draft = self._hadoop.Path(f"{self.root}/next.json")
-        out = draft.getFileSystem(conf).create(draft, True)
+        number = int((self._newest() or "0").split("-")[0]) + 1
+        name = f"{number:012d}-{new_run_id()}.json"
+        draft = self._hadoop.Path(f"{self.root}/drafts/{name}")
+        out = self._files.create(draft, True)
         out.write(bytearray(json.dumps(record).encode()))
         out.close()
-        over = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
-        over[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf).rename(draft, self._pointer, over)
+        self._files.mkdirs(self._records)
+        # Records are added, never changed, so a reader finds a whole one at any time.
+        if not self._files.rename(draft, self._hadoop.Path(f"{self.root}/current/{name}")):
+            raise OSError(f"can't put {name} in use under {self.root}")
+        self._put_in_use |= {name: entry for name, entry in written.items() if entry["folder"].endswith(self._run)}
 
     def read(self, name: str, written: dict[str, dict] | None = None) -> DataFrame:
         """A table in use, or the version in ``written`` if it is there."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import build as B
 from marquee.plans import catalog as C
+from marquee.schema import TITLE_EDITS_SCHEMA
 from marquee.sources import read_scrapes
 from marquee.sources.store import BUCKETS_CONF, TableStore
 from tests.conftest import data_dir
@@ -46,6 +47,22 @@ def test_build_twice_gives_the_same_tables(spark, scrapes, expected):
     ).count()
 
 
+def test_runs_at_the_same_time_keep_their_own_tables(spark, scrapes, expected):
+    root = _store(spark, "shared").root
+    first, other = TableStore(spark, root), TableStore(spark, root)
+    written = B.store_catalog(spark, scrapes, first)
+    profile = B.stored_profile(first, written)
+    # Another run replaces the catalog twice before the first run's results are read.
+    for _ in range(2):
+        B.build_catalog(spark, scrapes.filter(F.col("batch_id") <= 2), other)
+    assert not diff(rows_of(profile), expected)
+    assert not diff(rows_of(B.stored_tables(first, written)["title_votes"]), rows_of(C.per_title_table(scrapes, "title_votes")))
+    # The first run goes on from its own tables.
+    edits = spark.createDataFrame([], TITLE_EDITS_SCHEMA)
+    assert not diff(rows_of(B.apply_edits_to_store(spark, first, edits, written)), expected)
+    assert not diff(rows_of(first.read("title_profile")), expected)
+
+
 def test_a_rerun_replaces_what_a_stopped_run_left(spark, scrapes, expected):
     store = _store(spark, "restart")
     B.build_catalog(spark, scrapes.filter(F.col("batch_id") <= 2), store)

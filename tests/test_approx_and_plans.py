@@ -66,6 +66,14 @@ def test_top_people(spark, prof):
     assert all(_rel(r.titles, counts[r.name]) <= 0.01 for r in rows)
 
 
+def test_scrape_ids_carry_no_sketches(spark, sf001):
+    """Distinct keys are estimated in an aggregation by day alone, which holds one sketch per day."""
+    plan = A.approx_distinct_keys_per_day(read_scrapes(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("count(distinct" in line or "scrape_id" in line for line in sketches)
+    assert "Expand" not in plan
+
+
 def test_sample_is_proportional_and_repeatable(spark, sf001):
     airing = jobs.airing_years(spark, sf001).cache()
     f = 0.2

@@ -9,6 +9,7 @@ import pytest
 
 from marquee.plans import catalog as C
 from marquee.plans import people as P
+from marquee.plans.analytics import co_star_pairs
 from marquee.sources import read_scrapes
 from tests.conftest import data_dir
 from tests.fixture_rows import hand_scrapes
@@ -66,8 +67,18 @@ def _pagerank(nodes, adj, d=0.85, rounds=400):
     return pr
 
 
-@pytest.fixture(scope="module", params=["hand", "odd"])
+def _wide_casts(spark):
+    """Made-up casts: three very large ones that overlap, and small ones within and across them."""
+    names = [f"P{i:03d}" for i in range(120)]
+    casts = [names[:60], names[40:100], names[55:110], names[:2], names[50:53], names[1:3], names[99:101], names[108:112], names[118:119], ["Marisol Quenby", "P003"]]
+    rows = [(f"t{i}", None, cast, [cast[0]]) for i, cast in enumerate(casts)]
+    return spark.createDataFrame(rows, "title string, year_text string, actors array<string>, directors array<string>")
+
+
+@pytest.fixture(scope="module", params=["hand", "odd", "wide"])
 def credits(request, spark):
+    if request.param == "wide":
+        return _wide_casts(spark).cache()
     scrapes = hand_scrapes(spark) if request.param == "hand" else read_scrapes(spark, data_dir("odd"))
     return C.key_state(scrapes, ("actors", "directors")).cache()
 
@@ -94,6 +105,13 @@ def test_pagerank(credits):
     assert max(abs(got[v] - want[v]) / want[v] for v in nodes) < 1e-4
 
 
+def test_co_stars(credits):
+    shared = collections.Counter(pair for r in credits.collect() for pair in itertools.combinations(sorted(r.actors), 2))
+    for least in (1, 2, 3):
+        got = {(r.actor_a, r.actor_b): r.shared_titles for r in co_star_pairs(credits, least).collect()}
+        assert got == {pair: n for pair, n in shared.items() if n >= least}
+
+
 def test_names_take_their_usual_spelling(spark):
     # Made-up casts with run-together names.
     rows = [

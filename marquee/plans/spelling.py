@@ -76,18 +76,27 @@ def close_forms(asked: DataFrame, known: DataFrame, most: int) -> DataFrame:
 
     Each error can be undone by leaving out one character on either side, so
     forms that are close share what is left of them.  Those that do are joined
-    on it and compared; empty forms match nothing.
+    on it and compared; empty forms match nothing.  A form leaves hundreds of
+    such rests, so only numbers that stand for forms and rests are joined.
     """
-    asked = asked.select("form", "numbers").filter("form != ''").distinct()
-    known = known.select(F.col("form").alias("known_form"), F.col("numbers").alias("known_numbers")).filter("known_form != ''").distinct()
+    asked = _numbered(asked.select("form", "numbers"))
+    known = _numbered(known.select("form", "numbers")).toDF("known_form", "known_numbers", "known_id")
     equal = asked.join(known, F.col("form") == F.col("known_form")).withColumn("errors", F.lit(0))
     # A known form may be shorter than the asked one by as many characters as there are errors.
-    left = asked.select("*", F.explode(_shortened(F.col("form"), LETTERS_AN_ERROR, most)).alias("rest"))
-    right = known.select("*", F.explode(_shortened(F.col("known_form"), LETTERS_AN_ERROR - 1, most)).alias("rest"))
-    shared = left.join(right, (left["rest"] == right["rest"]) & (F.col("numbers") == F.col("known_numbers")) & (F.col("form") != F.col("known_form")))
-    pairs = shared.drop("rest").distinct().withColumn("errors", errors_between("form", "known_form"))
+    left = asked.select("id", F.explode(_shortened(F.col("form"), LETTERS_AN_ERROR, most)).alias("rest"), "numbers")
+    right = known.select("known_id", F.explode(_shortened(F.col("known_form"), LETTERS_AN_ERROR - 1, most)).alias("rest"), F.col("known_numbers").alias("numbers"))
+    left, right = (side.select(side.columns[0], F.xxhash64("rest", "numbers").alias("rest")) for side in (left, right))
+    # Spark takes the rests for as few as the forms, and would send them whole to every executor.
+    shared = left.hint("merge").join(right, "rest").select("id", "known_id").distinct()
+    met = shared.join(asked, "id").join(known, "known_id").filter((F.col("numbers") == F.col("known_numbers")) & (F.col("form") != F.col("known_form")))
+    pairs = met.withColumn("errors", errors_between("form", "known_form"))
     allowed = F.least(F.lit(most), F.floor(F.length("form") / LETTERS_AN_ERROR))
-    return equal.unionByName(pairs.filter(F.col("errors") <= allowed))
+    return equal.unionByName(pairs.filter(F.col("errors") <= allowed)).drop("id", "known_id")
+
+
+def _numbered(forms: DataFrame) -> DataFrame:
+    """The distinct forms that aren't empty, with an ``id``."""
+    return materialize(forms.filter("form != ''").distinct().withColumn("id", F.monotonically_increasing_id()))
 
 
 def match_title_entries(entries: DataFrame, votes: DataFrame, k: int = 5, most: int = 2) -> DataFrame:
@@ -100,13 +109,18 @@ def match_title_entries(entries: DataFrame, votes: DataFrame, k: int = 5, most:
     typed = materialize(typed.select("entry_id", "form", "numbers", "year"))
     works = materialize(with_forms(votes))
     asked = typed.select("form", "numbers", "year").distinct()
+    close = asked.join(close_forms(asked, works, most), ["form", "numbers"])
+    order = [F.col("total_votes").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in KEY]]
+    # Of all works with one form, an entry can only get the first k and the first k of its year.
     named = works.withColumnsRenamed({"form": "known_form", "numbers": "known_numbers"})
-    found = asked.join(close_forms(asked, works, most), ["form", "numbers"]).join(named, ["known_form", "known_numbers"])
+    same_form = ["known_form", "known_numbers"]
+    named = named.withColumn("_place", F.row_number().over(Window.partitionBy(*same_form).orderBy(*order)))
+    named = named.withColumn("_place_in_year", F.row_number().over(Window.partitionBy(*same_form, "year_text").orderBy(*order)))
+    named = materialize(named.filter(F.col("_place_in_year") <= k))
+    in_year = named.filter(F.col("_place") > k).withColumn("year", F.col("year_text"))
+    found = close.join(named.filter(F.col("_place") <= k), same_form).unionByName(close.join(in_year, [*same_form, "year"]))
     best = Window.partitionBy("form", "numbers", "year").orderBy(
-        "errors",
-        F.coalesce(F.col("year") == F.col("year_text"), F.lit(False)).desc(),
-        F.col("total_votes").desc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in KEY],
+        "errors", F.coalesce(F.col("year") == F.col("year_text"), F.lit(False)).desc(), *order
     )
     ranked = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     answers = ranked.withColumnsRenamed({name: f"_{name}" for name in ("form", "numbers", "year")})

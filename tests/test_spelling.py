@@ -76,6 +76,25 @@ def test_close_forms_match_all_pairs(spark):
     assert got == want
 
 
+def test_rests_of_forms_are_never_broadcast(spark, capsys):
+    df = spark.createDataFrame([("harborlights", ""), ("harborlihgts", "")], "form string, numbers string")
+    Sp.close_forms(df, df, 2).explain()
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.splitlines() if "Join [rest#" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
+def test_works_of_one_form_rank_by_year_and_votes(spark):
+    # Made-up works: more of one title than an entry gets, those of the typed year with the fewest votes.
+    works = [("Harbor Lights", f"({1950 + i})", 100 - i) for i in range(20)] + [("HARBOR LIGHTS", "(1969)", 1)]
+    typed = spark.createDataFrame([(1, "harbor lights", "(1969)"), (2, "harbor lihgts", None)], "entry_id long, title string, year_text string")
+    found = Sp.match_title_entries(typed, spark.createDataFrame(works, "title string, year_text string, total_votes long"), k=3)
+    got = [(row.entry_id, row.title, row.year_text) for row in found.orderBy("entry_id", "rank").collect()]
+    lights = "Harbor Lights"
+    assert got[:3] == [(1, lights, "(1969)"), (1, "HARBOR LIGHTS", "(1969)"), (1, lights, "(1950)")]
+    assert got[3:] == [(2, lights, "(1950)"), (2, lights, "(1951)"), (2, lights, "(1952)")]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_most_entries_find_a_work(spark, folder):
     root = data_dir(folder)

@@ -105,6 +105,16 @@ def test_pagerank(credits):
     assert max(abs(got[v] - want[v]) / want[v] for v in nodes) < 1e-4
 
 
+def test_pagerank_builds_no_links_of_a_large_cast(spark):
+    """A made-up cast of 20,000 people has 200 million pairs."""
+    rows = [("a", None, [f"P{i:05d}" for i in range(20_000)], []), ("b", None, ["Q1", "Q2"], []), ("c", None, ["Q2", "Q1"], []), ("d", None, ["Alone"], [])]
+    df = spark.createDataFrame(rows, "title string, year_text string, actors array<string>, directors array<string>")
+    ranks = {r.name: r.rank for r in P.people_pagerank(df).collect()}
+    base = 0.15 / (20_003 - 0.85)
+    assert len(ranks) == 20_003 and abs(ranks["Alone"] / base - 1) < 1e-4
+    assert all(abs(rank / (base / 0.15) - 1) < 1e-4 for name, rank in ranks.items() if name != "Alone")
+
+
 def test_co_stars(credits):
     shared = collections.Counter(pair for r in credits.collect() for pair in itertools.combinations(sorted(r.actors), 2))
     for least in (1, 2, 3):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from marquee import jobs
+from marquee.operators import likeness
 from marquee.plans import similarity as Sim
 from tests.conftest import data_dir
 
@@ -61,6 +63,20 @@ def test_set_similarity_join_is_exact(spark):
         assert set(got) == set(want)
 
 
+def test_most_similar_sets_match_all_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    for name, value in {"ASKING": 40, "ASKED": 90, "STEP": 32, "FREQUENT": 0.3}.items():
+        monkeypatch.setattr(likeness, name, value)
+    sets = {f"k{i:03d}": set(rng.choices(range(25), range(25), k=rng.randint(1, 12))) for i in range(200)}
+    df = spark.createDataFrame([(key, [str(item) for item in items]) for key, items in sets.items()], "k string, items array<string>")
+    want = set()
+    for a in sets:
+        alike = [(-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if a != b]
+        want |= {(a, b, -j, rank) for rank, (j, b) in enumerate(sorted(alike)[:3], 1) if -j >= 0.5}
+    plan = likeness.most_similar(df, 3, 0.5)
+    assert set(map(tuple, plan.collect())) == want
+
+
 def test_similar_titles_shape(spark, sf001):
     rows = jobs.similar_titles(spark, sf001).collect()
     assert rows

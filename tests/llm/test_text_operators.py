@@ -182,6 +182,17 @@ def test_document_groups_match_brute_force(docs, rows, size, percent):
     assert {(row.doc_id, row.n_shingles, row.component_id) for row in got} == {(i, len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_sets_within_reach_are_sent(spark):
+    marked = []
+    for i, own in enumerate((range(100), range(5, 105), range(40, 140))):
+        hashes = np.sort(shingle_join.mix(np.array(own, np.uint64)))
+        marked.append((i, len(own), bytearray(shingle_join._marks(hashes))))
+    marked = spark.createDataFrame(marked, "doc_id long, n long, marks binary")
+    queries = spark.createDataFrame([(0, 1), (0, 2)], "query long, group long")
+    members = spark.createDataFrame([(1, 0, 1), (2, 0, 2)], "group long, part int, member long")
+    assert shingle_join.within_reach(queries, members, marked, 85).collect() == [(0, 1)]
+
+
 def test_mixture_comes_near_its_targets(docs, rows):
     plan = mixing.plan_mixture(docs).collect()
     assert len(plan) == len(rows)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from marquee import jobs
 from marquee.operators import likeness
 from marquee.plans import similarity as Sim
@@ -41,6 +44,24 @@ def test_clusters_and_topics_cover_keys(spark, sf001):
     assert all(0 <= r.topic < 8 and 0.0 < r.topic_weight <= 1.0 and r.topic_terms for r in rows)
 
 
+@pytest.mark.parametrize("model", [Sim.title_clusters])
+def test_models_read_their_input_once_or_twice(spark, model):
+    rng, read = random.Random(3), spark.sparkContext.accumulator(0)
+    # Made-up titles.
+    rows = [(f"t{i}", "2001", rng.sample(["Drama", "War", "Crime"], 2), i % 9 + 1.0, i, i * 5, " ".join(rng.choices("abcdefgh", k=5))) for i in range(60)]
+    kind = "title string, year_text string, genres array<string>, avg_rating double, total_votes long, total_numeric_gross long, one_line string"
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    column = "genres" if model is Sim.title_clusters else "one_line"
+    titles = spark.createDataFrame(rows, kind)
+    titles = titles.withColumn(column, F.udf(seen, titles.schema[column].dataType)(column))
+    assert len(model(titles, k=3).collect()) == 60
+    assert 60 <= read.value <= 120
+
+
 def test_set_similarity_join_is_exact(spark):
     import random
 

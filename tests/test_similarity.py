@@ -44,7 +44,7 @@ def test_clusters_and_topics_cover_keys(spark, sf001):
     assert all(0 <= r.topic < 8 and 0.0 < r.topic_weight <= 1.0 and r.topic_terms for r in rows)
 
 
-@pytest.mark.parametrize("model", [Sim.title_clusters])
+@pytest.mark.parametrize("model", [Sim.title_clusters, Sim.synopsis_topics])
 def test_models_read_their_input_once_or_twice(spark, model):
     rng, read = random.Random(3), spark.sparkContext.accumulator(0)
     # Made-up titles.

@@ -182,6 +182,27 @@ def test_document_groups_match_brute_force(docs, rows, size, percent):
     assert {(row.doc_id, row.n_shingles, row.component_id) for row in got} == {(i, len(sets[i]), group[i]) for i in sets}
 
 
+def test_variants_that_do_not_link_never_meet_in_pairs(spark, monkeypatch):
+    # Made-up variants of one text: each has four words of its own, too many to link with another.
+    rng, texts = random.Random(8), []
+    base = [f"word{i}" for i in range(150)]
+    for i in range(40):
+        changed = base.copy()
+        for at in (10, 45, 80, 115):
+            changed[at + rng.randrange(30)] = f"own{i}x{at}"
+        texts.append((i, " ".join(changed)))
+    asked, compare = [], shingle_join.open_groups
+
+    def counted(docs, queries, *others):
+        asked.append(queries.count())
+        return compare(docs, queries, *others)
+
+    monkeypatch.setattr(shingle_join, "open_groups", counted)
+    got = shingle_join.near_documents(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85).collect()
+    assert all(row.component_id == row.doc_id for row in got) and len(got) == 40
+    assert asked[-1] <= 40
+
+
 def test_only_sets_within_reach_are_sent(spark):
     marked = []
     for i, own in enumerate((range(100), range(5, 105), range(40, 140))):
